@@ -403,3 +403,76 @@ def dimension_counts_by_load(feed: DataFrame, load: Column, max_loads: int = 100
         .join(per_load, "L", "left")
         .select("L", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
+
+
+# ---------------------------------------------------------------- mergeable pair state
+#
+# The incremental dimensions keep one row per accepted (key, sequence) pair
+# holding aggregates that merge associatively: merging a new batch's pairs
+# into the stored pairs is another max / bool_or per pair. Every dimension is
+# then a function of the pairs alone, so the result depends only on the set of
+# changes, never on arrival order or batching.
+
+PAIR_AGGREGATES = ["img2", "img_all", "img1", "has_del", "has_upsert1"]
+
+
+def change_pairs(feed: DataFrame) -> DataFrame:
+    """Mergeable aggregates per accepted (key, sequence) of a change feed.
+
+    ``img2``: greatest image (type 2 tie rule); ``img_all``: greatest image
+    and action; ``img1``: the same over non-truncate rows (type 1 changes);
+    ``has_del``: a delete is among them; ``has_upsert1``: a non-truncate row is.
+    """
+    changes = feed.where(F.col(CUSTOMER_KEY).isNotNull() & F.col(SEQUENCE).isNotNull())
+    return changes.groupBy(CUSTOMER_KEY, F.col(SEQUENCE).alias("seq")).agg(
+        F.max(F.struct(*_image(with_action=False))).alias("img2"),
+        F.max(F.struct(*_image(with_action=True))).alias("img_all"),
+        F.max(F.when(~is_truncate(), F.struct(*_image(with_action=True)))).alias("img1"),
+        F.max(is_delete()).alias("has_del"),
+        F.max(~is_truncate()).alias("has_upsert1"),
+    )
+
+
+def merge_pairs(*parts: DataFrame) -> DataFrame:
+    """Union pair states and re-aggregate: the merge of two states is a state."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(CUSTOMER_KEY, "seq").agg(*[F.max(c).alias(c) for c in PAIR_AGGREGATES])
+
+
+def scd2_from_pairs(pairs: DataFrame, deletes: bool = False) -> DataFrame:
+    """Type 2 rows of the keys in ``pairs`` (all pairs of each key must be present)."""
+    image = "img_all" if deletes else "img2"
+    ends = pairs.withColumn(END_AT, next_sequence(pairs))
+    if deletes:
+        ends = ends.where(~F.col("has_del"))
+    return ends.select(
+        CUSTOMER_KEY,
+        *[F.col(f"{image}.{c}").alias(c) for c in CUSTOMER_IMAGE],
+        F.col("seq").alias(START_AT),
+        F.col(END_AT),
+    )
+
+
+def current_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Open type 2 versions: the greatest sequence of each key."""
+    w = F.max(F.struct("seq", "img2")).alias("w")
+    return pairs.groupBy(CUSTOMER_KEY).agg(w).select(
+        CUSTOMER_KEY,
+        *[F.col(f"w.img2.{c}").alias(c) for c in CUSTOMER_IMAGE],
+        F.col("w.seq").alias(START_AT),
+        F.lit(None).cast("timestamp").alias(END_AT),
+    )
+
+
+def scd1_state_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Winning type 1 change per key (tombstones included), as :func:`scd1_state` gives."""
+    w = F.max(F.struct("seq", F.col("has_del").alias("del"), "img1")).alias("w")
+    return pairs.where(F.col("has_upsert1")).groupBy(CUSTOMER_KEY).agg(w).select(
+        CUSTOMER_KEY,
+        *[F.col(f"w.img1.{c}").alias(c) for c in CUSTOMER_IMAGE],
+        F.col(f"w.img1.{ACTION}").alias(ACTION),
+        F.col("w.seq").alias(SEQUENCE),
+        F.col("w.del").alias("_is_delete"),
+    )

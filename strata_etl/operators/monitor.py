@@ -122,11 +122,18 @@ def quality_history(events: DataFrame) -> DataFrame:
     )
 
 
-def progress_details(outcomes: list[dict], output_rows: int | None = None) -> str:
+def progress_details(
+    outcomes: list[dict], output_rows: int | None = None, extra_metrics: dict | None = None
+) -> str:
     """JSON payload of a ``flow_progress`` event carrying rule outcomes."""
-    body: dict = {"status": "COMPLETED", "data_quality": {"expectations": outcomes}}
+    body: dict = {"status": "COMPLETED"}
+    if outcomes:
+        body["data_quality"] = {"expectations": outcomes}
+    metrics = dict(extra_metrics or {})
     if output_rows is not None:
-        body["metrics"] = {"num_output_rows": output_rows}
+        metrics["num_output_rows"] = output_rows
+    if metrics:
+        body["metrics"] = metrics
     return json.dumps({"flow_progress": body}, sort_keys=True)
 
 

@@ -377,3 +377,36 @@ def feed_copy(spark: SparkSession, folder: str) -> str:
 
 def customer_feed_schema_columns() -> list[str]:
     return CUSTOMER_FEED_SCHEMA.fieldNames()
+
+
+# ------------------------------------------------------------------ incremental job
+
+
+def layered_job(spark: SparkSession, folder: str, statuses: str | None = None):
+    """The incremental job over an input folder, stored under the shared folder."""
+    from strata_etl.streaming.job import LayeredJob
+
+    apply_job_settings(spark)
+    root = job_folder(spark, f"layers/{folder_key(folder)}")
+    return LayeredJob(spark, InputPaths.in_folder(folder), root, statuses=statuses)
+
+
+def end_to_end_refresh(spark, folder):
+    """Run the layered job on whatever input arrived since its last run; return stored gold."""
+    job = layered_job(spark, folder)
+    job.run()
+    return job.read_gold()
+
+
+def full_refresh(spark, folder):
+    """Rebuild every layer from all input in a new generation; return stored gold."""
+    job = layered_job(spark, folder)
+    job.run(full_refresh=True, cause="FULL_REFRESH")
+    return job.read_gold()
+
+
+def run_rule_counts(spark, folder):
+    """Rule outcome totals of one full run over all inputs, read back from the event log."""
+    job = layered_job(spark, folder)
+    result = job.run(full_refresh=True, cause="FULL_REFRESH")
+    return job.run_rule_counts(result.update_id)

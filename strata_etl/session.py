@@ -37,11 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
     Stored layers, streaming progress and dimension state live under it, so
     that any executor and any later run can read them.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored layers")
     return folder.rstrip("/")
 
 
+# Bumped whenever the stored layout changes, so stored layers of another
+# layout are never mixed with new ones.
+LAYOUT_VERSION = "layout1"
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(shared_folder(spark), "strata_etl", name)
+    return os.path.join(shared_folder(spark), "strata_etl", LAYOUT_VERSION, name)
