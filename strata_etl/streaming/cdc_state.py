@@ -83,11 +83,13 @@ class DimensionState:
             "current": cdc.current_from_pairs(pairs),
         }[table].schema
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """A table of the given (default: newest committed) version."""
+    def read(self, table: str, version: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """A table of the given (default: newest committed) version, optionally some buckets only."""
         version = self.latest() if version is None else version
         paths = [
-            f"{self._dir(t, v)}/bucket={b}" for t, b, v in self._manifest(version) if t == table
+            f"{self._dir(t, v)}/bucket={b}"
+            for t, b, v in self._manifest(version)
+            if t == table and (buckets is None or b in buckets)
         ]
         schema = self._schema(table)
         if not paths:
@@ -119,11 +121,11 @@ class DimensionState:
         old_paths = [
             f"{self._dir('pairs', v)}/bucket={b}" for t, b, v in manifest if t == "pairs" and b in touched
         ]
-        incoming = self.spark.read.schema(pair_schema).parquet(incoming_dir) if touched else None
+        names = pair_schema.fieldNames()
         if touched:
-            parts = [incoming]
+            parts = [self.spark.read.schema(pair_schema).parquet(incoming_dir).select(*names)]
             if old_paths:
-                parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths))
+                parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths).select(*names))
             merged = cdc.merge_pairs(*parts).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
             merged.write.mode("overwrite").partitionBy("bucket").parquet(self._dir("pairs", version))
             with_bucket = T.StructType(list(pair_schema.fields) + [T.StructField("bucket", T.IntegerType())])
@@ -163,6 +165,23 @@ class DimensionState:
         )
         return {"touched_buckets": len(touched), "version": version}
 
+    def buckets_changed_after(self, version: int | None, table: str = "current") -> set[int]:
+        """Buckets of ``table`` whose files were written by a version newer than ``version``."""
+        latest = self.latest()
+        if latest is None:
+            return set()
+        return {
+            b for t, b, v in self._manifest(latest) if t == table and (version is None or v > version)
+        }
+
+    def dropped_buckets_after(self, version: int | None, table: str = "current") -> set[int]:
+        """Buckets that held rows at ``version`` but hold none now."""
+        if version is None:
+            return set()
+        before = {b for t, b, _ in self._manifest(version) if t == table}
+        now = {b for t, b, _ in self._manifest(self.latest()) if t == table}
+        return before - now
+
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.root}/manifest")
 

@@ -9,11 +9,13 @@ with its own checkpoint:
 * ``orders_files``: landing files -> typed CSV rows -> files bronze, union flow.
 
 Both order flows continue inside the same micro-batch: flag the union rows
-(stored partitioned by ``_is_quarantined``), store the quarantined ones, join
-the valid ones to the current dimension versions (re-read for every batch),
-store silver, and store a per-(status, segment) partial aggregate. Gold is
-the sum of the partials, rewritten after a run that processed input, so gold
-never rescans silver.
+(stored partitioned by ``_is_quarantined``) and store the quarantined ones.
+After the flows, silver is brought up to date against the dimension as it now
+stands (:mod:`strata_etl.streaming.silver`): new valid orders are enriched,
+and orders of customers whose versions changed are enriched again, so silver
+always equals valid orders joined to the current versions, however the input
+was split into runs. Gold is the sum of silver's partial aggregates,
+rewritten after a run that changed silver, so gold never rescans silver.
 
 Every per-batch write is an idempotent partition overwrite keyed by the flow
 and the micro-batch id (see :mod:`strata_etl.streaming.store`), and every
@@ -46,16 +48,16 @@ from strata_etl.functions.schemas import (
     FLAGGED_COLUMNS,
     INSERT_DATE,
     QUARANTINE_FLAG,
-    SALES_TYPE,
     SCD2_COLUMNS,
 )
-from strata_etl.operators import aggregate, cdc, enrich, quality
+from strata_etl.operators import aggregate, cdc, quality
 from strata_etl.plans.layers import LANDING_SCHEMA, ORDER_FEED_SCHEMA, to_union_shape
 from strata_etl.session import apply_job_settings
 from strata_etl.sources.landing import parse_order_files
 from strata_etl.sources.tables import InputPaths, list_children, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
+from strata_etl.streaming.silver import SilverStore, gold_from_partials
 from strata_etl.streaming.store import BatchTable
 
 CUSTOMER_FLOW = "customers"
@@ -66,14 +68,6 @@ _UNION_SCHEMA = T.StructType(
     list(ORDER_FEED_SCHEMA.fields) + [T.StructField("_source_file", T.StringType())]
 )
 _FLAGGED_SCHEMA = T.StructType(list(_UNION_SCHEMA.fields) + [T.StructField(QUARANTINE_FLAG, T.BooleanType())])
-_PARTIALS_SCHEMA = T.StructType(
-    [
-        T.StructField("o_orderstatus", T.StringType()),
-        T.StructField("c_mktsegment", T.StringType()),
-        T.StructField("orders_count", T.LongType()),
-        T.StructField("sales_sum", SALES_TYPE),
-    ]
-)
 
 
 @dataclass
@@ -126,8 +120,6 @@ class LayeredJob:
             "orders_union_bronze": (_UNION_SCHEMA, ()),
             "orders_flagged": (_FLAGGED_SCHEMA, (QUARANTINE_FLAG,)),
             "quarantined_orders": (_FLAGGED_SCHEMA, ()),
-            "orders_silver": (self._silver_schema(), ()),
-            "gold_partials": (_PARTIALS_SCHEMA, ()),
         }
         schema, parts = schemas[name]
         folder = "_private/orders_flagged" if name == "orders_flagged" else name
@@ -145,6 +137,10 @@ class LayeredJob:
     def dimensions(self) -> DimensionState:
         return DimensionState(self.spark, f"{self._gen_root}/state/customers", self.buckets)
 
+    @property
+    def silver(self) -> SilverStore:
+        return SilverStore(self.spark, f"{self._gen_root}/tables/orders_silver", self._silver_schema())
+
     def _checkpoint(self, flow: str) -> str:
         return f"{self._gen_root}/checkpoints/{flow}"
 
@@ -165,7 +161,8 @@ class LayeredJob:
         self._drain(CUSTOMER_FLOW, stream_table(self.spark, self.inputs.customer_feed, _customer_schema(), self.max_files_per_trigger), self._customer_batch)
         self._drain(TABLE_FLOW, stream_table(self.spark, self.inputs.order_feed, ORDER_FEED_SCHEMA, self.max_files_per_trigger), self._table_batch)
         self._drain(FILES_FLOW, stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger), self._files_batch)
-        if self._batches or not self._gold_exists():
+        written = self.silver.refresh(self.table("orders_flagged"), self.dimensions)
+        if written or self._batches or not self._gold_exists():
             self._refresh_gold()
         return RunResult(update_id, self.generation, self._batches)
 
@@ -234,14 +231,6 @@ class LayeredJob:
         stored_flagged = self.table("orders_flagged").read_batch(flow, batch_id)
         self.table("quarantined_orders").write(quality.invalid_rows(stored_flagged), flow, batch_id)
 
-        current = self.dimensions.read("current")
-        small = enrich.dimension_fits_broadcast(current)
-        silver = enrich.enrich_orders(quality.valid_rows(stored_flagged), current, broadcast_dimension=small)
-        self.table("orders_silver").write(silver, flow, batch_id)
-
-        partial = aggregate.gold_by_status_and_segment(self.table("orders_silver").read_batch(flow, batch_id))
-        self.table("gold_partials").write(partial, flow, batch_id)
-
         self.events.flow_progress(self._update_id, flow, self._batch_key(), batch_id, outcomes)
         self._batches += 1
 
@@ -251,22 +240,12 @@ class LayeredJob:
         return bool(list_children(self.spark, f"{self._gen_root}/tables/gold"))
 
     def _refresh_gold(self) -> None:
-        partials = self.table("gold_partials").read()
         now = F.current_timestamp()
-        by_segment = partials.groupBy("c_mktsegment").agg(
-            F.sum("orders_count").cast("bigint").alias("orders_count"),
-            F.sum("sales_sum").cast(SALES_TYPE).alias("sales_sum"),
-        ).withColumn(INSERT_DATE, now)
-        by_segment.coalesce(1).write.mode("overwrite").parquet(self.gold_path("gold_by_segment"))
-        per_status = (
-            partials.where(F.col("o_orderstatus").isin(self.statuses))
-            .groupBy("o_orderstatus", "c_mktsegment")
-            .agg(
-                F.sum("orders_count").cast("bigint").alias("orders_count"),
-                F.sum("sales_sum").cast(SALES_TYPE).alias("sales_sum"),
-            )
-            .withColumn(INSERT_DATE, now)
+        by_segment, by_status = gold_from_partials(self.silver.partials())
+        by_segment.withColumn(INSERT_DATE, now).coalesce(1).write.mode("overwrite").parquet(
+            self.gold_path("gold_by_segment")
         )
+        per_status = by_status.where(F.col("o_orderstatus").isin(self.statuses)).withColumn(INSERT_DATE, now)
         for status in self.statuses:
             aggregate.status_table(per_status, status).coalesce(1).write.mode("overwrite").parquet(
                 self.gold_path(aggregate.status_table_name(status))
@@ -297,6 +276,8 @@ class LayeredJob:
             return self.dimensions.read(table)
         if name in ("gold_by_segment",):
             return self.read_gold(name)
+        if name == "orders_silver":
+            return self.silver.read()
         return self.table(name).read()
 
     def run_rule_counts(self, update_id: str) -> DataFrame:
