@@ -41,7 +41,21 @@ def is_csv_name(path: Column) -> Column:
 
 
 def csv_files(landing: DataFrame) -> DataFrame:
-    return landing.where(is_csv_name(F.col("file_path")))
+    """The files ingestion reads, spread over the cluster's task slots.
+
+    A landing table holds whole files per row, so a few row groups can carry
+    many files; parsing them would then run in a handful of tasks. When the
+    scan yields fewer partitions than the cluster has slots, the file rows are
+    hash-partitioned by path to use every slot. A scan that already has that
+    many partitions is left alone, so large inputs are not shuffled.
+    """
+    files = landing.where(is_csv_name(F.col("file_path")))
+    if landing.isStreaming:
+        return files
+    slots = landing.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < slots:
+        files = files.repartition(slots, "file_path")
+    return files
 
 
 def _strip_cr(text: Column) -> Column:
@@ -66,44 +80,55 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def _text_of(header: Column, fields: Column, name: str) -> Column:
+    """Text of the field under header ``name``; NULL when absent or empty."""
+    idx = F.array_position(header, F.lit(name))
+    text = F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
+    return F.when(text != "", text)
+
+
 def data_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank data line of the given CSV files.
 
     Columns: ``file_path``, ``arrived_at``, ``line_number`` (the header is
     line 1, blank lines are counted), ``raw_line`` (without its line end),
-    ``header`` (trimmed header names) and ``fields`` (unquoted field texts).
+    ``n_header`` and ``n_fields`` (name and field counts) and ``t_<column>``,
+    the text under each order column's header name (NULL when absent or empty).
+
+    Each line is split and matched to the header inside the generator that
+    produces the line rows, so the work runs once per line: filters on later
+    columns cannot be pushed below a generator and so cannot repeat it.
     """
+    lines = F.transform(
+        F.split(F.col("body"), "\n", -1),
+        lambda text, i: F.struct(
+            (i + 1).cast("int").alias("line_number"),
+            _strip_cr(text).alias("raw_line"),
+            split_fields(_strip_cr(text)).alias("fields"),
+        ),
+    )
     exploded = files.select(
         "file_path",
         "arrived_at",
         header_names(F.col("body")).alias("header"),
-        F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "text"),
+        F.inline(lines),
     )
-    return (
-        exploded.where(F.col("pos") > 0)
-        .select(
-            "file_path",
-            "arrived_at",
-            (F.col("pos") + 1).cast("int").alias("line_number"),
-            _strip_cr(F.col("text")).alias("raw_line"),
-            "header",
-        )
-        .where(F.col("raw_line") != "")
-        .withColumn("fields", split_fields(F.col("raw_line")))
+    header, fields = F.col("header"), F.col("fields")
+    return exploded.where((F.col("line_number") > 1) & (F.col("raw_line") != "")).select(
+        "file_path",
+        "arrived_at",
+        "line_number",
+        "raw_line",
+        F.size(header).alias("n_header"),
+        F.size(fields).alias("n_fields"),
+        *[_text_of(header, fields, c).alias(f"t_{c}") for c in ORDER_COLUMNS],
     )
 
 
-def _field_text(name: str) -> Column:
-    """Text of the field under header ``name``; NULL when absent or empty."""
-    idx = F.array_position(F.col("header"), F.lit(name))
-    text = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
-    return F.when(text != "", text)
-
-
 def typed_order_columns() -> list[Column]:
     cols = []
     for field in ORDER_SCHEMA.fields:
-        text = _field_text(field.name)
+        text = F.col(f"t_{field.name}")
         parser = ORDER_PARSERS.get(field.name)
         value = parser(text) if parser else text
         cols.append(value.cast(field.dataType).alias(field.name))
@@ -133,27 +158,25 @@ def bad_records(landing: DataFrame) -> DataFrame:
     not a valid value of its type.
     """
     lines = data_lines(csv_files(landing))
-    n_fields = F.size("fields")
-    n_header = F.size("header")
+    n_fields = F.col("n_fields")
+    n_header = F.col("n_header")
     unparsable = F.lit(False)
     for name, parser in ORDER_PARSERS.items():
-        text = _field_text(name)
+        text = F.col(f"t_{name}")
         unparsable = unparsable | (text.isNotNull() & parser(text).isNull())
     problems = F.array_compact(
         F.array(
             F.when(n_fields > n_header, F.lit("extra_fields")),
             F.when(n_fields < n_header, F.lit("missing_fields")),
-            F.when(unparsable, F.lit("unparsable_value")),
+            F.when(F.col("_unparsable"), F.lit("unparsable_value")),
         )
     )
-    return (
-        lines.select(
-            F.col("file_path").alias(SOURCE_FILE),
-            "line_number",
-            problems.alias("problems"),
-            "raw_line",
-        )
-        .where(F.size("problems") > 0)
+    flagged = lines.withColumn("_unparsable", unparsable)
+    return flagged.where((n_fields != n_header) | F.col("_unparsable")).select(
+        F.col("file_path").alias(SOURCE_FILE),
+        "line_number",
+        problems.alias("problems"),
+        "raw_line",
     )
 
 
