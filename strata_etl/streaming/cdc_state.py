@@ -9,7 +9,6 @@ every table to the version holding its current files:
     <root>/pairs/v=<n>/bucket=<b>/         merged (key, sequence) pair state
     <root>/scd1/v=<n>/bucket=<b>/          type 1 winners, tombstones included
     <root>/scd2/v=<n>/bucket=<b>/          type 2 history, no delete predicate
-    <root>/scd2_deletes/v=<n>/bucket=<b>/  type 2 history, deletes close versions
     <root>/current/v=<n>/bucket=<b>/       open type 2 versions
     <root>/marks/v=<n>/                    truncate mark (one row)
     <root>/manifest/v=<n>/                 (table, bucket, version) rows: the commit
@@ -25,8 +24,9 @@ manifest has at most ``tables x buckets`` rows however large the dimension is.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,16 +35,57 @@ from strata_etl.operators import cdc
 from strata_etl.sources.tables import list_children, path_exists
 from strata_etl.streaming.store import latest_committed
 
-DERIVED = ("scd1", "scd2", "scd2_deletes", "current")
+# Tables stored per version. The delete-aware type 2 history is derived from
+# the pairs when read, since no later layer consumes it.
+DERIVED = ("scd1", "scd2", "current")
 TABLES = ("pairs",) + DERIVED
 MANIFEST_SCHEMA = "table string, bucket int, version bigint"
 
 
+# Target pairs per bucket when the bucket count is chosen from the first load.
+PAIRS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
 class DimensionState:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    """Dimension state under ``root``.
+
+    ``buckets`` fixes the number of key buckets; when it is not given, it is
+    chosen once from the size of the first load (about ``PAIRS_PER_BUCKET``
+    pairs per bucket) and stored with the state, since the hash layout must
+    never change afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = int(buckets)
+        self._requested = buckets
+        self._buckets: int | None = None
+
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None:
+            stored = self._stored_bucket_count()
+            self._buckets = stored or int(self._requested or 1)
+        return self._buckets
+
+    def _stored_bucket_count(self) -> int | None:
+        layout = f"{self.root}/layout"
+        if not path_exists(self.spark, f"{layout}/_SUCCESS"):
+            return None
+        return int(self.spark.read.parquet(layout).first()["buckets"])
+
+    def _fix_bucket_count(self, changes: DataFrame) -> None:
+        if self._stored_bucket_count() is not None:
+            return
+        n = self._requested
+        if n is None:
+            rows = changes.count()
+            n = min(MAX_BUCKETS, max(1, -(-rows // PAIRS_PER_BUCKET)))
+        self.spark.createDataFrame([(int(n),)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/layout"
+        )
+        self._buckets = int(n)
 
     # ------------------------------------------------------------ layout
 
@@ -85,6 +126,8 @@ class DimensionState:
 
     def read(self, table: str, version: int | None = None, buckets: set[int] | None = None) -> DataFrame:
         """A table of the given (default: newest committed) version, optionally some buckets only."""
+        if table == "scd2_deletes":
+            return cdc.scd2_from_pairs(self.read("pairs", version, buckets), deletes=True)
         version = self.latest() if version is None else version
         paths = [
             f"{self._dir(t, v)}/bucket={b}"
@@ -110,11 +153,16 @@ class DimensionState:
 
     def apply(self, changes: DataFrame, version: int) -> dict:
         """Merge a batch of feed rows into the state as ``version``; returns counts."""
+        self._fix_bucket_count(changes)
         base = self.latest(below=version)
         manifest = self._manifest(base)
         incoming_dir = self._dir("incoming", version)
-        pairs = cdc.change_pairs(changes).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-        pairs.write.mode("overwrite").partitionBy("bucket").parquet(incoming_dir)
+        marks = Observation(f"truncate_mark_{uuid.uuid4().hex}")
+        observed = changes.observe(
+            marks, F.max(F.when(cdc.is_truncate() & F.col(SEQUENCE).isNotNull(), F.col(SEQUENCE))).alias("t")
+        )
+        pairs = cdc.change_pairs(observed).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
+        _one_file_per_bucket(pairs).write.mode("overwrite").partitionBy("bucket").parquet(incoming_dir)
         touched = sorted(int(n.split("=", 1)[1]) for n in list_children(self.spark, incoming_dir) if n.startswith("bucket="))
 
         pair_schema = self._schema("pairs")
@@ -127,7 +175,9 @@ class DimensionState:
             if old_paths:
                 parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths).select(*names))
             merged = cdc.merge_pairs(*parts).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._dir("pairs", version))
+            _one_file_per_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(
+                self._dir("pairs", version)
+            )
             with_bucket = T.StructType(list(pair_schema.fields) + [T.StructField("bucket", T.IntegerType())])
             stored = self.spark.read.schema(with_bucket).parquet(
                 self._dir("pairs", version)
@@ -135,20 +185,18 @@ class DimensionState:
             derived = {
                 "scd1": cdc.scd1_state_from_pairs(stored),
                 "scd2": cdc.scd2_from_pairs(stored),
-                "scd2_deletes": cdc.scd2_from_pairs(stored, deletes=True),
                 "current": cdc.current_from_pairs(stored),
             }
             for table, df in derived.items():
-                df.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY))).write.mode(
-                    "overwrite"
-                ).partitionBy("bucket").parquet(self._dir(table, version))
+                with_bucket = df.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
+                _one_file_per_bucket(with_bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+                    self._dir(table, version)
+                )
 
         old_mark = self.truncate_mark(base) if base is not None else None
-        batch_mark = (
-            changes.where(cdc.is_truncate() & F.col(SEQUENCE).isNotNull()).agg(F.max(SEQUENCE).alias("t")).first()["t"]
-        )
-        marks = [m for m in (old_mark, batch_mark) if m is not None]
-        self.spark.createDataFrame([(max(marks) if marks else None,)], "t timestamp").write.mode(
+        batch_mark = marks.get.get("t")
+        known = [m for m in (old_mark, batch_mark) if m is not None]
+        self.spark.createDataFrame([(max(known) if known else None,)], "t timestamp").write.mode(
             "overwrite"
         ).parquet(self._dir("marks", version))
 
@@ -186,6 +234,11 @@ class DimensionState:
         return path_exists(self.spark, f"{self.root}/manifest")
 
 
+def _one_file_per_bucket(df: DataFrame) -> DataFrame:
+    """Route each bucket's rows to one task, so a bucket is written as one file set."""
+    return df.repartition("bucket")
+
+
 def _feed_schema() -> T.StructType:
     from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA
 

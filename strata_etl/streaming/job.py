@@ -88,7 +88,7 @@ class LayeredJob:
         statuses: str | None = None,
         pipeline_id: str | None = None,
         pipeline_name: str = "strata_etl",
-        buckets: int = 64,
+        buckets: int | None = None,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark

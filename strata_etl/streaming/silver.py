@@ -111,14 +111,14 @@ class SilverStore:
         silver = enrich.enrich_orders(orders, current, clock=clock, broadcast_dimension=small)
         silver = silver.withColumn("bucket", bucket)
         data_dir = self._dir("data", version)
-        silver.write.mode("overwrite").partitionBy("bucket").parquet(data_dir)
+        silver.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(data_dir)
 
         written = self.spark.read.schema(_with_bucket(self.schema)).parquet(data_dir)
         partial = written.groupBy("bucket", "o_orderstatus", "c_mktsegment").agg(
             F.count("o_orderkey").cast("bigint").alias("orders_count"),
             F.sum("o_totalprice").cast(SALES_TYPE).alias("sales_sum"),
         )
-        partial.write.mode("overwrite").partitionBy("bucket").parquet(self._dir("partials", version))
+        partial.coalesce(1).write.mode("overwrite").partitionBy("bucket").parquet(self._dir("partials", version))
 
         new_sets = {int(n.split("=", 1)[1]) for n in list_children(self.spark, data_dir) if n.startswith("bucket=")}
         kept = [(b, v) for b, v in live if b not in rewrite]
