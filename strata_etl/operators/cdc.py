@@ -176,9 +176,53 @@ def collapsed_versions(feed: DataFrame, deletes: bool) -> DataFrame:
     )
 
 
-def next_sequence(versions: DataFrame, key: str = CUSTOMER_KEY, seq: str = "seq") -> Column:
-    """The key's next greater sequence: the end of a half-open version interval."""
-    return F.lead(seq).over(Window.partitionBy(key).orderBy(seq))
+# Versions one window task orders at most; a key with more versions is split
+# into sequence ranges of about this many versions each.
+VERSIONS_PER_GROUP = 1_000_000
+
+
+def with_next_sequence(
+    versions: DataFrame,
+    out: str = END_AT,
+    key: str = CUSTOMER_KEY,
+    seq: str = "seq",
+    per_group: int = VERSIONS_PER_GROUP,
+) -> DataFrame:
+    """Add ``out``: the key's next greater sequence (NULL for the newest).
+
+    ``versions`` holds one row per (key, sequence). A plain ``lead`` over each
+    key would put all versions of a key in one task, so a key holding a large
+    share of all changes would be ordered by a single task. Instead each key
+    is cut into sequence ranges holding about ``per_group`` versions (one range
+    for ordinary keys): ``lead`` runs within a range, and the last version of a
+    range ends where the key's next non-empty range begins, found with a
+    second ``lead`` over the small table of range starts.
+    """
+    micros = F.unix_micros(F.col(seq))
+    stats = versions.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(micros).alias("_lo"),
+        F.max(micros).alias("_hi"),
+    )
+    ranges = F.ceil(F.col("_n") / F.lit(per_group))
+    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / ranges), F.lit(1))
+    tagged = versions.join(stats, key).withColumn(
+        "_sub", F.when(ranges <= 1, F.lit(0)).otherwise(F.floor((micros - F.col("_lo")) / width))
+    ).drop("_n", "_lo", "_hi")
+    within = tagged.withColumn(
+        "_next", F.lead(seq).over(Window.partitionBy(key, "_sub").orderBy(seq))
+    )
+    starts = tagged.groupBy(key, "_sub").agg(F.min(seq).alias("_first"))
+    following = starts.select(
+        key,
+        "_sub",
+        F.lead("_first").over(Window.partitionBy(key).orderBy("_sub")).alias("_next_range"),
+    )
+    return (
+        within.join(following, [key, "_sub"])
+        .withColumn(out, F.coalesce(F.col("_next"), F.col("_next_range")))
+        .drop("_sub", "_next", "_next_range")
+    )
 
 
 def history_from_versions(versions: DataFrame) -> DataFrame:
@@ -187,7 +231,7 @@ def history_from_versions(versions: DataFrame) -> DataFrame:
     Delete versions close the version before them and give no row.
     """
     return (
-        versions.withColumn(END_AT, next_sequence(versions))
+        with_next_sequence(versions)
         .where(~F.col("_is_delete"))
         .select(
             CUSTOMER_KEY,
@@ -444,7 +488,7 @@ def merge_pairs(*parts: DataFrame) -> DataFrame:
 def scd2_from_pairs(pairs: DataFrame, deletes: bool = False) -> DataFrame:
     """Type 2 rows of the keys in ``pairs`` (all pairs of each key must be present)."""
     image = "img_all" if deletes else "img2"
-    ends = pairs.withColumn(END_AT, next_sequence(pairs))
+    ends = with_next_sequence(pairs)
     if deletes:
         ends = ends.where(~F.col("has_del"))
     return ends.select(

@@ -185,3 +185,17 @@ def test_intervals_never_overlap(spark, deletes):
     hist = sorted(fn(_df(spark, rows)).collect(), key=lambda r: r["__START_AT"])
     for a, b in zip(hist, hist[1:]):
         assert a["__END_AT"] is not None and a["__END_AT"] <= b["__START_AT"]
+
+
+def test_next_sequence_splits_a_hot_key(spark):
+    """One key with most versions is cut into ranges; ends still chain exactly."""
+    from strata_etl.operators.cdc import with_next_sequence
+
+    seqs = {7: sorted({BASE + dt.timedelta(minutes=(3 * i * i) % 50000 + i) for i in range(3000)})}
+    for k in range(1, 6):
+        seqs[k] = [BASE + dt.timedelta(hours=k), BASE + dt.timedelta(days=1, hours=k)]
+    rows = [(k, s) for k, ss in seqs.items() for s in ss]
+    df = spark.createDataFrame(rows, "c_custkey long, seq timestamp")
+    got = {(r[0], r[1]): r[2] for r in with_next_sequence(df, per_group=50).collect()}
+    expected = {(k, a): b for k, ss in seqs.items() for a, b in zip(ss, ss[1:] + [None])}
+    assert got == expected
