@@ -196,7 +196,7 @@ def dimension_counts_per_batch(changes: DataFrame, batch: str = "batch") -> Data
     """Dimension sizes after each numbered batch of changes, with the batch's row count."""
     from strata_etl.sources.seed import as_changes
 
-    typed = _with_batch(changes, batch)
+    typed = with_batch(changes, batch)
     counts = cdc.dimension_counts_by_load(typed, F.col(batch))
     sizes = changes.groupBy(batch).agg(F.count(F.lit(1)).cast("bigint").alias("changes"))
     return (
@@ -215,7 +215,7 @@ def dimension_counts_per_batch(changes: DataFrame, batch: str = "batch") -> Data
     )
 
 
-def _with_batch(changes: DataFrame, batch: str) -> DataFrame:
+def with_batch(changes: DataFrame, batch: str) -> DataFrame:
     """The changes in the change schema, keeping their batch number."""
     from strata_etl.functions.schemas import CHANGE_COLUMNS, CUSTOMER_FEED_SCHEMA
     from strata_etl.sources.seed import conform

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata_etl.functions.schemas import INGESTED_AT, ORDER_COLUMNS, ORDER_SCHEMA, SOURCE_FILE
 from strata_etl.functions.values import ORDER_PARSERS
@@ -125,9 +126,10 @@ def data_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_order_columns() -> list[Column]:
+def typed_order_columns(schema: T.StructType = ORDER_SCHEMA) -> list[Column]:
+    """Typed columns of the order schema (or a stored copy of it) from the line texts."""
     cols = []
-    for field in ORDER_SCHEMA.fields:
+    for field in schema.fields:
         text = F.col(f"t_{field.name}")
         parser = ORDER_PARSERS.get(field.name)
         value = parser(text) if parser else text
@@ -135,7 +137,7 @@ def typed_order_columns() -> list[Column]:
     return cols
 
 
-def parse_order_files(landing: DataFrame) -> DataFrame:
+def parse_order_files(landing: DataFrame, schema: T.StructType = ORDER_SCHEMA) -> DataFrame:
     """Typed order rows of the landing CSV files, as the files bronze layer stores them.
 
     One row per non-blank data line with the nine order columns,
@@ -144,7 +146,7 @@ def parse_order_files(landing: DataFrame) -> DataFrame:
     """
     lines = data_lines(csv_files(landing))
     return lines.select(
-        *typed_order_columns(),
+        *typed_order_columns(schema),
         F.col("arrived_at").alias(INGESTED_AT),
         F.col("file_path").alias(SOURCE_FILE),
     )

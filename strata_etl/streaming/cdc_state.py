@@ -243,3 +243,39 @@ def _feed_schema() -> T.StructType:
     from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA
 
     return CUSTOMER_FEED_SCHEMA
+
+
+def dimension_sizes_by_run(spark: SparkSession, changes: DataFrame, root: str, batch: str = "batch") -> DataFrame:
+    """Apply numbered change batches one after another as separate runs; size the dimensions after each.
+
+    The list of batch numbers is collected (one value per batch); each batch
+    is merged into the stored state as its own version, then the stored
+    tables are counted. Columns: the batch number, its change rows, and the
+    row counts of type 1, type 2, open type 2, delete-aware type 2 and its
+    open rows.
+    """
+    state = DimensionState(spark, root)
+    numbers = [r[0] for r in changes.select(batch).distinct().orderBy(batch).collect()]
+    rows = []
+    for version, number in enumerate(numbers):
+        part = changes.where(F.col(batch) == F.lit(number)).drop(batch)
+        n_changes = part.count()
+        state.apply(part, version)
+        scd2 = state.read("scd2", version)
+        deletes = state.read("scd2_deletes", version)
+        rows.append(
+            (
+                number,
+                n_changes,
+                state.customer_scd1(version).count(),
+                scd2.count(),
+                state.read("current", version).count(),
+                deletes.count(),
+                deletes.where(F.col("__END_AT").isNull()).count(),
+            )
+        )
+    schema = (
+        f"{batch} int, changes bigint, scd1_rows bigint, scd2_rows bigint, scd2_open bigint, "
+        "scd2_delete_rows bigint, scd2_delete_open bigint"
+    )
+    return spark.createDataFrame(rows, schema)

@@ -46,6 +46,7 @@ from strata_etl.functions.rules import (
 )
 from strata_etl.functions.schemas import (
     FLAGGED_COLUMNS,
+    ORDER_SCHEMA,
     INSERT_DATE,
     QUARANTINE_FLAG,
     SCD2_COLUMNS,
@@ -58,7 +59,7 @@ from strata_etl.sources.tables import InputPaths, list_children, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
 from strata_etl.streaming.silver import SilverStore, gold_from_partials
-from strata_etl.streaming.store import BatchTable
+from strata_etl.streaming.store import BatchTable, describe_table, read_text, write_text
 
 CUSTOMER_FLOW = "customers"
 TABLE_FLOW = "orders_bronze"
@@ -68,6 +69,21 @@ _UNION_SCHEMA = T.StructType(
     list(ORDER_FEED_SCHEMA.fields) + [T.StructField("_source_file", T.StringType())]
 )
 _FLAGGED_SCHEMA = T.StructType(list(_UNION_SCHEMA.fields) + [T.StructField(QUARANTINE_FLAG, T.BooleanType())])
+_DROPPED_SCHEMA = T.StructType(
+    list(ORDER_FEED_SCHEMA.fields) + [T.StructField("_failed_rules", T.ArrayType(T.StringType()))]
+)
+
+# Comment and quality tier of each stored table.
+TABLE_DESCRIPTIONS = {
+    "orders_bronze": ("Order feed rows passing the order rules", "bronze"),
+    "orders_bronze_dropped": ("Order feed rows the bronze rules dropped, with the failed rules, for remediation", "bronze"),
+    "orders_files_bronze": ("Order rows read from landing CSV files with the frozen schema", "bronze"),
+    "orders_union_bronze": ("Table-fed and file-fed bronze orders, one append flow each", "bronze"),
+    "orders_flagged": ("Union orders with the quarantine flag, partitioned by it", "bronze"),
+    "quarantined_orders": ("Union orders breaking an order rule, kept for inspection", "bronze"),
+    "orders_silver": ("Valid orders joined to their customer's current version", "silver"),
+    "gold": ("Order counts and sales per market segment and per status", "gold"),
+}
 
 
 @dataclass
@@ -116,6 +132,7 @@ class LayeredJob:
     def table(self, name: str) -> BatchTable:
         schemas = {
             "orders_bronze": (ORDER_FEED_SCHEMA, ()),
+            "orders_bronze_dropped": (_DROPPED_SCHEMA, ()),
             "orders_files_bronze": (_UNION_SCHEMA, ()),
             "orders_union_bronze": (_UNION_SCHEMA, ()),
             "orders_flagged": (_FLAGGED_SCHEMA, (QUARANTINE_FLAG,)),
@@ -147,6 +164,27 @@ class LayeredJob:
     def gold_path(self, name: str) -> str:
         return f"{self._gen_root}/tables/gold/{name}"
 
+    def _frozen_order_schema(self) -> T.StructType:
+        """The landing files' schema: the hinted order schema, stored on first use and reused."""
+        import json
+
+        path = f"{self._gen_root}/schemas/orders_files.json"
+        stored = read_text(self.spark, path)
+        if stored is None:
+            write_text(self.spark, path, ORDER_SCHEMA.json())
+            return ORDER_SCHEMA
+        return T.StructType.fromJson(json.loads(stored))
+
+    def _describe_tables(self) -> None:
+        for name, (comment, tier) in TABLE_DESCRIPTIONS.items():
+            if name == "gold":
+                path = f"{self._gen_root}/tables/gold"
+            elif name == "orders_silver":
+                path = self.silver.root
+            else:
+                path = self.table(name).path
+            describe_table(self.spark, path, comment, tier)
+
     # ------------------------------------------------------------ running
 
     def run(self, full_refresh: bool = False, cause: str = "API_CALL") -> RunResult:
@@ -156,6 +194,7 @@ class LayeredJob:
             self.generation = self._current_generation() + 1
         update_id = str(uuid.uuid4())
         self.events.create_update(update_id, cause, full_refresh)
+        self._describe_tables()
         self._update_id = update_id
         self._batches = 0
         self._drain(CUSTOMER_FLOW, stream_table(self.spark, self.inputs.customer_feed, _customer_schema(), self.max_files_per_trigger), self._customer_batch)
@@ -206,15 +245,17 @@ class LayeredJob:
     # ------------------------------------------------------------ orders
 
     def _table_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*ORDER_FEED_SCHEMA.fieldNames())
+        self.table("orders_bronze_dropped").write(quality.dropped_with_reasons(rows, ORDER_RULES), TABLE_FLOW, batch_id)
         obs = Observation(f"bronze_rules_{batch_id}")
-        bronze = quality.expect_or_drop(batch.select(*ORDER_FEED_SCHEMA.fieldNames()), ORDER_RULES, obs)
+        bronze = quality.expect_or_drop(rows, ORDER_RULES, obs)
         self.table("orders_bronze").write(bronze, TABLE_FLOW, batch_id)
         outcomes = quality.observed_rule_counts(obs.get, ORDER_RULES, ORDERS_BRONZE_DATASET)
         stored = self.table("orders_bronze").read_batch(TABLE_FLOW, batch_id)
         self._downstream(to_union_shape(stored), TABLE_FLOW, batch_id, outcomes)
 
     def _files_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = parse_order_files(batch)
+        rows = parse_order_files(batch, self._frozen_order_schema())
         self.table("orders_files_bronze").write(rows, FILES_FLOW, batch_id)
         stored = self.table("orders_files_bronze").read_batch(FILES_FLOW, batch_id)
         self._downstream(stored, FILES_FLOW, batch_id, [])

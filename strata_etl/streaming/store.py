@@ -65,6 +65,36 @@ class BatchTable:
         return df if keep_partitions else df.select(*self.schema.fieldNames())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the cluster's file system (not the driver's disk)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    if not path_exists(spark, path):
+        return None
+    return "\n".join(r.value for r in spark.read.option("wholetext", True).text(path).collect())
+
+
+def describe_table(spark: SparkSession, path: str, comment: str, quality: str) -> None:
+    """Record a stored table's comment and quality tier in ``_table.json`` beside its data.
+
+    Names starting with ``_`` are skipped by Spark's file readers, so the
+    description never mixes with the rows.
+    """
+    import json
+
+    body = json.dumps({"comment": comment, "properties": {"quality": quality}}, sort_keys=True)
+    write_text(spark, f"{path.rstrip('/')}/_table.json", body)
+
+
 def latest_committed(spark: SparkSession, folder: str, prefix: str = "v=", below: int | None = None) -> int | None:
     """Greatest committed version ``v=<n>`` under ``folder`` (optionally below a bound).
 
