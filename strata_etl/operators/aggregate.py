@@ -69,3 +69,26 @@ def status_table_name(status: str, prefix: str = "gold_status_") -> str:
     """Storage name of a status's gold table, lower-cased."""
     safe = "".join(ch if ch.isalnum() else "_" for ch in status.lower())
     return f"{prefix}{safe}"
+
+
+def top_customers_by_sales(silver: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the greatest silver sales and their share of all sales.
+
+    A top-k report: Spark keeps the best ``k`` rows per task and merges them,
+    so no task sorts the whole table. Ties go to the smaller customer key.
+    Orders without a current customer are left out.
+    """
+    per_customer = (
+        silver.where(F.col("c_custkey").isNotNull())
+        .groupBy("c_custkey")
+        .agg(
+            F.max("c_mktsegment").alias("c_mktsegment"),
+            *_measures(),
+        )
+    )
+    total = silver.agg(F.sum("o_totalprice").cast(SALES_TYPE).alias("t")).scalar()
+    return (
+        per_customer.orderBy(F.col("sales_sum").desc(), F.col("c_custkey").asc())
+        .limit(k)
+        .withColumn("sales_share", F.round(F.col("sales_sum") / total, 6).cast("double"))
+    )

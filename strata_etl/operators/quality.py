@@ -91,6 +91,7 @@ def rule_split_counts(df: DataFrame, rules: Mapping[str, str], by: str) -> DataF
 
 __all__ = [
     "dropped_with_reasons",
+    "quarantine_by_day",
     "expect",
     "expect_or_drop",
     "failed_rule_breakdown",
@@ -101,3 +102,17 @@ __all__ = [
     "rule_split_counts",
     "valid_rows",
 ]
+
+
+def quarantine_by_day(quarantined: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Quarantined rows per arrival day (UTC) and combination of failed rules."""
+    return (
+        quarantined.groupBy(
+            F.to_date("_ingested_at").alias("arrival_date"),
+            failed_rule_names(rules).alias("failed_rules"),
+        )
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count_distinct("_source_file").cast("bigint").alias("files"),
+        )
+    )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from strata_etl.functions.rules import CUSTOMER_RULES, ORDER_RULES
 from strata_etl.functions.schemas import (
-    CUSTOMER_FEED_SCHEMA,
     CUSTOMER_KEY,
     END_AT,
     FEED_COLUMNS,
@@ -213,6 +212,16 @@ def quarantine_rule_breakdown(spark, folder):
     return quality.failed_rule_breakdown(_layers(spark, folder).quarantined_orders, ORDER_RULES, SOURCE_FILE)
 
 
+def top_customers_by_sales(spark, folder, k: int = 10):
+    """The customers with the greatest silver sales and their share of all sales."""
+    return aggregate.top_customers_by_sales(_layers(spark, folder).orders_silver, k)
+
+
+def quarantine_by_arrival_day(spark, folder):
+    """Quarantined orders per arrival day and failed-rule combination."""
+    return quality.quarantine_by_day(_layers(spark, folder).quarantined_orders, ORDER_RULES)
+
+
 def orders_silver(spark, folder):
     """Valid orders enriched with the current customer version."""
     return _layers(spark, folder).orders_silver
@@ -375,10 +384,6 @@ def feed_copy(spark: SparkSession, folder: str) -> str:
     return _fresh_copy(spark, _feed(spark, folder), "customer_feed")
 
 
-def customer_feed_schema_columns() -> list[str]:
-    return CUSTOMER_FEED_SCHEMA.fieldNames()
-
-
 # ------------------------------------------------------------------ incremental job
 
 

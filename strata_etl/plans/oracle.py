@@ -533,6 +533,28 @@ WHERE {STATUS_OK.replace('o_orderstatus', 'o.o_orderstatus')} AND {PRICE_OK.repl
 GROUP BY c.c_mktsegment
 """
 
+TOP_CUSTOMERS_BY_SALES_SQL = f"""
+WITH {layers_cte()},
+per AS (
+  SELECT c_custkey, max(c_mktsegment) AS c_mktsegment, count(o_orderkey) AS orders_count,
+         CAST(sum(o_totalprice) AS DECIMAL(28,2)) AS sales_sum
+  FROM silver WHERE c_custkey IS NOT NULL GROUP BY c_custkey
+),
+tot AS (SELECT CAST(sum(o_totalprice) AS DECIMAL(28,2)) AS t FROM silver)
+SELECT c_custkey, c_mktsegment, orders_count, sales_sum,
+       CAST(round(CAST(sales_sum AS DOUBLE) / CAST(t AS DOUBLE), 6) AS DOUBLE) AS sales_share
+FROM per, tot ORDER BY sales_sum DESC, c_custkey ASC LIMIT 10
+"""
+
+QUARANTINE_BY_ARRIVAL_DAY_SQL = f"""
+WITH {layers_cte()}
+SELECT CAST(timezone('UTC', _ingested_at) AS DATE) AS arrival_date,
+       list_filter([CASE WHEN NOT {STATUS_OK} THEN 'Valid Order Status' END,
+                    CASE WHEN NOT {PRICE_OK} THEN 'Valid Order Price' END], lambda x: x IS NOT NULL) AS failed_rules,
+       count(*) AS rows, count(DISTINCT _source_file) AS files
+FROM quarantined GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "customer_scd1": CUSTOMER_SCD1_SQL,
     "customer_scd1_upserts_only": CUSTOMER_SCD1_UPSERTS_ONLY_SQL,
@@ -571,6 +593,8 @@ ORACLE_SQL: dict[str, str] = {
     "quality_history": QUALITY_HISTORY_SQL,
     "seed_order_source": SEED_ORDER_SOURCE_SQL,
     "segment_sales_from_snapshot": SEGMENT_SALES_FROM_SNAPSHOT_SQL,
+    "top_customers_by_sales": TOP_CUSTOMERS_BY_SALES_SQL,
+    "quarantine_by_arrival_day": QUARANTINE_BY_ARRIVAL_DAY_SQL,
 }
 
 # Jobs with a processing-time column, stated without it.

@@ -8,13 +8,8 @@ from strata_etl.plans import entrypoints
 from strata_etl.plans.oracle import ORACLE_SQL, ORACLE_SQL_WITHOUT_CLOCK
 from tests.conftest import data_dir, duck_connection, duck_rows, rows_of
 
-FOLDERS = ["sf0.01", "odd"]
-
-
 def _folder(name: str) -> str:
-    base = data_dir()
-    path = os.path.join(base, name)
-    return path
+    return os.path.join(data_dir(), name)
 
 
 _cons = {}
