@@ -269,8 +269,9 @@ class LayeredJob:
         self.table("orders_flagged").write(flagged, flow, batch_id)
         outcomes = outcomes + quality.observed_rule_counts(obs.get, ORDER_RULES, ORDER_QUARANTINE_DATASET)
 
-        stored_flagged = self.table("orders_flagged").read_batch(flow, batch_id)
-        self.table("quarantined_orders").write(quality.invalid_rows(stored_flagged), flow, batch_id)
+        flagged_table = self.table("orders_flagged")
+        invalid = flagged_table.read_folders(flagged_table.batch_folders(flow, batch_id, _is_quarantined="true"))
+        self.table("quarantined_orders").write(invalid.select(*_FLAGGED_SCHEMA.fieldNames()), flow, batch_id)
 
         self.events.flow_progress(self._update_id, flow, self._batch_key(), batch_id, outcomes)
         self._batches += 1

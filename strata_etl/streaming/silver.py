@@ -131,12 +131,11 @@ class SilverStore:
         return len(new_sets)
 
     def _pending_valid(self, flagged: BatchTable, pending: list[tuple[str, int]]) -> DataFrame:
-        rows = flagged.read(keep_partitions=True).where(~F.col("_is_quarantined"))
-        if not pending:
-            return rows.where(F.lit(False)).select(*FLAGGED_COLUMNS)
-        keys = self.spark.createDataFrame(pending, f"{FLOW} string, {BATCH} bigint")
-        # The pending list holds one row per micro-batch: bounded by the batches of one run.
-        return rows.join(F.broadcast(keys), [FLOW, BATCH], "left_semi").select(*FLAGGED_COLUMNS)
+        """Valid rows of the pending micro-batches, read from their own folders."""
+        folders = [
+            f for flow, batch in pending for f in flagged.batch_folders(flow, batch, _is_quarantined="false")
+        ]
+        return flagged.read_folders(folders).select(*FLAGGED_COLUMNS)
 
 
 def gold_from_partials(partials: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,18 +155,16 @@ def _with_bucket(schema: T.StructType) -> T.StructType:
 
 
 def _stored_batches(spark: SparkSession, flagged_path: str) -> set[tuple[str, int]]:
-    """(flow, batch) pairs present in the flagged table, from its folder names."""
+    """(flow, batch) pairs with valid rows in the flagged table, from its folder names."""
     out = set()
-    for flag_dir in list_children(spark, flagged_path):
-        if not flag_dir.startswith("_is_quarantined="):
+    valid = f"{flagged_path}/_is_quarantined=false"
+    for flow_dir in list_children(spark, valid):
+        if not flow_dir.startswith(f"{FLOW}="):
             continue
-        for flow_dir in list_children(spark, f"{flagged_path}/{flag_dir}"):
-            if not flow_dir.startswith(f"{FLOW}="):
-                continue
-            flow = flow_dir.split("=", 1)[1]
-            for batch_dir in list_children(spark, f"{flagged_path}/{flag_dir}/{flow_dir}"):
-                if batch_dir.startswith(f"{BATCH}="):
-                    out.add((flow, int(batch_dir.split("=", 1)[1])))
+        flow = flow_dir.split("=", 1)[1]
+        for batch_dir in list_children(spark, f"{valid}/{flow_dir}"):
+            if batch_dir.startswith(f"{BATCH}="):
+                out.add((flow, int(batch_dir.split("=", 1)[1])))
     return out
 
 

@@ -49,13 +49,21 @@ class BatchTable:
             .parquet(self.path)
         )
 
+    def batch_folders(self, flow: str, batch_id: int, **values) -> list[str]:
+        """Existing folders of one batch (one per value combination of the other partition columns)."""
+        prefix = "/".join(f"{c}={values[c]}" if c in values else f"{c}=*" for c in self.partition_by)
+        pattern = "/".join(p for p in (self.path, prefix, f"{FLOW}={flow}", f"{BATCH}={batch_id}") if p)
+        return glob_folders(self.spark, pattern)
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """Rows of the given batch folders, partition values restored from the folder names."""
+        if not folders:
+            return self.spark.createDataFrame([], self.stored_schema)
+        return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(*folders)
+
     def read_batch(self, flow: str, batch_id: int) -> DataFrame:
-        """One batch's rows; the partition filters prune every other folder."""
-        return (
-            self.read(keep_partitions=True)
-            .where((F.col(FLOW) == flow) & (F.col(BATCH) == batch_id))
-            .select(*self.schema.fieldNames())
-        )
+        """One batch's rows, read from its own folders only (no listing of the whole table)."""
+        return self.read_folders(self.batch_folders(flow, batch_id)).select(*self.schema.fieldNames())
 
     def read(self, keep_partitions: bool = False) -> DataFrame:
         if not path_exists(self.spark, self.path):
@@ -65,6 +73,14 @@ class BatchTable:
         return df if keep_partitions else df.select(*self.schema.fieldNames())
 
 
+def glob_folders(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return [] if found is None else sorted(str(st.getPath().toString()) for st in found if st.isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the cluster's file system (not the driver's disk)."""
     jvm = spark.sparkContext._jvm
