@@ -377,76 +377,153 @@ def feed_columns(df: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFr
 # ---------------------------------------------------------------- dimension sizes per load
 
 
-def dimension_counts_by_load(feed: DataFrame, load: Column, max_loads: int = 100_000) -> DataFrame:
+def dimension_counts_by_load(feed: DataFrame, load: Column, max_truncate_points: int = 10_000) -> DataFrame:
     """Sizes of every dimension after each load, as if rebuilt from the changes so far.
 
     ``load`` labels each feed row with the load that brought it (a date, a
     batch number); loads are ordered by that label. For each load ``L`` the
     dimensions are those of the changes with label ``<= L``.
 
-    Changes are first reduced to one row per (key, sequence) holding the first
-    load that brought the pair, the first that brought a delete for it and the
-    first that brought a non-truncate change. Each pair is then repeated for
-    the loads at or after its first arrival: the load table is small (one row
-    per load, checked against ``max_loads``) and broadcast. Winners per key and
-    load are one more aggregate; no window over a key's full history is needed.
+    Nothing is repeated per load. Changes are reduced to one row per
+    accepted (key, sequence) pair holding the first load that brought it, the
+    first that brought a delete for it and the first that brought a
+    non-truncate change. Every count is then a sum of +1/-1 steps at the loads
+    where a pair or a key changes status, accumulated over the small table of
+    loads:
+
+    * a type 2 row appears when its pair first arrives;
+    * a delete-aware row appears then and disappears when a delete arrives;
+    * a key's open delete-aware version and its type 1 row depend on the
+      key's winning pair, which can only change at loads that bring the key
+      something; between two such loads a type 1 row can only disappear, when
+      the truncate mark reaches the winner's sequence.
+
+    Truncate marks only grow, so the load at which a sequence is truncated is
+    found among the few loads that raise the mark (checked against
+    ``max_truncate_points``).
     """
     f = feed.withColumn("_load", load)
     loads = f.select("_load").where(F.col("_load").isNotNull()).distinct()
-    if loads.limit(max_loads + 1).count() > max_loads:
-        raise ValueError(f"more than {max_loads} loads; aggregate the load label more coarsely")
-
     accepted = f.where(F.col(CUSTOMER_KEY).isNotNull() & F.col(SEQUENCE).isNotNull())
     pairs = accepted.groupBy(CUSTOMER_KEY, F.col(SEQUENCE).alias("seq")).agg(
         F.min("_load").alias("fa"),
         F.min(F.when(is_delete(), F.col("_load"))).alias("fdel"),
         F.min(F.when(~is_truncate(), F.col("_load"))).alias("fa1"),
     )
-    L = F.col("L")
-    spread = pairs.join(F.broadcast(loads.select(F.col("_load").alias("L"))), L >= F.col("fa")).select(
-        CUSTOMER_KEY,
-        "seq",
-        "L",
-        F.coalesce(F.col("fdel") <= L, F.lit(False)).alias("del"),
-        F.coalesce(F.col("fa1") <= L, F.lit(False)).alias("in1"),
+
+    def steps(df: DataFrame, at: str, metric: str, value: int) -> DataFrame:
+        return df.where(F.col(at).isNotNull()).select(
+            F.col(at).alias("L"), F.lit(metric).alias("m"), F.lit(value).alias("d")
+        )
+
+    first_per_key = pairs.groupBy(CUSTOMER_KEY).agg(F.min("fa").alias("fk"))
+    parts = [
+        steps(pairs, "fa", "scd2_rows", 1),
+        steps(pairs, "fa", "scd2_delete_rows", 1),
+        steps(pairs, "fdel", "scd2_delete_rows", -1),
+        steps(first_per_key, "fk", "scd2_open_rows", 1),
+        _winner_steps(pairs, "fa", "scd2_delete_open_rows", None),
+        _winner_steps(pairs.where(F.col("fa1").isNotNull()), "fa1", "scd1_rows", _truncation_load(f, max_truncate_points)),
+    ]
+    deltas = parts[0]
+    for p in parts[1:]:
+        deltas = deltas.unionByName(p)
+    per_load = deltas.groupBy("L").pivot("m", COUNT_NAMES).agg(F.sum("d"))
+    running = Window.orderBy("L").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        loads.select(F.col("_load").alias("L"))
+        .join(per_load, "L", "left")
+        .select(
+            "L",
+            *[
+                F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).cast("bigint").alias(c)
+                for c in COUNT_NAMES
+            ],
+        )
     )
-    per_key = spread.groupBy(CUSTOMER_KEY, "L").agg(
-        F.count(F.lit(1)).alias("n2"),
-        F.count_if(~F.col("del")).alias("nd"),
-        F.max(F.struct("seq", "del")).alias("w2"),
-        F.max(F.when(F.col("in1"), F.struct("seq", "del"))).alias("w1"),
+
+
+COUNT_NAMES = ["scd1_rows", "scd2_rows", "scd2_open_rows", "scd2_delete_rows", "scd2_delete_open_rows"]
+
+
+def _winner_steps(pairs: DataFrame, arrival: str, metric: str, truncated_at) -> DataFrame:
+    """+1/-1 steps of "the key's winning pair is visible", per load.
+
+    Events of a key are the loads that bring it a pair or a delete. At each
+    event the winner is the greatest sequence that has arrived (a running max
+    over the key's arrivals, pre-aggregated to one row per key and load), and
+    it is hidden once a delete for it has arrived. ``truncated_at`` maps a
+    winner's sequence to the load at which a truncate hides it (None when
+    truncates do not apply).
+    """
+    arrivals = pairs.groupBy(CUSTOMER_KEY, F.col(arrival).alias("E")).agg(F.max("seq").alias("s_new"))
+    deletes = pairs.where(F.col("fdel").isNotNull()).select(
+        CUSTOMER_KEY, F.col("fdel").alias("E"), F.lit(None).cast("timestamp").alias("s_new")
     )
-    truncs = (
-        f.where(is_truncate() & F.col(SEQUENCE).isNotNull())
-        .groupBy("_load")
-        .agg(F.max(SEQUENCE).alias("tm"))
+    events = arrivals.unionByName(deletes).groupBy(CUSTOMER_KEY, "E").agg(F.max("s_new").alias("s_new"))
+    by_key = Window.partitionBy(CUSTOMER_KEY).orderBy("E")
+    events = events.select(
+        CUSTOMER_KEY,
+        "E",
+        F.max("s_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("w"),
+        F.lead("E").over(by_key).alias("E_next"),
     )
-    marks = (
-        loads.join(truncs, "_load", "left")
-        .select(
-            F.col("_load").alias("L"),
-            F.max("tm").over(Window.orderBy("_load").rowsBetween(Window.unboundedPreceding, 0)).alias("t"),
-        )
+    winners = events.join(
+        pairs.select(CUSTOMER_KEY, F.col("seq").alias("w"), F.col("fdel")), [CUSTOMER_KEY, "w"]
     )
-    w1 = F.col("w1")
-    scd1_visible = w1.isNotNull() & ~w1["del"] & (F.col("t").isNull() | (w1["seq"] > F.col("t")))
-    per_load = (
-        per_key.join(F.broadcast(marks), "L")
-        .groupBy("L")
-        .agg(
-            F.count_if(scd1_visible).alias("scd1_rows"),
-            F.sum("n2").alias("scd2_rows"),
-            F.count(F.lit(1)).alias("scd2_open_rows"),
-            F.sum("nd").alias("scd2_delete_rows"),
-            F.count_if(~F.col("w2.del")).alias("scd2_delete_open_rows"),
+    live = ~F.coalesce(F.col("fdel") <= F.col("E"), F.lit(False))
+    stop = F.col("E_next")
+    if truncated_at is not None:
+        hidden = truncated_at(F.col("w"))
+        stop = F.when(
+            hidden.isNotNull() & (stop.isNull() | (hidden < stop)), hidden
+        ).otherwise(stop)
+    visible_from = F.when(live & (stop.isNull() | (stop > F.col("E"))), F.col("E"))
+    # A start that is truncated at once (stop <= E) contributes nothing.
+    marked = winners.select(visible_from.alias("start"), F.when(visible_from.isNotNull(), stop).alias("stop"))
+    return (
+        marked.where(F.col("start").isNotNull())
+        .select(F.col("start").alias("L"), F.lit(metric).alias("m"), F.lit(1).alias("d"))
+        .unionByName(
+            marked.where(F.col("stop").isNotNull()).select(
+                F.col("stop").alias("L"), F.lit(metric).alias("m"), F.lit(-1).alias("d")
+            )
         )
     )
-    counts = ["scd1_rows", "scd2_rows", "scd2_open_rows", "scd2_delete_rows", "scd2_delete_open_rows"]
-    return (
-        loads.select(F.col("_load").alias("L"))
-        .join(per_load, "L", "left")
-        .select("L", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def _truncation_load(f: DataFrame, max_points: int):
+    """A function from a sequence to the first load whose truncate mark reaches it.
+
+    The mark only grows, so only the loads that raise it matter; their list is
+    small (one entry per truncate that raised the mark) and is inlined into a
+    CASE expression, checked against ``max_points``.
+    """
+    per_load = (
+        f.where(is_truncate() & F.col(SEQUENCE).isNotNull())
+        .groupBy("_load")
+        .agg(F.max(SEQUENCE).alias("t"))
+        .limit(max_points + 1)
+        .collect()
     )
+    if len(per_load) > max_points:
+        raise ValueError(f"more than {max_points} truncating loads")
+    points, mark = [], None
+    for row in sorted(per_load, key=lambda r: r["_load"]):
+        if mark is None or row["t"] > mark:
+            mark = row["t"]
+            points.append((row["_load"], mark))
+    if not points:
+        return lambda seq: F.lit(None)
+
+    def at(seq: Column) -> Column:
+        expr = None
+        for load_value, t in points:
+            cond = seq <= F.lit(t)
+            expr = F.when(cond, F.lit(load_value)) if expr is None else expr.when(cond, F.lit(load_value))
+        return expr
+
+    return at
 
 
 # ---------------------------------------------------------------- mergeable pair state

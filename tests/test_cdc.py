@@ -199,3 +199,28 @@ def test_next_sequence_splits_a_hot_key(spark):
     got = {(r[0], r[1]): r[2] for r in with_next_sequence(df, per_group=50).collect()}
     expected = {(k, a): b for k, ss in seqs.items() for a, b in zip(ss, ss[1:] + [None])}
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])
+@given(st.lists(change, min_size=1, max_size=16))
+def test_dimension_sizes_per_load_equal_rebuilds(spark, changes):
+    from pyspark.sql import functions as F
+
+    rows = [feed_row(*c) for c in changes]
+    got = {
+        r["L"]: tuple(r)[1:]
+        for r in cdc.dimension_counts_by_load(_df(spark, rows), F.to_date("_ingested_at")).collect()
+    }
+    expected = {}
+    for day in sorted({r[10].date() for r in rows}):
+        seen = [r for r in rows if r[10].date() <= day]
+        scd2 = brute_scd2(seen, deletes=False)
+        dels = brute_scd2(seen, deletes=True)
+        expected[day] = (
+            len(brute_scd1(seen)),
+            len(scd2),
+            sum(1 for r in scd2 if r[-1] is None),
+            len(dels),
+            sum(1 for r in dels if r[-1] is None),
+        )
+    assert got == expected
