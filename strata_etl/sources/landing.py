@@ -214,16 +214,22 @@ def file_report(landing: DataFrame) -> DataFrame:
     )
 
 
-def landing_files_from_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def landing_files_from_folder(
+    spark: SparkSession, folder: str, stream: bool = False, glob: str | None = None
+) -> DataFrame:
     """Rows ``(file_path, arrived_at, body)`` for the files under ``folder``.
 
+    Each file becomes one row through the text source's ``wholetext`` option.
     ``file_path`` is relative to ``folder`` and ``arrived_at`` is the file's
-    modification time. With ``stream=True`` the result is a stream that picks
-    up each new file once.
+    modification time. ``glob`` (for example ``*.csv``) keeps other files from
+    being read at all. With ``stream=True`` the result is a stream that
+    picks up each new file once.
     """
     reader = (spark.readStream if stream else spark.read).option("wholetext", True).option(
         "recursiveFileLookup", True
     )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     df = reader.format("text").load(folder)
     root = folder.rstrip("/") + "/"
     full = F.col("_metadata.file_path")

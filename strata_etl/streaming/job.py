@@ -54,7 +54,7 @@ from strata_etl.functions.schemas import (
 from strata_etl.operators import aggregate, cdc, quality
 from strata_etl.plans.layers import LANDING_SCHEMA, ORDER_FEED_SCHEMA, to_union_shape
 from strata_etl.session import apply_job_settings
-from strata_etl.sources.landing import parse_order_files
+from strata_etl.sources.landing import landing_files_from_folder, parse_order_files
 from strata_etl.sources.tables import InputPaths, list_children, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
@@ -106,6 +106,7 @@ class LayeredJob:
         pipeline_name: str = "strata_etl",
         buckets: int | None = None,
         max_files_per_trigger: int | None = None,
+        landing_folder: bool = False,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -116,6 +117,7 @@ class LayeredJob:
         self.pipeline_id = pipeline_id or str(uuid.uuid5(uuid.NAMESPACE_URL, self.root))
         self.buckets = buckets
         self.max_files_per_trigger = max_files_per_trigger
+        self.landing_folder = landing_folder
         self.events = EventLog(spark, f"{self.root}/event_log", self.pipeline_id, pipeline_name)
         self.generation = self._current_generation()
 
@@ -199,12 +201,19 @@ class LayeredJob:
         self._batches = 0
         self._drain(CUSTOMER_FLOW, stream_table(self.spark, self.inputs.customer_feed, _customer_schema(), self.max_files_per_trigger), self._customer_batch)
         self._drain(TABLE_FLOW, stream_table(self.spark, self.inputs.order_feed, ORDER_FEED_SCHEMA, self.max_files_per_trigger), self._table_batch)
-        self._drain(FILES_FLOW, stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger), self._files_batch)
+        self._drain(FILES_FLOW, self._landing_stream(), self._files_batch)
         written = self.silver.refresh(self.table("orders_flagged"), self.dimensions)
         if written or self._batches or not self._gold_exists():
             self._refresh_gold()
         return RunResult(update_id, self.generation, self._batches)
 
+    def _landing_stream(self) -> DataFrame:
+        """Landing files as a stream: rows of a landing table, or CSV files of a folder."""
+        if self.landing_folder:
+            reader_folder = self.inputs.order_landing
+            return landing_files_from_folder(self.spark, reader_folder, stream=True, glob="*.csv")
+        return stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger)
+
     def _drain(self, flow: str, stream: DataFrame, handler) -> None:
         query = (
             stream.writeStream.queryName(f"{flow}_{self.generation}_{uuid.uuid4().hex[:6]}")

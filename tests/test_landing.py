@@ -85,3 +85,28 @@ def test_header_drift_and_file_report(spark):
     assert drift["moved.csv"]["reordered"] is True
     report = {r["file_path"]: (r["read"], r["data_lines"], r["header_ok"]) for r in landing.file_report(files).collect()}
     assert report == {"ok.csv": (True, 1, True), "moved.csv": (True, 0, False), "notes.txt": (False, 0, None)}
+
+
+def test_folder_of_files_reads_like_the_landing_table(spark, scratch):
+    """Files written to a folder, read by Spark's file source, parse like table rows."""
+    import os
+
+    bodies = {
+        "2024/03/01/a.csv": HEADER + "\r\n1,7,O,10.50,1995-10-11,1-URGENT,C1,0,plain\r\n",
+        "2024/03/02/b.csv": "o_comment,o_orderkey\n\"x, y\",2\n",
+        "2024/03/02/notes.txt": "not an order file\n",
+    }
+    for rel, body in bodies.items():
+        path = os.path.join(scratch, "landing", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write(body)
+    folder = os.path.join(scratch, "landing")
+    files = landing.landing_files_from_folder(spark, folder)
+    assert sorted(r["file_path"] for r in files.collect()) == sorted(bodies)
+    from_folder = rows_of(landing.parse_order_files(files).drop("_ingested_at"))
+    table = _files(spark, list(bodies.items()))
+    from_table = rows_of(landing.parse_order_files(table).drop("_ingested_at"))
+    assert from_folder == from_table and len(from_folder) == 2
+    only_csv = landing.landing_files_from_folder(spark, folder, glob="*.csv")
+    assert sorted(r["file_path"] for r in only_csv.collect()) == ["2024/03/01/a.csv", "2024/03/02/b.csv"]

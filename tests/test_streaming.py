@@ -87,3 +87,36 @@ def test_runs_over_growing_input_equal_one_run(spark, arriving_sources):
     feed_rows = full.order_feed.count()
     assert sum(counts[("orders_bronze", "Valid Order Status")]) == feed_rows
     assert sum(counts[("customer_bronze_vw", "Valid Market Segment")]) == full.customer_feed.count()
+
+
+def test_landing_folder_is_ingested_file_by_file(spark, arriving_sources):
+    """CSV files arriving in a real folder: each read once, across two runs."""
+    from strata_etl.sources.landing import parse_order_files
+
+    _, full, _ = arriving_sources
+    root = tempfile.mkdtemp(prefix="landing-")
+    files = sorted(full.order_landing.collect(), key=lambda r: r["arrived_at"])
+    half = len(files) // 2
+
+    def arrive(rows):
+        for r in rows:
+            path = os.path.join(root, "in", r["file_path"])
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", newline="", encoding="utf-8") as fh:
+                fh.write(r["body"])
+
+    src = os.path.join(data_dir(), "sf0.001")
+    paths = InputPaths(
+        order_feed=os.path.join(src, "order_feed.parquet"),
+        order_landing=os.path.join(root, "in"),
+        customer_feed=os.path.join(src, "customer_feed.parquet"),
+    )
+    job = LayeredJob(spark, paths, os.path.join(root, "job"), buckets=2, landing_folder=True)
+    arrive(files[:half])
+    job.run()
+    arrive(files[half:])
+    job.run()
+    assert job.run().batches == 0
+    stored = job.read_layer("orders_files_bronze").drop("_ingested_at")
+    expected = parse_order_files(full.order_landing).drop("_ingested_at")
+    assert rows_of(stored) == rows_of(expected)
