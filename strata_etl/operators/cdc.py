@@ -128,8 +128,7 @@ def visible_scd1(state: DataFrame, mark: DataFrame) -> DataFrame:
 
     ``mark`` is the one-row truncate mark, applied as a scalar subquery.
     """
-    t = mark.scalar()
-    keep = ~F.col("_is_delete") & (t.isNull() | (F.col(SEQUENCE) > t))
+    keep = ~F.col("_is_delete") & F.coalesce(F.col(SEQUENCE) > mark.scalar(), F.lit(True))
     return state.where(keep).select(*SCD1_COLUMNS)
 
 
