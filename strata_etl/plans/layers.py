@@ -166,6 +166,35 @@ class Layers:
     def gold_by_status_and_segment(self) -> DataFrame:
         return aggregate.gold_by_status_and_segment(self.orders_silver)
 
+    # ------------------------------------------------------------ SQL access
+
+    VIEW_NAMES = (
+        "orders_bronze",
+        "orders_files_bronze",
+        "orders_union_bronze",
+        "orders_flagged",
+        "valid_orders",
+        "quarantined_orders",
+        "customer_scd1",
+        "customer_scd2",
+        "orders_silver",
+        "gold_by_segment",
+        "gold_per_status",
+    )
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every layer as a temporary view, for SQL checks such as
+        ``SELECT COUNT(1) FROM orders_silver WHERE o_orderstatus = 'O'``."""
+        names = []
+        for name in self.VIEW_NAMES:
+            getattr(self, name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        for status in self.status_list:
+            view = prefix + aggregate.status_table_name(status, prefix="gold_status_")
+            aggregate.status_table(self.gold_per_status, status).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     # ------------------------------------------------------------ rule outcomes
 
     def order_rule_counts(self) -> DataFrame:

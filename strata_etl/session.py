@@ -39,13 +39,19 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored layers")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored layers")
+        # A single-machine session has no shared folder; this machine's disk is the only one.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-etl-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
 # Bumped whenever the stored layout changes, so stored layers of another
 # layout are never mixed with new ones.
-LAYOUT_VERSION = "layout1"
+LAYOUT_VERSION = "layout2"
 
 
 def job_folder(spark: SparkSession, name: str) -> str:

@@ -331,6 +331,22 @@ class LayeredJob:
             return self.silver.read()
         return self.table(name).read()
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the stored layers as temporary views for SQL checks."""
+        names = []
+        for name in (
+            "orders_bronze", "orders_bronze_dropped", "orders_files_bronze", "orders_union_bronze",
+            "orders_flagged", "quarantined_orders", "orders_silver", "customer_scd1", "customer_scd2",
+            "gold_by_segment",
+        ):
+            self.read_layer(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        for status in self.statuses:
+            table = aggregate.status_table_name(status)
+            self.read_gold(table).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def run_rule_counts(self, update_id: str) -> DataFrame:
         """Per dataset and rule, the outcome totals one update recorded."""
         from strata_etl.operators import monitor

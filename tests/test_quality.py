@@ -48,3 +48,19 @@ def test_drop_counts_and_reasons(spark):
     assert len(dropped) + kept == len(CASES)
     table = {(r["expectation"]): (r["passed_records"], r["failed_records"]) for r in quality.rule_counts(df, ORDER_RULES, "orders_bronze").collect()}
     assert table == {"Valid Order Status": (4, 5), "Valid Order Price": (6, 3)}
+
+
+def test_layers_answer_sql_checks(spark):
+    """Per-status gold order counts equal silver's rows per status, asked in SQL."""
+    import os
+
+    from strata_etl.plans.layers import LayerInputs, Layers
+    from strata_etl.sources.tables import InputPaths
+    from tests.conftest import data_dir
+
+    layers = Layers(LayerInputs.read(spark, InputPaths.in_folder(os.path.join(data_dir(), "sf0.001"))), statuses="F,O")
+    names = layers.register_views(prefix="t_")
+    assert "t_gold_status_f" in names
+    silver_o = spark.sql("SELECT COUNT(1) FROM t_orders_silver WHERE o_orderstatus = 'O' AND o_orderkey IS NOT NULL").first()[0]
+    gold_o = spark.sql("SELECT SUM(orders_count) FROM t_gold_status_o").first()[0]
+    assert silver_o == gold_o
