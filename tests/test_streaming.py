@@ -120,3 +120,32 @@ def test_landing_folder_is_ingested_file_by_file(spark, arriving_sources):
     stored = job.read_layer("orders_files_bronze").drop("_ingested_at")
     expected = parse_order_files(full.order_landing).drop("_ingested_at")
     assert rows_of(stored) == rows_of(expected)
+
+
+def test_a_failed_run_resumes_without_loss_or_repeats(spark, monkeypatch):
+    """A run that fails inside a micro-batch is followed by one that finishes the work."""
+    src = os.path.join(data_dir(), "sf0.001")
+    paths = InputPaths.in_folder(src)
+    job = LayeredJob(spark, paths, tempfile.mkdtemp(prefix="job-"), statuses="F,O", buckets=2)
+    original = LayeredJob._downstream
+    calls = {"n": 0}
+
+    def failing(self, union_rows, flow, batch_id, outcomes):
+        if flow == "orders_files":
+            calls["n"] += 1
+            # the union and flagged layers are written, then the run stops
+            self.table("orders_union_bronze").write(union_rows, flow, batch_id)
+            raise RuntimeError("stopped in the middle of a batch")
+        return original(self, union_rows, flow, batch_id, outcomes)
+
+    monkeypatch.setattr(LayeredJob, "_downstream", failing)
+    with pytest.raises(Exception):
+        job.run()
+    assert calls["n"] == 1
+    monkeypatch.setattr(LayeredJob, "_downstream", original)
+    job.run()
+    batch = Layers(LayerInputs.read(spark, paths), statuses="F,O")
+    for name in ["orders_union_bronze", "orders_flagged", "quarantined_orders", "orders_silver", "customer_scd2"]:
+        stored = job.read_layer(name).drop("_insert_date")
+        assert rows_of(stored) == rows_of(_batch_layer(batch, name).drop("_insert_date")), name
+    assert rows_of(job.read_gold().drop("_insert_date")) == rows_of(batch.gold_by_segment.drop("_insert_date"))
