@@ -156,7 +156,8 @@ class DimensionState:
         self._fix_bucket_count(changes)
         base = self.latest(below=version)
         manifest = self._manifest(base)
-        incoming_dir = self._dir("incoming", version)
+        # With no stored state there is nothing to merge: the batch's pairs are the new state.
+        incoming_dir = self._dir("incoming" if manifest else "pairs", version)
         marks = Observation(f"truncate_mark_{uuid.uuid4().hex}")
         observed = changes.observe(
             marks, F.max(F.when(cdc.is_truncate() & F.col(SEQUENCE).isNotNull(), F.col(SEQUENCE))).alias("t")
@@ -171,13 +172,14 @@ class DimensionState:
         ]
         names = pair_schema.fieldNames()
         if touched:
-            parts = [self.spark.read.schema(pair_schema).parquet(incoming_dir).select(*names)]
-            if old_paths:
-                parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths).select(*names))
-            merged = cdc.merge_pairs(*parts).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-            _one_file_per_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(
-                self._dir("pairs", version)
-            )
+            if manifest:
+                parts = [self.spark.read.schema(pair_schema).parquet(incoming_dir).select(*names)]
+                if old_paths:
+                    parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths).select(*names))
+                merged = cdc.merge_pairs(*parts).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
+                _one_file_per_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(
+                    self._dir("pairs", version)
+                )
             with_bucket = T.StructType(list(pair_schema.fields) + [T.StructField("bucket", T.IntegerType())])
             stored = self.spark.read.schema(with_bucket).parquet(
                 self._dir("pairs", version)
