@@ -75,6 +75,7 @@ def test_runs_over_growing_input_equal_one_run(spark, arriving_sources):
         stored = job.read_layer(name).drop("_insert_date")
         expected = _batch_layer(batch, name).drop("_insert_date")
         assert rows_of(stored) == rows_of(expected), name
+    assert dict(job.read_layer("orders_flagged").dtypes)["_is_quarantined"] == "boolean"
     gold = job.read_gold().drop("_insert_date")
     assert rows_of(gold) == rows_of(batch.gold_by_segment.drop("_insert_date"))
     per_status = job.read_gold_per_status().drop("_insert_date")
