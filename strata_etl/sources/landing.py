@@ -6,7 +6,7 @@ for a folder read with the ``wholetext`` text option (see
 :func:`landing_files_from_folder`), and the shape of a landing table that has
 already captured the files. Everything below is built from Spark expressions:
 lines are split and fields matched to header names inside the JVM, one file
-row at a time, so no file passes through the driver.
+row at a time, so no file passes through the Spark driver.
 
 Reading rules:
 

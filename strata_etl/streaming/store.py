@@ -82,7 +82,7 @@ def glob_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster's file system (not the driver's disk)."""
+    """Write a small text file through the cluster's file system (not the local disk of the Spark driver)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

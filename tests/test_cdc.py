@@ -142,7 +142,7 @@ def test_replayed_batch_changes_nothing(spark):
     assert (rows_of(state.read("scd2")), rows_of(state.customer_scd1())) == before
 
 
-def test_reference_customer_scenario(spark):
+def test_customer_change_scenario(spark):
     """Seed, change, late change, delete, truncate and a NULL segment, one run each."""
     n = 10
     seed = [feed_row(k, 0, "I", f"c{k}", "AUTOMOBILE") for k in range(1, n + 1)]

@@ -1,4 +1,4 @@
-"""The source pipeline's own test scenarios, asserted instead of read by eye."""
+"""End-to-end scenarios of the layered job: bad rows, a customer without segment, incremental loads."""
 
 import datetime as dt
 import os
