@@ -34,7 +34,6 @@ from strata_etl.functions.schemas import (
     END_AT,
     FEED_COLUMNS,
     INGESTED_AT,
-    SCD2_COLUMNS,
     SEQUENCE,
     START_AT,
 )
