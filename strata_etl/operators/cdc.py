@@ -194,7 +194,9 @@ def with_next_sequence(
     is cut into sequence ranges holding about ``per_group`` versions (one range
     for ordinary keys): ``lead`` runs within a range, and the last version of a
     range ends where the key's next non-empty range begins, found with a
-    second ``lead`` over the small table of range starts.
+    second ``lead`` over the small table of range starts. The longest history
+    is looked up first (one small aggregate); when no key exceeds
+    ``per_group``, a plain ``lead`` per key is used.
     """
     micros = F.unix_micros(F.col(seq))
     stats = versions.groupBy(key).agg(
@@ -202,6 +204,10 @@ def with_next_sequence(
         F.min(micros).alias("_lo"),
         F.max(micros).alias("_hi"),
     )
+    longest = stats.agg(F.max("_n")).first()[0] or 0
+    if longest <= per_group:
+        # No key is too long for one task: a plain lead per key.
+        return versions.withColumn(out, F.lead(seq).over(Window.partitionBy(key).orderBy(seq)))
     ranges = F.ceil(F.col("_n") / F.lit(per_group))
     width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / ranges), F.lit(1))
     tagged = versions.join(stats, key).withColumn(
