@@ -1,8 +1,8 @@
-"""The layered job run incrementally: customers, then orders, silver and gold.
+"""The layered job run incrementally: three source flows, then silver and gold.
 
 Each raw input is read as an append-only stream with ``availableNow``: a run
 drains whatever arrived since the previous run and stops. Three flows, each
-with its own checkpoint:
+with its own checkpoint, run side by side:
 
 * ``customers``: customer_feed -> rule counts -> dimension state (both types);
 * ``orders_bronze``: order_feed -> rule counts -> drop -> bronze, union flow;
@@ -29,6 +29,7 @@ under ``gen=<n+1>``. Older generations are left in place, untouched.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -199,9 +200,16 @@ class LayeredJob:
         self._describe_tables()
         self._update_id = update_id
         self._batches = 0
-        self._drain(CUSTOMER_FLOW, stream_table(self.spark, self.inputs.customer_feed, _customer_schema(), self.max_files_per_trigger), self._customer_batch)
-        self._drain(TABLE_FLOW, stream_table(self.spark, self.inputs.order_feed, ORDER_FEED_SCHEMA, self.max_files_per_trigger), self._table_batch)
-        self._drain(FILES_FLOW, self._landing_stream(), self._files_batch)
+        self._lock = threading.Lock()
+        # The flows are independent until silver, which is refreshed after all
+        # of them, so they run side by side and their jobs share the cluster.
+        self._drain_all(
+            [
+                (CUSTOMER_FLOW, stream_table(self.spark, self.inputs.customer_feed, _customer_schema(), self.max_files_per_trigger), self._customer_batch),
+                (TABLE_FLOW, stream_table(self.spark, self.inputs.order_feed, ORDER_FEED_SCHEMA, self.max_files_per_trigger), self._table_batch),
+                (FILES_FLOW, self._landing_stream(), self._files_batch),
+            ]
+        )
         written = self.silver.refresh(self.table("orders_flagged"), self.dimensions)
         if written or self._batches or not self._gold_exists():
             self._refresh_gold()
@@ -214,15 +222,28 @@ class LayeredJob:
             return landing_files_from_folder(self.spark, reader_folder, stream=True, glob="*.csv")
         return stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger)
 
-    def _drain(self, flow: str, stream: DataFrame, handler) -> None:
-        query = (
+    def _drain_all(self, flows) -> None:
+        """Start every flow, wait for all of them, then re-raise the first failure."""
+        queries = [
             stream.writeStream.queryName(f"{flow}_{self.generation}_{uuid.uuid4().hex[:6]}")
             .foreachBatch(handler)
             .option("checkpointLocation", self._checkpoint(flow))
             .trigger(availableNow=True)
             .start()
-        )
-        query.awaitTermination()
+            for flow, stream, handler in flows
+        ]
+        failure = None
+        for query in queries:
+            try:
+                query.awaitTermination()
+            except Exception as exc:
+                failure = failure or exc
+        if failure is not None:
+            raise failure
+
+    def _count_batch(self) -> None:
+        with self._lock:
+            self._batches += 1
 
     def _batch_key(self) -> str:
         return f"{self.root}|gen={self.generation}"
@@ -249,7 +270,7 @@ class LayeredJob:
             self._update_id, CUSTOMER_FLOW, self._batch_key(), batch_id, outcomes,
             int(metrics.get("rows", 0) or 0), rejected,
         )
-        self._batches += 1
+        self._count_batch()
 
     # ------------------------------------------------------------ orders
 
@@ -283,7 +304,7 @@ class LayeredJob:
         self.table("quarantined_orders").write(invalid.select(*_FLAGGED_SCHEMA.fieldNames()), flow, batch_id)
 
         self.events.flow_progress(self._update_id, flow, self._batch_key(), batch_id, outcomes)
-        self._batches += 1
+        self._count_batch()
 
     # ------------------------------------------------------------ gold
 
