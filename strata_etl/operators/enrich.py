@@ -15,10 +15,10 @@ from strata_etl.functions.schemas import (
     SCD2_COLUMNS,
 )
 
-# Dimensions with at most this many current versions are broadcast to the
-# join; larger ones take a shuffle join, where adaptive execution splits a
-# customer with an outsized share of the orders across tasks.
-BROADCAST_DIMENSION_ROWS = 2_000_000
+# Dimensions with at most this many current versions (a few tens of MB) are
+# broadcast to the join; larger ones take a shuffle join, where adaptive
+# execution splits a customer with an outsized share of the orders across tasks.
+BROADCAST_DIMENSION_ROWS = 250_000
 
 
 def enrich_orders(

@@ -215,7 +215,11 @@ def file_report(landing: DataFrame) -> DataFrame:
 
 
 def landing_files_from_folder(
-    spark: SparkSession, folder: str, stream: bool = False, glob: str | None = None
+    spark: SparkSession,
+    folder: str,
+    stream: bool = False,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows ``(file_path, arrived_at, body)`` for the files under ``folder``.
 
@@ -230,6 +234,8 @@ def landing_files_from_folder(
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.format("text").load(folder)
     root = folder.rstrip("/") + "/"
     full = F.col("_metadata.file_path")

@@ -95,7 +95,11 @@ class RunResult:
 
 
 class LayeredJob:
-    """The whole layer graph over three raw inputs, stored under ``root``."""
+    """The whole layer graph over three raw inputs, stored under ``root``.
+
+    ``max_files_per_trigger`` bounds a micro-batch (1,000 input files by
+    default), so a large first load runs as several restartable batches.
+    """
 
     def __init__(
         self,
@@ -106,7 +110,7 @@ class LayeredJob:
         pipeline_id: str | None = None,
         pipeline_name: str = "strata_etl",
         buckets: int | None = None,
-        max_files_per_trigger: int | None = None,
+        max_files_per_trigger: int | None = 1000,
         landing_folder: bool = False,
     ):
         self.spark = spark
@@ -219,7 +223,9 @@ class LayeredJob:
         """Landing files as a stream: rows of a landing table, or CSV files of a folder."""
         if self.landing_folder:
             reader_folder = self.inputs.order_landing
-            return landing_files_from_folder(self.spark, reader_folder, stream=True, glob="*.csv")
+            return landing_files_from_folder(
+                self.spark, reader_folder, stream=True, glob="*.csv", max_files_per_trigger=self.max_files_per_trigger
+            )
         return stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger)
 
     def _drain_all(self, flows) -> None:

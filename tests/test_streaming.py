@@ -150,3 +150,26 @@ def test_a_failed_run_resumes_without_loss_or_repeats(spark, monkeypatch):
         stored = job.read_layer(name).drop("_insert_date")
         assert rows_of(stored) == rows_of(_batch_layer(batch, name).drop("_insert_date")), name
     assert rows_of(job.read_gold().drop("_insert_date")) == rows_of(batch.gold_by_segment.drop("_insert_date"))
+
+
+def test_one_run_in_many_small_batches(spark):
+    """With one input file per micro-batch a single run takes several batches per flow."""
+    src = os.path.join(data_dir(), "sf0.001")
+    full = LayerInputs.read(spark, InputPaths.in_folder(src))
+    root = tempfile.mkdtemp(prefix="small-batches-")
+    paths = InputPaths(
+        order_feed=f"{root}/order_feed",
+        order_landing=os.path.join(src, "order_landing.parquet"),
+        customer_feed=f"{root}/customer_feed",
+    )
+    for df, path in [(full.order_feed, paths.order_feed), (full.customer_feed, paths.customer_feed)]:
+        for day in ["2024-03-05", "2024-03-10", "2100-01-01"]:
+            lo = {"2024-03-05": "1900-01-01", "2024-03-10": "2024-03-05", "2100-01-01": "2024-03-10"}[day]
+            df.where((F.col("_ingested_at") >= F.lit(lo).cast("timestamp")) & (F.col("_ingested_at") < F.lit(day).cast("timestamp"))).coalesce(1).write.mode("append").parquet(path)
+    job = LayeredJob(spark, paths, f"{root}/job", statuses="F,O", buckets=2, max_files_per_trigger=1)
+    result = job.run()
+    assert result.batches >= 7
+    batch = Layers(full, statuses="F,O")
+    for name in ["orders_bronze", "orders_flagged", "orders_silver", "customer_scd1", "customer_scd2"]:
+        stored = job.read_layer(name).drop("_insert_date")
+        assert rows_of(stored) == rows_of(_batch_layer(batch, name).drop("_insert_date")), name
