@@ -110,3 +110,30 @@ def test_folder_of_files_reads_like_the_landing_table(spark, scratch):
     assert from_folder == from_table and len(from_folder) == 2
     only_csv = landing.landing_files_from_folder(spark, folder, glob="*.csv")
     assert sorted(r["file_path"] for r in only_csv.collect()) == ["2024/03/01/a.csv", "2024/03/02/b.csv"]
+
+
+def test_field_split_equals_python_csv(spark):
+    """Field splitting against Python's csv reader on generated lines."""
+    import csv
+    import io
+
+    from hypothesis import HealthCheck, Phase, given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet="ab 1,.-x", max_size=8)
+    rows = st.lists(st.lists(text, min_size=1, max_size=6), min_size=1, max_size=8)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])
+    @given(rows)
+    def check(table):
+        lines = []
+        for fields in table:
+            out = io.StringIO()
+            csv.writer(out, lineterminator="", quoting=csv.QUOTE_MINIMAL).writerow(fields)
+            lines.append(out.getvalue())
+        df = spark.createDataFrame([(line,) for line in lines], "raw_line string")
+        got = [r[0] for r in df.select(landing.split_fields(df["raw_line"])).collect()]
+        expected = [next(csv.reader([line])) if line else [""] for line in lines]
+        assert got == expected
+
+    check()
