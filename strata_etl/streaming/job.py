@@ -374,6 +374,18 @@ class LayeredJob:
             names.append(prefix + table)
         return names
 
+    def quality_report(self) -> DataFrame:
+        """Rule totals of this job's latest update, read from its event log."""
+        from strata_etl.operators import monitor
+
+        return monitor.quality_report(self.events.read())
+
+    def quality_history(self) -> DataFrame:
+        """Rule totals per update of this job, read from its event log."""
+        from strata_etl.operators import monitor
+
+        return monitor.quality_history(self.events.read())
+
     def run_rule_counts(self, update_id: str) -> DataFrame:
         """Per dataset and rule, the outcome totals one update recorded."""
         from strata_etl.operators import monitor

@@ -1,5 +1,6 @@
 """The incremental job: growing input, restarts and empty runs end in the batch result."""
 
+import json
 import os
 import tempfile
 
@@ -173,3 +174,19 @@ def test_one_run_in_many_small_batches(spark):
     for name in ["orders_bronze", "orders_flagged", "orders_silver", "customer_scd1", "customer_scd2"]:
         stored = job.read_layer(name).drop("_insert_date")
         assert rows_of(stored) == rows_of(_batch_layer(batch, name).drop("_insert_date")), name
+
+
+def test_event_log_feeds_the_quality_reports(spark):
+    """The job's own events answer the latest-update report and the history."""
+    src = os.path.join(data_dir(), "sf0.001")
+    paths = InputPaths.in_folder(src)
+    job = LayeredJob(spark, paths, tempfile.mkdtemp(prefix="events-"), buckets=2)
+    first = job.run()
+    second = job.run(full_refresh=True, cause="FULL_REFRESH")
+    report = {(r["dataset"], r["expectation"]): (r["passing_records"], r["failing_records"]) for r in job.quality_report().collect()}
+    counts = {(r["dataset"], r["expectation"]): (r["passed_records"], r["failed_records"]) for r in job.run_rule_counts(second.update_id).collect()}
+    assert report == counts
+    history = job.quality_history().select("update_id").distinct().collect()
+    assert {r[0] for r in history} == {first.update_id, second.update_id}
+    created = job.events.read().where("event_type = 'create_update'").collect()
+    assert sorted(json.loads(r["details"])["create_update"]["full_refresh"] for r in created) == [False, True]
