@@ -159,7 +159,12 @@ class LayeredJob:
 
     @property
     def dimensions(self) -> DimensionState:
-        return DimensionState(self.spark, f"{self._gen_root}/state/customers", self.buckets)
+        """The generation's dimension state (one object per generation, so its layout is read once)."""
+        cached = getattr(self, "_dimensions", None)
+        if cached is None or cached[0] != self.generation:
+            state = DimensionState(self.spark, f"{self._gen_root}/state/customers", self.buckets)
+            self._dimensions = (self.generation, state)
+        return self._dimensions[1]
 
     @property
     def silver(self) -> SilverStore:
