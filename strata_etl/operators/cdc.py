@@ -14,9 +14,9 @@ only on the *set* of changes, never on arrival order or batching:
 * type 2 keeps one version per key and sequence, valid on the half-open
   interval ``[__START_AT, __END_AT)`` up to the key's next sequence.
 
-"Greatest" is decided by ``max`` over a struct, which Spark evaluates as a
-hash aggregate with map-side partial aggregation; a key holding a large share
-of the feed is therefore combined inside each task before any shuffle.
+"Greatest" is decided by ``max`` over a struct, an aggregate that Spark
+evaluates with map-side partial aggregation; a key holding a large share of
+the feed is therefore combined inside each task before any shuffle.
 """
 
 from __future__ import annotations
