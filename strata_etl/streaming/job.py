@@ -112,6 +112,7 @@ class LayeredJob:
         buckets: int | None = None,
         max_files_per_trigger: int | None = 1000,
         landing_folder: bool = False,
+        silver_max_deltas: int = 8,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -123,6 +124,7 @@ class LayeredJob:
         self.buckets = buckets
         self.max_files_per_trigger = max_files_per_trigger
         self.landing_folder = landing_folder
+        self.silver_max_deltas = silver_max_deltas
         self.events = EventLog(spark, f"{self.root}/event_log", self.pipeline_id, pipeline_name)
         self.generation = self._current_generation()
 
@@ -168,7 +170,9 @@ class LayeredJob:
 
     @property
     def silver(self) -> SilverStore:
-        return SilverStore(self.spark, f"{self._gen_root}/tables/orders_silver", self._silver_schema())
+        return SilverStore(
+            self.spark, f"{self._gen_root}/tables/orders_silver", self._silver_schema(), self.silver_max_deltas
+        )
 
     def _checkpoint(self, flow: str) -> str:
         return f"{self._gen_root}/checkpoints/{flow}"

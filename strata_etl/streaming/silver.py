@@ -7,8 +7,9 @@ the dimension. A refresh
 * appends the enriched rows of newly arrived valid orders as a delta file set
   of their bucket, and
 * rewrites a bucket in full when the dimension changed inside it since the
-  last refresh (its orders are re-joined to the new versions), or when the
-  bucket has collected more than ``max_deltas`` deltas (compaction).
+  last refresh (its orders are re-joined to the new versions), and
+* merges a bucket's deltas into one file set once it has collected
+  ``max_deltas`` file sets, keeping its base file set as it is.
 
 Every written file set gets a small partial aggregate per (status, segment);
 gold is the sum of the partials of the live file sets, so a refresh never
@@ -87,18 +88,23 @@ class SilverStore:
         pending = sorted(stored - done)
         changed = dims.buckets_changed_after(dim_seen) | dims.dropped_buckets_after(dim_seen)
         counts: dict[int, int] = {}
-        for b, _ in live:
+        base_of: dict[int, int] = {}
+        for b, v in live:
             counts[b] = counts.get(b, 0) + 1
-        compact = {b for b, n in counts.items() if n >= self.max_deltas}
-        rewrite = (changed & set(counts)) | compact
-        if not pending and not rewrite and dim_seen == dim_now:
+            base_of[b] = min(v, base_of.get(b, v))
+        # A bucket whose customers changed is re-joined in full; a bucket with
+        # too many deltas has only its deltas merged, its base file set is kept.
+        rewrite = changed & set(counts)
+        compact = {b for b, n in counts.items() if n >= self.max_deltas} - rewrite
+        replaced = [(b, v) for b, v in live if b in rewrite or (b in compact and v != base_of[b])]
+        if not pending and not replaced and dim_seen == dim_now:
             return 0
 
         version = (base + 1) if base is not None else 0
         bucket = dims.bucket_of(F.col("o_custkey"))
         new_valid = self._pending_valid(flagged, pending).withColumn("bucket", bucket)
         parts = [new_valid]
-        old_paths = [f"{self._dir('data', v)}/bucket={b}" for b, v in live if b in rewrite]
+        old_paths = [f"{self._dir('data', v)}/bucket={b}" for b, v in replaced]
         if old_paths:
             old = self.spark.read.schema(self.schema).parquet(*old_paths).select(*FLAGGED_COLUMNS)
             parts.append(old.withColumn("bucket", bucket))
@@ -121,7 +127,7 @@ class SilverStore:
         partial.coalesce(1).write.mode("overwrite").partitionBy("bucket").parquet(self._dir("partials", version))
 
         new_sets = {int(n.split("=", 1)[1]) for n in list_children(self.spark, data_dir) if n.startswith("bucket=")}
-        kept = [(b, v) for b, v in live if b not in rewrite]
+        kept = [(b, v) for b, v in live if (b, v) not in set(replaced)]
         rows = [("files", b, v, None, None) for b, v in kept + [(b, version) for b in sorted(new_sets)]]
         rows += [("batch", None, None, f, bid) for f, bid in sorted(done | set(pending))]
         rows.append(("dimension", None, dim_now, None, None))
