@@ -215,3 +215,15 @@ def test_silver_deltas_are_merged_and_stay_correct(spark):
     batch = Layers(full, statuses="F,O")
     assert rows_of(job.read_layer("orders_silver").drop("_insert_date")) == rows_of(batch.orders_silver.drop("_insert_date"))
     assert rows_of(job.read_gold().drop("_insert_date")) == rows_of(batch.gold_by_segment.drop("_insert_date"))
+
+
+def test_odd_rows_through_the_job(spark):
+    """Nulls, repeated rows and repeated keys: the stored layers equal the batch plans."""
+    paths = InputPaths.in_folder(os.path.join(data_dir(), "odd"))
+    job = LayeredJob(spark, paths, tempfile.mkdtemp(prefix="odd-"), statuses="F,O,P")
+    job.run()
+    batch = Layers(LayerInputs.read(spark, paths), statuses="F,O,P")
+    for name in LAYERS:
+        stored = job.read_layer(name).drop("_insert_date")
+        assert rows_of(stored) == rows_of(_batch_layer(batch, name).drop("_insert_date")), name
+    assert rows_of(job.read_gold_per_status().drop("_insert_date")) == rows_of(batch.gold_per_status.drop("_insert_date"))
