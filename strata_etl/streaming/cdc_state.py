@@ -113,7 +113,15 @@ class DimensionState:
 
     # ------------------------------------------------------------ reading
 
+    _schemas: dict[str, T.StructType] = {}
+
     def _schema(self, table: str) -> T.StructType:
+        """Schema of a stored table, derived once from the plans that produce it."""
+        if table not in DimensionState._schemas:
+            DimensionState._schemas[table] = self._derive_schema(table)
+        return DimensionState._schemas[table]
+
+    def _derive_schema(self, table: str) -> T.StructType:
         empty_feed = self.spark.createDataFrame([], _feed_schema())
         pairs = cdc.change_pairs(empty_feed)
         return {

@@ -56,7 +56,7 @@ from strata_etl.operators import aggregate, cdc, quality
 from strata_etl.plans.layers import LANDING_SCHEMA, ORDER_FEED_SCHEMA, to_union_shape
 from strata_etl.session import apply_job_settings
 from strata_etl.sources.landing import landing_files_from_folder, parse_order_files
-from strata_etl.sources.tables import InputPaths, list_children, stream_table
+from strata_etl.sources.tables import InputPaths, list_children, path_exists, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
 from strata_etl.streaming.silver import SilverStore, gold_from_partials
@@ -152,6 +152,12 @@ class LayeredJob:
         return BatchTable(self.spark, f"{self._gen_root}/tables/{folder}", schema, parts)
 
     def _silver_schema(self) -> T.StructType:
+        cached = getattr(self, "_silver_schema_cache", None)
+        if cached is None:
+            cached = self._silver_schema_cache = self._derive_silver_schema()
+        return cached
+
+    def _derive_silver_schema(self) -> T.StructType:
         fields = {f.name: f for f in _FLAGGED_SCHEMA.fields}
         empty_state = DimensionState(self.spark, f"{self._gen_root}/state/customers", self.buckets)
         for f in empty_state._schema("current").fields:
@@ -192,6 +198,7 @@ class LayeredJob:
         return T.StructType.fromJson(json.loads(stored))
 
     def _describe_tables(self) -> None:
+        """Write each table's description once per generation."""
         for name, (comment, tier) in TABLE_DESCRIPTIONS.items():
             if name == "gold":
                 path = f"{self._gen_root}/tables/gold"
@@ -199,7 +206,8 @@ class LayeredJob:
                 path = self.silver.root
             else:
                 path = self.table(name).path
-            describe_table(self.spark, path, comment, tier)
+            if not path_exists(self.spark, f"{path}/_table.json"):
+                describe_table(self.spark, path, comment, tier)
 
     # ------------------------------------------------------------ running
 
