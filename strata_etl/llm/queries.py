@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata_etl.llm import decontaminate, langid, neardup, pieces, secrets, topk, warc
+from strata_etl.llm import decontaminate, langid, neardup, pieces, repeats, secrets, topk, warc
 from strata_etl.session import shared_folder
 
 
@@ -24,6 +24,12 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings that an earlier one holds, as counts and a digest."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors, by integer inner product, of every vector whose id 50 divides."""
     return topk.top_k(_table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
