@@ -104,6 +104,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * 100 >= percent * (total - common)).select("a", "b")
 
 
+def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``own``: how many of its shingles no other member has."""
+    nodes = members.select(F.col("node").alias("doc_id")).distinct()
+    single = (
+        sets.join(nodes, "doc_id", "left_semi")
+        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("node"))
+        .where("n = 1")
+    )
+    return single.groupBy("node").agg(F.count("*").alias("own"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -145,7 +158,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             )
         else:
             rest = placed.join(mixed.select("key"), "key").select("key", "node", "component", "n_shingles")
-            met = rest.join(rest.toDF("key", "node_b", "component_b", "n_b"), "key").drop("key")
+            rest = rest.join(_own_shingles(rest, sets), "node", "left").select(
+                "key", "node", "component", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("m")
+            ).checkpoint()
+            # Two sets have no more in common than either shares with any other.
+            common = F.least("m", "m_b")
+            met = rest.join(rest.toDF("key", "node_b", "component_b", "n_b", "m_b"), "key")
+            met = met.where(common * 100 >= percent * (F.col("n_shingles") + F.col("n_b") - common)).drop("key", "m", "m_b")
         met = met.toDF("a", "component_a", "n_a", "b", "component_b", "n_b")
         met = met.where("component_a <> component_b").where(f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)")
         pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata_etl.llm import decontaminate, langid, neardup, pieces, repeats, secrets, topk, warc
+from strata_etl.llm import decontaminate, langid, lm_score, neardup, pieces, repeats, secrets, topk, warc
 from strata_etl.session import shared_folder
 
 
@@ -76,6 +76,12 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.near_duplicates(_table(spark, folder, "documents"), words=2, percent=80)
 
 
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score and word-frequency baseline of every document; one fold in seven teaches nothing."""
+    scored = lm_score.score_documents(spark, _table(spark, folder, "documents"), _fold("doc_id", 7) != 2)
+    return scored.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
+
+
 def count_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokenizer pieces of every document and the score of its best segmentation."""
     counted = _table(spark, folder, "documents").select("doc_id", pieces.count(F.col("text")).alias("found"))

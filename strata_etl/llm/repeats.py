@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -216,7 +217,7 @@ def covered_windows(passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
 
 def _compared(messages: pd.DataFrame) -> pd.DataFrame:
     """For each passage that each chunk sent, the covered windows of its smallest document there, as bits."""
-    sent = [np.frombuffer(m, PASSAGE) for m in messages["passages"]]
+    sent = [np.frombuffer(zstandard.decompress(m), PASSAGE) for m in messages["passages"]]
     ids = np.concatenate([np.frombuffer(m, np.int64) for m in messages["ids"]])
     distinct, which = np.unique(np.concatenate(sent), return_inverse=True)
     lowest = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -276,7 +277,7 @@ def remove_repeats(documents: DataFrame, common_chunks: int = COMMON_CHUNKS) ->
         chunk = Chunk(rows)
         passages, keys, lowest, *_ = chunk.passages(*_flagged(chunk, flags, n_buckets))
         sent = [
-            (bucket, rows["chunk"].iat[0], passages[part].tobytes(), lowest[part].tobytes())
+            (bucket, rows["chunk"].iat[0], zstandard.compress(passages[part].tobytes()), lowest[part].tobytes())
             for bucket, part in by_bucket(_buckets(keys, n_buckets))
         ]
         return pd.DataFrame(sent, columns=["bucket", "chunk", "passages", "ids"])
