@@ -17,9 +17,9 @@ import numpy as np
 
 CONTEXT = 64
 STRIDE = 32
-CLASSES = 64
+CLASSES = 128
 # Frequent ids have their own vector, all others that of their class.
-OWN_VECTORS = 2048
+OWN_VECTORS = 4096
 WIDTH = 16
 WINDOWS_AT_ONCE = 1024
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,7 +140,7 @@ def _classes(stream: np.ndarray, n_ids: int, generator: np.random.Generator) ->
     return group
 
 
-def train(texts: list[np.ndarray], end: int, steps: int = 600, seed: int = 7) -> AttentionModel:
+def train(texts: list[np.ndarray], end: int, steps: int = 1500, seed: int = 7) -> AttentionModel:
     """Fit a model to texts given as subword ids smaller than ``end``."""
     generator = np.random.default_rng(seed)
     n_ids = end + 1

@@ -20,7 +20,7 @@ from strata_etl.llm.words import word_hashes
 
 # Training documents that the attention model is fitted to, those with the
 # smallest hashes of their ids.
-FIT_DOCUMENTS = 400
+FIT_DOCUMENTS = 1_200
 GROUP_CHARS = 1 << 18
 END = np.uint64(0x5851F42D4C957F2D)
 
