@@ -28,6 +28,8 @@ BANDS = COORDINATES // BAND_ROWS
 PIVOT_ROUNDS = 3
 PIVOTS = 4
 SLICE_ROWS = 500
+# Parts of the hash space in which shared shingles are counted, to rule out pairs.
+PARTS = 64
 
 
 def sketch(sets: list[np.ndarray]) -> np.ndarray:
@@ -104,17 +106,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * 100 >= percent * (total - common)).select("a", "b")
 
 
-def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node`` and ``own``: how many of its shingles no other member has."""
+def _shared_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node``, ``parts`` and ``m``: how many of its shingles another member has too, by part of the hashes and in all."""
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    single = (
-        sets.join(nodes, "doc_id", "left_semi")
-        .select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("node"))
-        .where("n = 1")
+    own = sets.join(nodes, "doc_id", "left_semi")
+    single = own.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    single = single.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    part = F.pmod("shingle", F.lit(PARTS))
+    alone = single.groupBy("doc_id").agg(F.array(*(F.count_if(part == i) for i in range(PARTS))).alias("alone"))
+    held = F.array(*(F.expr(f"size(filter(shingles, x -> pmod(x, {PARTS}) = {i}))") for i in range(PARTS)))
+    parts = F.when(F.col("alone").isNull(), held).otherwise(
+        F.zip_with(held, "alone", lambda x, y: (x - y).cast("int"))
     )
-    return single.groupBy("node").agg(F.count("*").alias("own"))
+    counted = own.join(alone, "doc_id", "left").select(F.col("doc_id").alias("node"), parts.alias("parts"))
+    return counted.withColumn("m", F.aggregate("parts", F.lit(0), lambda x, y: x + y))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -158,13 +163,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             )
         else:
             rest = placed.join(mixed.select("key"), "key").select("key", "node", "component", "n_shingles")
-            rest = rest.join(_own_shingles(rest, sets), "node", "left").select(
-                "key", "node", "component", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("m")
-            ).checkpoint()
-            # Two sets have no more in common than either shares with any other.
-            common = F.least("m", "m_b")
-            met = rest.join(rest.toDF("key", "node_b", "component_b", "n_b", "m_b"), "key")
-            met = met.where(common * 100 >= percent * (F.col("n_shingles") + F.col("n_b") - common)).drop("key", "m", "m_b")
+            rest = rest.join(_shared_counts(rest, sets), "node")
+            rest = rest.select("key", "node", "component", "n_shingles", "parts", "m").checkpoint()
+            # Two sets have no more in common than each shares with any others, part by part.
+            both = rest.join(rest.toDF("key", "node_b", "component_b", "n_b", "parts_b", "m_b"), "key")
+            enough = lambda common: common * 100 >= percent * (F.col("n_shingles") + F.col("n_b") - common)
+            by_part = F.aggregate(
+                F.zip_with("parts", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y
+            )
+            different = (F.col("component") < F.col("component_b")) & enough(F.least("m", "m_b"))
+            met = both.where(different & F.when(different, enough(by_part)))
+            met = met.select("node", "component", "n_shingles", "node_b", "component_b", "n_b")
         met = met.toDF("a", "component_a", "n_a", "b", "component_b", "n_b")
         met = met.where("component_a <> component_b").where(f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)")
         pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

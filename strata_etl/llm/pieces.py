@@ -83,7 +83,6 @@ class Vocabulary:
                     self.singles.add(text)
         self.automaton.make_automaton()
         self.unknown_score = lowest - UNKNOWN_PENALTY
-        self.id_bytes = {i: b for b, i in self.byte_ids.items()}
         inner_space = any(SPACE in t.lstrip(SPACE) for t in self.automaton.keys())
         # Where no piece holds a space after another character, every path has a
         # boundary before each word, and around each line end that is no piece:
@@ -91,6 +90,13 @@ class Vocabulary:
         ends = "".join(c for c in "\t\n\r" if c not in self.singles)
         word = f"[^{SPACE}{ends}]"
         self.segment = re.compile(".+" if inner_space else f"{SPACE}+{word}*|{word}+|.", re.DOTALL)
+        self.usual_characters = {c for c in self.singles if ord(c) < Automaton.LETTERS or c == SPACE}
+        usual = ((t, i) for t, i in self.automaton.items() if self.usual_characters.issuperset(t))
+        self.usual = Automaton(sorted(usual))
+        # What a piece adds to the decoded text.
+        self.bytes = [t.encode("utf-8") for t in self.texts]
+        for byte, i in self.byte_ids.items():
+            self.bytes[i] = bytes([byte])
         self.details = [*zip(self.lengths.tolist(), self.scores.tolist(), range(len(self.texts)))]
 
     def segments(self, text: str) -> list[str]:
@@ -174,24 +180,83 @@ def encode_segment(vocabulary: Vocabulary, segment: str) -> list[int]:
     return ids + path(held - 1)
 
 
+class Automaton:
+    """An Aho-Corasick automaton as arrays, which reads many short segments side by side.
+
+    It covers the pieces made of characters below ``LETTERS`` and of the space
+    mark. ``steps`` holds the next state for each state and character; the pieces
+    that end in a state lie together in ``found``, longest first.
+    """
+
+    LETTERS = 0x17F
+
+    def __init__(self, texts: list[tuple[str, int]]):
+        width = self.LETTERS + 1
+        children: list[dict[int, int]] = [{}]
+        own: list[list[int]] = [[]]
+        for text, piece in texts:
+            state = 0
+            for code in self.codes(text):
+                if code not in children[state]:
+                    children[state][code] = len(children)
+                    children.append({})
+                    own.append([])
+                state = children[state][code]
+            own[state].append(piece)
+        steps = np.zeros((len(children), width), dtype=np.int32)
+        queue, fail = [0], {0: 0}
+        for state in queue:
+            if state:
+                steps[state] = steps[fail[state]]
+                own[state] += own[fail[state]]
+            for code, child in children[state].items():
+                fail[child] = int(steps[state, code]) if state else 0
+                steps[state, code] = child
+                queue.append(child)
+        self.steps = steps.ravel()
+        self.count = np.array([len(o) for o in own])
+        self.first = np.cumsum(self.count) - self.count
+        self.found = np.array([p for o in own for p in o], dtype=np.int64)
+
+    @classmethod
+    def codes(cls, text: str) -> np.ndarray:
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        return np.where(codes == ord(SPACE), cls.LETTERS, codes).astype(np.int32)
+
+    def matches(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Last position and id of every piece in the segments, which must be ordered by falling length."""
+        states = np.zeros(len(codes), dtype=np.int32)
+        state = np.zeros(len(starts), dtype=np.int32)
+        reading = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+        for step, left in enumerate(reading):
+            at = starts[:left] + step
+            state = self.steps[state[:left] * (self.LETTERS + 1) + codes[at]]
+            states[at] = state
+        count = self.count[states]
+        last = np.repeat(np.arange(len(codes)), count)
+        within = np.arange(len(last)) - np.repeat(np.cumsum(count) - count, count)
+        return last, self.found[self.first[states[last]] + within]
+
+
 def best_paths(vocabulary: Vocabulary, segments: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Score and piece count of the best path of each segment, solved side by side.
 
-    The automaton lists the matches of all segments in one pass. They are then
-    taken by distance from their segment's start, longest first, so that each
-    step extends the paths of all segments at once. The third result holds, for
-    each position of the joined segments, the last piece on the best path to it
-    and that piece's length, and the position where each segment ends.
+    The automaton lists the matches of all segments. They are then taken by
+    distance from their segment's start, longest first, so that each step extends
+    the paths of all segments at once. The third result holds, for each position
+    of the joined segments, the last piece on the best path to it and that
+    piece's length, and the position where each segment ends.
 
-    Segments must consist of characters that are pieces.
+    Segments must be ordered by falling length and consist of the automaton's
+    characters that are pieces.
     """
     lengths = np.fromiter(map(len, segments), dtype=np.int64, count=len(segments))
     ends = np.cumsum(lengths + 1) - 1
-    found = vocabulary.automaton.iter("\0".join(segments))
-    last, piece = np.fromiter(chain.from_iterable(found), dtype=np.int64).reshape(-1, 2).T
+    codes = Automaton.codes("\0".join(segments))
+    last, piece = vocabulary.usual.matches(codes, ends - lengths, lengths)
     length = vocabulary.lengths[piece]
     distance = last + 1 - np.repeat(ends - lengths, lengths + 1)[last]
-    step = distance * (vocabulary.longest + 1) + vocabulary.longest - length
+    step = (distance * (vocabulary.longest + 1) + vocabulary.longest - length).astype(np.uint16)
     order = np.argsort(step, kind="stable")
     end, piece, length, step = last[order] + 1, piece[order], length[order], step[order]
     value = vocabulary.scores[piece]
@@ -211,8 +276,8 @@ def best_paths(vocabulary: Vocabulary, segments: list[str]) -> tuple[np.ndarray,
     return score[ends], count[ends], [back, back_length, ends]
 
 
-def _paths(count: np.ndarray, back: np.ndarray, back_length: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """The ids of each segment, read from the ends of all segments backwards."""
+def _paths(count: np.ndarray, back: np.ndarray, back_length: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids of each segment as packed integers, read from the ends of all segments backwards."""
     stop = np.cumsum(count)
     ids = np.empty(stop[-1], dtype=np.int32)
     at, slot, left = ends.copy(), stop - 1, count.copy()
@@ -220,7 +285,8 @@ def _paths(count: np.ndarray, back: np.ndarray, back_length: np.ndarray, ends: n
         ids[slot] = back[at]
         going = left > 1
         at, slot, left = (at - back_length[at])[going], slot[going] - 1, left[going] - 1
-    return [ids[a:b] for a, b in zip((stop - count).tolist(), stop.tolist())]
+    packed = ids.tobytes()
+    return [packed[4 * a : 4 * b] for a, b in zip((stop - count).tolist(), stop.tolist())]
 
 
 class Solver:
@@ -232,7 +298,7 @@ class Solver:
         self.known: dict = {}
 
     def solve(self, texts: list[str | None]):
-        """For each text, what is known of each of its segments: the ids, or the count and score."""
+        """For each text, what is known of each of its segments: the packed ids, or the count and score."""
         at = 0
         while at < len(texts):
             group, size = [], 0
@@ -249,14 +315,17 @@ class Solver:
 
     def _learn(self, segments: list[str]) -> None:
         vocabulary = self.vocabulary
-        usual = [s for s in segments if len(s) <= 4 * vocabulary.longest and vocabulary.singles.issuperset(s)]
+        usual = [s for s in segments if len(s) <= 4 * vocabulary.longest and vocabulary.usual_characters.issuperset(s)]
+        usual.sort(key=len, reverse=True)
         for at in range(0, len(usual), GROUP_SEGMENTS):
             part = usual[at : at + GROUP_SEGMENTS]
             score, count, back = best_paths(vocabulary, part)
             self.known.update(zip(part, _paths(count, *back) if self.keep_ids else zip(count.tolist(), score.tolist())))
-        if len(usual) < len(segments):
-            search = encode_segment if self.keep_ids else count_segment
-            self.known.update((s, search(vocabulary, s)) for s in set(segments).difference(usual))
+        for segment in set(segments).difference(usual) if len(usual) < len(segments) else ():
+            if self.keep_ids:
+                self.known[segment] = np.array(encode_segment(vocabulary, segment), dtype=np.int32).tobytes()
+            else:
+                self.known[segment] = count_segment(vocabulary, segment)
 
 
 def count_segment(vocabulary: Vocabulary, segment: str) -> tuple[int, float]:
@@ -280,14 +349,7 @@ def count_segment(vocabulary: Vocabulary, segment: str) -> tuple[int, float]:
 
 def decode_ids(vocabulary: Vocabulary, ids) -> str:
     """The text that the ids stand for; runs of byte pieces are read as UTF-8."""
-    if vocabulary.id_bytes.keys().isdisjoint(ids):
-        text = "".join(map(vocabulary.texts.__getitem__, ids))
-    else:
-        parts = [
-            bytes([vocabulary.id_bytes[i]]) if i in vocabulary.id_bytes else vocabulary.texts[i].encode("utf-8")
-            for i in ids
-        ]
-        text = b"".join(parts).decode("utf-8", "replace")
+    text = b"".join(map(vocabulary.bytes.__getitem__, ids)).decode("utf-8", "replace")
     return text[1:] if vocabulary.dummy_prefix and text.startswith(" ") else text
 
 
@@ -298,7 +360,7 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     @F.pandas_udf("array<int>")
     def to_ids(texts: pd.Series) -> pd.Series:
         found = solver(model, True).solve(texts.tolist())
-        return pd.Series([np.fromiter(chain.from_iterable(f), dtype=np.int32) for f in found], index=texts.index)
+        return pd.Series([np.frombuffer(b"".join(f), dtype=np.int32) for f in found], index=texts.index)
 
     return to_ids(text)
 

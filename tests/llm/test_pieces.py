@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -54,7 +55,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(model, library):
         ids = ids_of(vocabulary, text)
         assert ids == library.encode(text), text[:60]
         assert pieces.decode_ids(vocabulary, ids) == text
-        assert [i for s in next(pieces.Solver(vocabulary, True).solve([text])) for i in s] == ids
+        solved = b"".join(next(pieces.Solver(vocabulary, True).solve([text])))
+        assert np.frombuffer(solved, np.int32).tolist() == ids
         assert [n for n, _ in next(pieces.Solver(vocabulary, False).solve([text]))] == [
             len(pieces.encode_segment(vocabulary, s)) for s in vocabulary.segments(text)
         ]
