@@ -46,10 +46,3 @@ ORDER_PARSERS = {
     "o_orderdate": parse_date,
     "o_shippriority": parse_int,
 }
-
-
-def null_safe_equal_all(left: list[Column], right: list[Column]) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(left, right, strict=True):
-        cond = cond & a.eqNullSafe(b)
-    return cond

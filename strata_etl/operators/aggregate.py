@@ -17,6 +17,25 @@ def _measures() -> list[Column]:
     ]
 
 
+def sum_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Partial order counts and sales added up per ``keys``."""
+    return totals.groupBy(*keys).agg(
+        F.sum("orders_count").cast("bigint").alias("orders_count"),
+        F.sum("sales_sum").cast(SALES_TYPE).alias("sales_sum"),
+    )
+
+
+def segment_totals(valid: DataFrame, current: DataFrame) -> DataFrame:
+    """Order counts and sales per customer and status, with the customer's current segment.
+
+    Orders are summed before they meet the dimension, so a customer with a large
+    share of all orders reaches the join as a few rows.
+    """
+    totals = valid.groupBy("o_custkey", "o_orderstatus").agg(*_measures())
+    segments = current.select("c_custkey", "c_mktsegment")
+    return totals.join(segments, totals["o_custkey"] == segments["c_custkey"], "left_outer")
+
+
 def gold_by_segment(silver: DataFrame, clock: Callable[[], Column] | None = F.current_timestamp) -> DataFrame:
     """Orders (non-NULL keys) and sales per ``c_mktsegment``; NULL is a group."""
     out = silver.groupBy("c_mktsegment").agg(*_measures())
@@ -48,7 +67,7 @@ def gold_per_status(
     """Per-status gold rows for the listed statuses, from one scan of silver.
 
     Status values are compared as data (``isin`` on literals), never spliced
-    into query text. Split the result per status with :func:`status_table`.
+    into query text. See :func:`status_tables` for where they are stored.
     """
     out = (
         silver.where(F.col("o_orderstatus").isin(statuses))
@@ -60,9 +79,16 @@ def gold_per_status(
     return out
 
 
-def status_table(per_status: DataFrame, status: str) -> DataFrame:
-    """One status's gold table: its rows of :func:`gold_per_status`."""
-    return per_status.where(F.col("o_orderstatus") == F.lit(status)).drop("o_orderstatus")
+def status_tables(statuses: list[str]) -> dict[str, list[str]]:
+    """The gold table names of a status list, each with the statuses stored in it.
+
+    Statuses that differ only in case or punctuation share a table, which keeps
+    the status column.
+    """
+    tables: dict[str, list[str]] = {}
+    for status in statuses:
+        tables.setdefault(status_table_name(status), []).append(status)
+    return tables
 
 
 def status_table_name(status: str, prefix: str = "gold_status_") -> str:

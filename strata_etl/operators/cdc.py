@@ -272,11 +272,6 @@ def current_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def open_versions(scd2: DataFrame) -> DataFrame:
-    """Rows of a stored type 2 table whose interval is still open."""
-    return scd2.where(F.col(END_AT).isNull())
-
-
 def key_history(scd2: DataFrame, key_value: int) -> DataFrame:
     """All versions of one key, oldest first."""
     return scd2.where(F.col(CUSTOMER_KEY) == F.lit(key_value)).orderBy(START_AT)
@@ -374,10 +369,6 @@ def scd_consistency(scd1: DataFrame, scd2_open: DataFrame) -> DataFrame:
     return joined.select(CUSTOMER_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def feed_columns(df: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    return df.select(*columns)
-
-
 # ---------------------------------------------------------------- dimension sizes per load
 
 

@@ -29,6 +29,7 @@ from strata_etl.functions.rules import CUSTOMER_RULES, ORDER_RULES
 from strata_etl.functions.schemas import (
     CUSTOMER_FEED_SCHEMA,
     INGESTED_AT,
+    INSERT_DATE,
     ORDER_COLUMNS,
     ORDER_SCHEMA,
     SOURCE_FILE,
@@ -154,17 +155,23 @@ class Layers:
     def orphan_orders(self) -> DataFrame:
         return enrich.orphan_orders(self.valid_orders, self.current_versions)
 
+    @cached_property
+    def _segment_totals(self) -> DataFrame:
+        return aggregate.segment_totals(self.valid_orders, self.current_versions)
+
     @cached_property
     def gold_by_segment(self) -> DataFrame:
-        return aggregate.gold_by_segment(self.orders_silver, clock=self.clock)
+        gold = aggregate.sum_totals(self._segment_totals, "c_mktsegment")
+        return gold.withColumn(INSERT_DATE, self.clock())
 
     @cached_property
     def gold_per_status(self) -> DataFrame:
-        return aggregate.gold_per_status(self.orders_silver, self.status_list, clock=self.clock)
+        gold = self.gold_by_status_and_segment.where(F.col("o_orderstatus").isin(self.status_list))
+        return gold.withColumn(INSERT_DATE, self.clock())
 
     @cached_property
     def gold_by_status_and_segment(self) -> DataFrame:
-        return aggregate.gold_by_status_and_segment(self.orders_silver)
+        return aggregate.sum_totals(self._segment_totals, "o_orderstatus", "c_mktsegment")
 
     # ------------------------------------------------------------ SQL access
 
@@ -189,10 +196,9 @@ class Layers:
         for name in self.VIEW_NAMES:
             getattr(self, name).createOrReplaceTempView(prefix + name)
             names.append(prefix + name)
-        for status in self.status_list:
-            view = prefix + aggregate.status_table_name(status, prefix="gold_status_")
-            aggregate.status_table(self.gold_per_status, status).createOrReplaceTempView(view)
-            names.append(view)
+        for table, own in aggregate.status_tables(self.status_list).items():
+            self.gold_per_status.where(F.col("o_orderstatus").isin(own)).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
         return names
 
     # ------------------------------------------------------------ rule outcomes
@@ -217,8 +223,7 @@ def segment_gold_from_changes(orders: DataFrame, changes: DataFrame) -> DataFram
 
     valid = quality.expect_or_drop(orders, ORDER_RULES)
     current = cdc.current_versions(as_changes(changes))
-    joined = valid.join(current, valid["o_custkey"] == current["c_custkey"], "left_outer")
-    return aggregate.gold_by_segment(joined, clock=None)
+    return aggregate.sum_totals(aggregate.segment_totals(valid, current), "c_mktsegment")
 
 
 def dimension_counts_per_batch(changes: DataFrame, batch: str = "batch") -> DataFrame:

@@ -28,12 +28,14 @@ from pyspark.sql import types as T
 
 from strata_etl.functions.schemas import INGESTED_AT, ORDER_COLUMNS, ORDER_SCHEMA, SOURCE_FILE
 from strata_etl.functions.values import ORDER_PARSERS
+from strata_etl.sources.tables import ANY_FILE_AGE
 
 EXPECTED_HEADER = list(ORDER_COLUMNS)
 
-# One field followed by its separating comma: a double-quoted run, or any
-# text without commas. Applied to the line with a comma appended.
-_FIELD_PATTERN = '("[^"]*"|[^,]*),'
+# One field followed by its separating comma: text in which commas only stand
+# between double quotes, or any text without commas (after a quote that is never
+# closed). Applied to the line with a comma appended.
+_FIELD_PATTERN = '([^,"]*(?:"[^"]*"[^,"]*)*|[^,]*),'
 
 
 def is_csv_name(path: Column) -> Column:
@@ -70,13 +72,13 @@ def header_names(body: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line, split at commas outside double quotes, unquoted."""
+    """Fields of a CSV line, split at commas outside double quotes, unquoted; a doubled quote is one quote."""
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            f.substr(F.lit(2), F.length(f) - 2),
+            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 
@@ -234,6 +236,8 @@ def landing_files_from_folder(
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if stream:
+        reader = reader.option("maxFileAge", ANY_FILE_AGE)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.format("text").load(folder)

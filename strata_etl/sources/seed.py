@@ -23,7 +23,7 @@ from strata_etl.functions.schemas import (
     ORDER_SCHEMA,
     SEQUENCE,
 )
-from strata_etl.sources.tables import path_exists, read_table
+from strata_etl.sources.tables import list_children, path_exists, read_table
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -53,10 +53,25 @@ def order_rows_from_snapshot(orders: DataFrame) -> DataFrame:
     return conform(typed, ORDER_SCHEMA)
 
 
+def is_seeded(spark: SparkSession, target: str) -> bool:
+    """Whether a seed was written to the end.
+
+    A folder that an interrupted write left without data counts as not seeded.
+    One with data but without Spark's success marker raises: it may be half a
+    seed, and is left for the caller to look at.
+    """
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return True
+    data = [name for name in list_children(spark, target) if not name.startswith(("_", "."))]
+    if data:
+        raise RuntimeError(f"{target} holds data but no _SUCCESS marker; it may be an incomplete seed")
+    return False
+
+
 def seed_order_source(spark: SparkSession, snapshot: DataFrame, target: str) -> DataFrame:
     """Create the raw order source from a snapshot, only if it does not exist."""
-    if not path_exists(spark, target):
-        order_rows_from_snapshot(snapshot).write.mode("errorifexists").parquet(target)
+    if not is_seeded(spark, target):
+        order_rows_from_snapshot(snapshot).write.mode("append").parquet(target)
     return read_table(spark, target, ORDER_SCHEMA)
 
 
@@ -84,8 +99,8 @@ def seed_customer_feed(
 
     An existing feed is left as it is: no columns added, nothing restamped.
     """
-    if not path_exists(spark, target):
-        change_rows_from_snapshot(snapshot, seed_sequence(now)).write.mode("errorifexists").parquet(target)
+    if not is_seeded(spark, target):
+        change_rows_from_snapshot(snapshot, seed_sequence(now)).write.mode("append").parquet(target)
     return read_table(spark, target)
 
 
@@ -114,14 +129,21 @@ def append_copies(spark: SparkSession, source: str, n: int, ingested_at: Column
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
     """Positional literal rows cast to ``schema``; any failed cast raises.
 
-    Values are first taken as text (NULL allowed) and then cast with ANSI
-    semantics, so ``100`` becomes ``100.00`` and text becomes a UTC timestamp,
+    Values are first taken as text (NULL allowed) and then cast, whatever the
+    session's ANSI mode, so ``100`` becomes ``100.00`` and text becomes a UTC timestamp,
     while an impossible value fails the whole batch before anything is written.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     as_text = [[None if v is None else str(v) for v in row] for row in rows]
     raw = spark.createDataFrame(as_text, text_schema)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(field.name)
+        value = text.try_cast(field.dataType)
+        problem = F.raise_error(F.concat(F.lit(f"not a value of {field.name}: "), text))
+        return F.when(text.isNotNull() & value.isNull(), problem.cast(field.dataType)).otherwise(value).alias(field.name)
+
+    return raw.select(*map(typed, schema.fields))
 
 
 def append_literal_changes(spark: SparkSession, feed: str, rows: Sequence[Sequence]) -> DataFrame:

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Spark skips files much older than the newest one it has read. Copied and late
+# files keep old dates, so the limit is set beyond any file's age.
+ANY_FILE_AGE = "36500d"
+
+
 @dataclass(frozen=True)
 class InputPaths:
     """Locations of the raw inputs of the layered job."""
@@ -64,7 +69,7 @@ def stream_table(
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, path):

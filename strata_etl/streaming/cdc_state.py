@@ -171,7 +171,7 @@ class DimensionState:
             marks, F.max(F.when(cdc.is_truncate() & F.col(SEQUENCE).isNotNull(), F.col(SEQUENCE))).alias("t")
         )
         pairs = cdc.change_pairs(observed).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-        _one_file_per_bucket(pairs).write.mode("overwrite").partitionBy("bucket").parquet(incoming_dir)
+        _together_by_bucket(pairs).write.mode("overwrite").partitionBy("bucket").parquet(incoming_dir)
         touched = sorted(int(n.split("=", 1)[1]) for n in list_children(self.spark, incoming_dir) if n.startswith("bucket="))
 
         pair_schema = self._schema("pairs")
@@ -185,7 +185,7 @@ class DimensionState:
                 if old_paths:
                     parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths).select(*names))
                 merged = cdc.merge_pairs(*parts).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-                _one_file_per_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(
+                _together_by_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(
                     self._dir("pairs", version)
                 )
             with_bucket = T.StructType(list(pair_schema.fields) + [T.StructField("bucket", T.IntegerType())])
@@ -199,7 +199,7 @@ class DimensionState:
             }
             for table, df in derived.items():
                 with_bucket = df.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-                _one_file_per_bucket(with_bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+                _together_by_bucket(with_bucket).write.mode("overwrite").partitionBy("bucket").parquet(
                     self._dir(table, version)
                 )
 
@@ -244,9 +244,9 @@ class DimensionState:
         return path_exists(self.spark, f"{self.root}/manifest")
 
 
-def _one_file_per_bucket(df: DataFrame) -> DataFrame:
-    """Route each bucket's rows to one task, so a bucket is written as one file set."""
-    return df.repartition("bucket")
+def _together_by_bucket(df: DataFrame) -> DataFrame:
+    """Route each bucket's rows to one task, or to several when the bucket is large."""
+    return df.hint("rebalance", "bucket")
 
 
 def _feed_schema() -> T.StructType:

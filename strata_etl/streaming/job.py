@@ -29,6 +29,7 @@ under ``gen=<n+1>``. Older generations are left in place, untouched.
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
 from dataclasses import dataclass
@@ -188,8 +189,6 @@ class LayeredJob:
 
     def _frozen_order_schema(self) -> T.StructType:
         """The landing files' schema: the hinted order schema, stored on first use and reused."""
-        import json
-
         path = f"{self._gen_root}/schemas/orders_files.json"
         stored = read_text(self.spark, path)
         if stored is None:
@@ -231,8 +230,8 @@ class LayeredJob:
                 (FILES_FLOW, self._landing_stream(), self._files_batch),
             ]
         )
-        written = self.silver.refresh(self.table("orders_flagged"), self.dimensions)
-        if written or self._batches or not self._gold_exists():
+        self.silver.refresh(self.table("orders_flagged"), self.dimensions)
+        if read_text(self.spark, self._gold_mark) != self._gold_source():
             self._refresh_gold()
         return RunResult(update_id, self.generation, self._batches)
 
@@ -331,8 +330,13 @@ class LayeredJob:
 
     # ------------------------------------------------------------ gold
 
-    def _gold_exists(self) -> bool:
-        return bool(list_children(self.spark, f"{self._gen_root}/tables/gold"))
+    @property
+    def _gold_mark(self) -> str:
+        return f"{self._gen_root}/tables/gold/_source.json"
+
+    def _gold_source(self) -> str:
+        """What gold is built from: the silver version and the status list."""
+        return json.dumps({"silver": self.silver.latest(), "statuses": self.statuses})
 
     def _refresh_gold(self) -> None:
         now = F.current_timestamp()
@@ -341,10 +345,11 @@ class LayeredJob:
             self.gold_path("gold_by_segment")
         )
         per_status = by_status.where(F.col("o_orderstatus").isin(self.statuses)).withColumn(INSERT_DATE, now)
-        for status in self.statuses:
-            aggregate.status_table(per_status, status).coalesce(1).write.mode("overwrite").parquet(
-                self.gold_path(aggregate.status_table_name(status))
-            )
+        for name, own in aggregate.status_tables(self.statuses).items():
+            rows = per_status.where(F.col("o_orderstatus").isin(own))
+            rows.coalesce(1).write.mode("overwrite").parquet(self.gold_path(name))
+        # Written last: a run that stops before this builds gold again.
+        write_text(self.spark, self._gold_mark, self._gold_source())
 
     # ------------------------------------------------------------ reading stored layers
 
@@ -352,15 +357,11 @@ class LayeredJob:
         return self.spark.read.parquet(self.gold_path(name))
 
     def read_gold_per_status(self) -> DataFrame:
-        parts = [
-            self.read_gold(aggregate.status_table_name(s)).select(
-                F.lit(s).alias("o_orderstatus"), "c_mktsegment", "orders_count", "sales_sum", INSERT_DATE
-            )
-            for s in self.statuses
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        """The rows of all per-status tables; none for an empty status list."""
+        schema = f"o_orderstatus string, c_mktsegment string, orders_count bigint, sales_sum decimal(28,2), {INSERT_DATE} timestamp"
+        out = self.spark.createDataFrame([], schema)
+        for name in aggregate.status_tables(self.statuses):
+            out = out.unionByName(self.read_gold(name))
         return out
 
     def read_layer(self, name: str) -> DataFrame:
@@ -385,8 +386,7 @@ class LayeredJob:
         ):
             self.read_layer(name).createOrReplaceTempView(prefix + name)
             names.append(prefix + name)
-        for status in self.statuses:
-            table = aggregate.status_table_name(status)
+        for table in aggregate.status_tables(self.statuses):
             self.read_gold(table).createOrReplaceTempView(prefix + table)
             names.append(prefix + table)
         return names

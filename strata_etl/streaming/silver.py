@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata_etl.functions.schemas import FLAGGED_COLUMNS, SALES_TYPE
-from strata_etl.operators import enrich
+from strata_etl.operators import aggregate, enrich
 from strata_etl.sources.tables import list_children
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.store import BATCH, FLOW, BatchTable, latest_committed
@@ -117,7 +117,8 @@ class SilverStore:
         silver = enrich.enrich_orders(orders, current, clock=clock, broadcast_dimension=small)
         silver = silver.withColumn("bucket", bucket)
         data_dir = self._dir("data", version)
-        silver.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(data_dir)
+        # A bucket goes to one task, or to several when it is large.
+        silver.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(data_dir)
 
         written = self.spark.read.schema(_with_bucket(self.schema)).parquet(data_dir)
         partial = written.groupBy("bucket", "o_orderstatus", "c_mktsegment").agg(
@@ -146,13 +147,9 @@ class SilverStore:
 
 def gold_from_partials(partials: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Gold by segment and by (status, segment) from partial aggregates."""
-    measures = [
-        F.sum("orders_count").cast("bigint").alias("orders_count"),
-        F.sum("sales_sum").cast(SALES_TYPE).alias("sales_sum"),
-    ]
     return (
-        partials.groupBy("c_mktsegment").agg(*measures),
-        partials.groupBy("o_orderstatus", "c_mktsegment").agg(*measures),
+        aggregate.sum_totals(partials, "c_mktsegment"),
+        aggregate.sum_totals(partials, "o_orderstatus", "c_mktsegment"),
     )
 
 

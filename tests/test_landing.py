@@ -113,14 +113,14 @@ def test_folder_of_files_reads_like_the_landing_table(spark, scratch):
 
 
 def test_field_split_equals_python_csv(spark):
-    """Field splitting against Python's csv reader on generated lines."""
+    """Field splitting against Python's csv reader on generated lines, quotes included."""
     import csv
     import io
 
     from hypothesis import HealthCheck, Phase, given, settings
     from hypothesis import strategies as st
 
-    text = st.text(alphabet="ab 1,.-x", max_size=8)
+    text = st.text(alphabet="ab 1,.-x\"", max_size=8)
     rows = st.lists(st.lists(text, min_size=1, max_size=6), min_size=1, max_size=8)
 
     @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])

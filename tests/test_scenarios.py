@@ -34,9 +34,9 @@ def _append_bad_orders(spark, path):
     # made-up orders breaking the status rule, the price rule, and with a NULL status
     t = dt.datetime(2024, 3, 20)
     rows = [
-        (BAD_KEY, 7, "NA", "162169.66", "1995-10-11", "1-URGENT", "Clerk#000000432", 0, "bad 1", t),
-        (BAD_KEY, 7, "O", "-100", "1995-10-11", "1-URGENT", "Clerk#000000432", 0, "bad 2", t),
-        (BAD_KEY, 7, None, "999", "1995-10-11", "1-URGENT", "Clerk#000000432", 0, "bad 3", t),
+        (BAD_KEY, 7, "NA", "1200.25", "1997-02-03", "3-MEDIUM", "Clerk#000000017", 0, "bad 1", t),
+        (BAD_KEY, 7, "O", "-7.50", "1997-02-04", "5-LOW", "Clerk#000000018", 0, "bad 2", t),
+        (BAD_KEY, 7, None, "88.10", "1997-02-05", "2-HIGH", "Clerk#000000019", 0, "bad 3", t),
     ]
     seed.literal_rows(spark, rows, ORDER_FEED_SCHEMA).write.mode("append").parquet(path)
 
@@ -56,7 +56,7 @@ def test_bad_orders_stay_in_raw_only(spark, sources):
 def test_customer_without_segment_reaches_both_dimensions(spark, sources):
     before = quality.rule_counts(read_table(spark, sources.customer_feed), CUSTOMER_RULES, "c").first()
     # a made-up customer with no market segment
-    row = [(424242424, "Customer#x", "addr", 20, "30-293-696-5047", "4406.28", None, "no segment", "I", "2024-03-15 03:00:00")]
+    row = [(424242424, "Customer#x", "addr", 20, "11-555-010-0199", "310.75", None, "no segment", "I", "2024-03-15 03:00:00")]
     seed.append_literal_changes(spark, sources.customer_feed, row)
     layers = Layers(LayerInputs.read(spark, sources))
     key = F.col("c_custkey") == 424242424
