@@ -8,10 +8,18 @@ packed message per bucket of keys, and gets one message back.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 23
+# Rows that a Python worker holds at once. Whole documents are long, and the
+# usual 10,000 of them fill a worker's memory.
+BATCH_ROWS = 2_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python workers in small batches for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def in_chunks(documents: DataFrame) -> tuple[DataFrame, int]:

@@ -29,10 +29,10 @@ SCORE_STEP = 1 / 1024
 # BPE pieces of several characters that no merge may produce have scores below this.
 NEVER = -1e8
 # Segments whose result a worker remembers before it forgets the rare ones.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # Characters of text and new segments that are solved together.
-GROUP_CHARS = 1 << 22
-GROUP_SEGMENTS = 20_000
+GROUP_CHARS = 1 << 21
+GROUP_SEGMENTS = 10_000
 
 
 def default_model_path() -> str:
@@ -188,7 +188,7 @@ class Automaton:
     that end in a state lie together in ``found``, longest first.
     """
 
-    LETTERS = 0x17F
+    LETTERS = 0xFF
 
     def __init__(self, texts: list[tuple[str, int]]):
         width = self.LETTERS + 1
