@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata_etl.llm import decontaminate, langid, neardup, pieces, secrets
-from strata_etl.llm.chunks import use_small_batches
+from strata_etl.llm.chunks import prepare_session
 from strata_etl.session import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; null texts and texts without a letter go."""
-    use_small_batches(spark)
+    prepare_session(spark)
     model = langid.fit(docs)
     found = langid.predict(spark, model, docs["text"])
     return docs.where(found["lang"] != langid.UNDETERMINED)
@@ -27,27 +27,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    use_small_batches(spark)
+    prepare_session(spark)
     surplus = neardup.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark table."""
+    prepare_session(spark)
     found = decontaminate.overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets removed from their texts and the length adapted."""
-    use_small_batches(spark)
+    prepare_session(spark)
     cleaned = docs.withColumn("text", secrets.redact(F.col("text"), secrets.secret_spans(F.col("text"))))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with the piece ids of their texts instead of the texts."""
-    use_small_batches(spark)
+    prepare_session(spark)
     return docs.withColumn("ids", pieces.encode(F.col("text"))).drop("text")
 
 

@@ -17,9 +17,14 @@ CHUNK_BYTES = 1 << 23
 BATCH_ROWS = 2_000
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand documents to Python workers in small batches for the rest of the session."""
+def prepare_session(spark: SparkSession) -> None:
+    """Set, for the rest of the session, what jobs of many steps over long texts need.
+
+    Python workers get documents in small batches, and shuffle files go as soon
+    as the step that wrote them has ended; later steps read its checkpoint.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
 def in_chunks(documents: DataFrame) -> tuple[DataFrame, int]:

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata_etl.llm import decontaminate, langid, lm_score, neardup, pieces, repeats, secrets, topk, warc
-from strata_etl.llm.chunks import use_small_batches
+from strata_etl.llm.chunks import prepare_session
 from strata_etl.session import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    use_small_batches(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
