@@ -38,7 +38,7 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     out = np.full((len(sets), COORDINATES), np.iinfo(np.uint64).max)
     for step in range(2 * COORDINATES):
-        value = mix(items + np.uint64(step + 1) * np.uint64(0xD1342543DE82EF95))
+        value = mix(items + np.uint64((step + 1) * 0xD1342543DE82EF95 % 2**64))
         place = value % np.uint64(COORDINATES) if step < COORDINATES else np.uint64(step - COORDINATES)
         # Values of earlier rounds are smaller than those of later ones.
         value = (value >> np.uint64(9)) | (np.uint64(step) << np.uint64(55))
@@ -122,6 +122,20 @@ def _shared_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.withColumn("m", F.aggregate("parts", F.lit(0), lambda x, y: x + y))
 
 
+def _comparable(rest: DataFrame, percent: int) -> DataFrame:
+    """Members of bands, without those that share too little to be linked with even the smallest set of their band.
+
+    ``low`` is the smallest component of the band.
+    """
+    rest = rest.checkpoint()
+    least = rest.groupBy("key").agg(F.min("n_shingles").alias("least"))
+    other = F.greatest("least", "m")
+    able = rest.join(least, "key").where(F.col("m") * 100 >= percent * (F.col("n_shingles") + other - F.col("m")))
+    able = able.drop("least").checkpoint()
+    mixed = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return able.join(mixed.where("low < high").select("key", "low"), "key").checkpoint()
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -132,8 +146,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     no shingle and no link.
 
     Documents with equal sets are merged first and compared once. In a band,
-    members meet a few pivots rather than each other; only members that stay in
-    different components are then compared pair by pair, so no link is lost.
+    members meet a few pivots rather than each other, first the member that shares
+    most bands with others. Only members that stay in different components, and
+    have enough in common with any others, are then compared pair by pair, so no
+    link is lost.
     """
     known = sketches(documents, words).checkpoint()
     filled = known.where("n_shingles > 0")
@@ -141,20 +157,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")
     )
     keyed = classes.select("node", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = keyed.join(shared, "key").checkpoint()
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    found = keyed.join(shared, "key").checkpoint()
+    # An original shares more bands with its edited copies than they do with each other.
+    central = found.groupBy("node").agg(F.sum("n").alias("central"))
+    members = found.drop("n").join(central, "node").checkpoint()
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = shingle_sets(documents.select("doc_id", "text").join(nodes, "doc_id", "left_semi"), words).checkpoint()
 
     labels = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).checkpoint()
     for step in range(PIVOT_ROUNDS + 1):
         placed = members.join(labels, "node")
+        order = F.xxhash64("node", F.col("band") % PIVOTS, F.lit(step))
+        if not step:
+            order = F.struct(-F.col("central"), "node")
         mixed = placed.groupBy("key").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.min_by(
-                F.struct("node", "component", "n_shingles"), F.xxhash64("node", F.col("band") % PIVOTS, F.lit(step))
-            ).alias("pivot"),
+            F.min_by(F.struct("node", "component", "n_shingles"), order).alias("pivot"),
         )
         mixed = mixed.where("low < high").select("key", "pivot")
         if step < PIVOT_ROUNDS:
@@ -164,16 +184,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         else:
             rest = placed.join(mixed.select("key"), "key").select("key", "node", "component", "n_shingles")
             rest = rest.join(_shared_counts(rest, sets), "node")
-            rest = rest.select("key", "node", "component", "n_shingles", "parts", "m").checkpoint()
+            rest = _comparable(rest.select("key", "node", "component", "n_shingles", "parts", "m"), percent)
+            rest = rest.join(classes.select("node", "bands"), "node")
+            columns = ["key", "node", "component", "n_shingles", "parts", "m", "bands"]
+            # One large component is mostly what a band's other members are left to meet; it need not meet itself.
+            others = rest.where("component > low").select(columns)
+            both = rest.select(columns).join(others.toDF("key", *(f"{c}_b" for c in columns[1:])), "key")
             # Two sets have no more in common than each shares with any others, part by part.
-            both = rest.join(rest.toDF("key", "node_b", "component_b", "n_b", "parts_b", "m_b"), "key")
-            enough = lambda common: common * 100 >= percent * (F.col("n_shingles") + F.col("n_b") - common)
+            enough = lambda common: common * 100 >= percent * (F.col("n_shingles") + F.col("n_shingles_b") - common)
             by_part = F.aggregate(
                 F.zip_with("parts", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y
             )
             different = (F.col("component") < F.col("component_b")) & enough(F.least("m", "m_b"))
-            met = both.where(different & F.when(different, enough(by_part)))
-            met = met.select("node", "component", "n_shingles", "node_b", "component_b", "n_b")
+            # A pair meets in every band that it shares; the first one reports it.
+            first = F.array_intersect("bands", "bands_b")[0] == F.col("key")
+            likely = different & F.when(different, enough(by_part))
+            met = both.where(likely & F.when(likely, first))
+            met = met.select("node", "component", "n_shingles", "node_b", "component_b", "n_shingles_b")
         met = met.toDF("a", "component_a", "n_a", "b", "component_b", "n_b")
         met = met.where("component_a <> component_b").where(f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)")
         pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
