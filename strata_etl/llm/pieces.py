@@ -362,7 +362,9 @@ def encode(text: Column, model_path: str | None = None) -> Column:
         found = solver(model, True).solve(texts.tolist())
         return pd.Series([np.frombuffer(b"".join(f), dtype=np.int32) for f in found], index=texts.index)
 
-    return to_ids(text)
+    # Spark runs a function of another function's bare result together with it, so that
+    # decoding would encode every text a second time.
+    return F.coalesce(to_ids(text), F.array().cast("array<int>"))
 
 
 def decode(ids: Column, model_path: str | None = None) -> Column:
