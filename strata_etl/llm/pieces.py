@@ -362,21 +362,20 @@ def encode(text: Column, model_path: str | None = None) -> Column:
         found = solver(model, True).solve(texts.tolist())
         return pd.Series([np.frombuffer(b"".join(f), dtype=np.int32) for f in found], index=texts.index)
 
-    # Spark runs a function of another function's bare result together with it, so that
-    # decoding would encode every text a second time.
-    return F.coalesce(to_ids(text), F.array().cast("array<int>"))
+    return to_ids(text)
 
 
 def decode(ids: Column, model_path: str | None = None) -> Column:
-    """The text of an array of piece ids; null for a null array."""
-    model = Path(model_path or default_model_path()).read_bytes()
-
-    @F.pandas_udf("string")
-    def to_text(arrays: pd.Series) -> pd.Series:
-        vocabulary = load(model)
-        return arrays.map(lambda ids: None if ids is None else decode_ids(vocabulary, ids.tolist()))
+    """The text of an array of piece ids; null for a null array.
 
-    return to_text(ids)
+    Each id is looked up in a constant list of the pieces' bytes, without Python.
+    """
+    vocabulary = load(Path(model_path or default_model_path()).read_bytes())
+    parts = F.split(F.lit(" ".join(b.hex() for b in vocabulary.bytes)), " ")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: parts[i]), ""))
+    # Byte pieces may form anything; what is no UTF-8 becomes replacement characters.
+    text = F.make_valid_utf8(joined.cast("string"))
+    return F.regexp_replace(text, "^ ", "") if vocabulary.dummy_prefix else text
 
 
 def count(text: Column, model_path: str | None = None) -> Column:

@@ -73,3 +73,11 @@ def test_columns_handle_nulls_and_empty_texts(spark):
     assert [r["back"] for r in out] == ["", "", "the end", "the end"]
     assert [r["count"]["n_pieces"] for r in out] == [len(r["ids"]) for r in out]
     assert df.limit(0).count() == 0
+
+
+def test_decoding_in_spark_equals_the_texts(spark, model):
+    vocabulary = pieces.load(model)
+    rows = [(i, text, ids_of(vocabulary, text)) for i, text in enumerate(TEXTS)]
+    rows += [(100, None, None), (101, pieces.decode_ids(vocabulary, [vocabulary.byte_ids[0xFF]]), [vocabulary.byte_ids[0xFF]])]
+    found = spark.createDataFrame(rows, "i int, text string, ids array<int>").withColumn("back", pieces.decode(F.col("ids")))
+    assert [r["back"] for r in found.orderBy("i").collect()] == [text for _, text, _ in rows]
