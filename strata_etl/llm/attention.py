@@ -21,7 +21,12 @@ CLASSES = 128
 # Frequent ids have their own vector, all others that of their class.
 OWN_VECTORS = 4096
 WIDTH = 16
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 64
+WINDOWS_PER_STEP = 64
+# Rounds of training; the weights that parts of the texts lead to are averaged after each.
+ROUNDS = 8
+# Columns of an id's profile: the frequent ids and all others, after it and before it.
+NEIGHBOURS = 2 * CLASSES + 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -66,67 +71,76 @@ def windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(inputs), np.concatenate(targets), np.concatenate(owner)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
-
-
 def _attention_bias(distance: np.ndarray) -> np.ndarray:
     """Bias by distance for each query and key; keys after the query are masked."""
     gap = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)[None, :]
     return np.where(gap >= 0, distance[np.maximum(gap, 0)], np.float32(-1e9)).astype(np.float32)
 
 
-def _forward(w: dict[str, np.ndarray], slots: np.ndarray):
-    x = w["vectors"][slots]
-    own = x[:, CONTEXT - STRIDE :]
-    query, key, value = own @ w["query"], x @ w["key"], x @ w["value"]
-    attention = _softmax(query @ key.transpose(0, 2, 1) + _attention_bias(w["distance"]))
-    hidden = own + attention @ value
-    return x, own, query, key, value, attention, hidden, _softmax(hidden @ w["out"] + w["bias"])
-
-
 def _gradients(w: dict[str, np.ndarray], slots: np.ndarray, groups: np.ndarray) -> dict[str, np.ndarray]:
-    x, own, query, key, value, attention, hidden, chance = _forward(w, slots)
-    scored = groups >= 0
-    error = chance
-    rows, columns = np.nonzero(scored)
-    error[rows, columns, groups[scored]] -= 1
-    error *= scored[:, :, None] / np.float32(scored.sum())
-    flat = lambda a: a.reshape(-1, a.shape[-1])
+    n = len(slots)
+    flat, windowed = lambda a: a.reshape(-1, a.shape[-1]), lambda a: a.reshape(n, -1, a.shape[-1])
+    x = w["vectors"][slots.ravel()]
+    own = flat(windowed(x)[:, CONTEXT - STRIDE :])
+    query, key, value = windowed(own @ w["query"]), windowed(x @ w["key"]), windowed(x @ w["value"])
+    attention = np.matmul(query, key.transpose(0, 2, 1))
+    attention += _attention_bias(w["distance"])
+    np.exp(attention, out=attention)
+    attention /= attention.sum(axis=-1, keepdims=True)
+    hidden = own + flat(np.matmul(attention, value))
+    error = hidden @ w["out"] + w["bias"]
+    np.exp(error, out=error)
+    groups = groups.ravel()
+    scored = np.flatnonzero(groups >= 0)
+    error *= ((groups >= 0) / (error.sum(axis=1) * np.float32(len(scored)))).astype(np.float32)[:, None]
+    error[scored, groups[scored]] -= np.float32(1 / len(scored))
     d_hidden = error @ w["out"].T
-    d_attention = d_hidden @ value.transpose(0, 2, 1)
-    d_value = attention.transpose(0, 2, 1) @ d_hidden
-    d_score = attention * (d_attention - (d_attention * attention).sum(axis=-1, keepdims=True))
-    d_query, d_key = d_score @ key, d_score.transpose(0, 2, 1) @ query
+    d_score = np.matmul(windowed(d_hidden), value.transpose(0, 2, 1))
+    d_value = flat(np.matmul(attention.transpose(0, 2, 1), windowed(d_hidden)))
+    d_score -= np.einsum("nqk,nqk->nq", d_score, attention)[:, :, None]
+    d_score *= attention
+    d_query, d_key = flat(np.matmul(d_score, key)), flat(np.matmul(d_score.transpose(0, 2, 1), query))
     d_x = d_key @ w["key"].T + d_value @ w["value"].T
-    d_x[:, CONTEXT - STRIDE :] += d_hidden + d_query @ w["query"].T
+    windowed(d_x)[:, CONTEXT - STRIDE :] += windowed(d_hidden + d_query @ w["query"].T)
+    order = np.argsort(slots.ravel(), kind="stable")
+    used, first = np.unique(slots.ravel()[order], return_index=True)
     vectors = np.zeros_like(w["vectors"])
-    np.add.at(vectors, slots.ravel(), flat(d_x))
+    vectors[used] = np.add.reduceat(d_x[order], first, axis=0)
     gap = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)[None, :]
     by_gap = np.bincount(np.maximum(gap, 0).ravel(), weights=(d_score.sum(axis=0) * (gap >= 0)).ravel(), minlength=CONTEXT)
     return {
         "vectors": vectors,
-        "query": flat(own).T @ flat(d_query),
-        "key": flat(x).T @ flat(d_key),
-        "value": flat(x).T @ flat(d_value),
+        "query": own.T @ d_query,
+        "key": x.T @ d_key,
+        "value": x.T @ d_value,
         "distance": by_gap.astype(np.float32),
-        "out": flat(hidden).T @ flat(error),
-        "bias": flat(error).sum(axis=0),
+        "out": hidden.T @ error,
+        "bias": error.sum(axis=0),
     }
 
 
-def _classes(stream: np.ndarray, n_ids: int, generator: np.random.Generator) -> np.ndarray:
-    """Group ids by the frequent ids that come before and after them (k-means)."""
-    counts = np.bincount(stream, minlength=n_ids)
-    frequent = np.full(n_ids, CLASSES)
-    frequent[np.argsort(-counts, kind="stable")[:CLASSES]] = np.arange(CLASSES)
+def places_of_frequent(counts: np.ndarray) -> np.ndarray:
+    """For each id its place among the most frequent ones, ``CLASSES`` for all others."""
+    places = np.full(len(counts), CLASSES)
+    places[np.argsort(-counts, kind="stable")[:CLASSES]] = np.arange(min(CLASSES, len(counts)))
+    return places
+
+
+def neighbours(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A key ``id * NEIGHBOURS + neighbour`` for the id after and the id before each id of a stream."""
+    stream = stream.astype(np.int64)
+    after = stream[:-1] * NEIGHBOURS + places[stream[1:]]
+    before = stream[1:] * NEIGHBOURS + CLASSES + 1 + places[stream[:-1]]
+    return np.concatenate([after, before])
+
+
+def _classes(counts: np.ndarray, keys: np.ndarray, times: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+    """Group ids by how often each of their neighbours occurs (k-means)."""
     seen = np.flatnonzero(counts)
-    row = np.zeros(n_ids, dtype=np.int64)
+    row = np.zeros(len(counts), dtype=np.int64)
     row[seen] = np.arange(len(seen))
-    profile = np.zeros((len(seen), 2 * CLASSES + 2), dtype=np.float32)
-    np.add.at(profile, (row[stream[:-1]], frequent[stream[1:]]), 1)
-    np.add.at(profile, (row[stream[1:]], CLASSES + 1 + frequent[stream[:-1]]), 1)
+    profile = np.zeros((len(seen), NEIGHBOURS), dtype=np.float32)
+    profile[row[keys // NEIGHBOURS], keys % NEIGHBOURS] = times
     profile = np.sqrt(profile / np.maximum(profile.sum(axis=1, keepdims=True), 1))
     weight = counts[seen].astype(float)
     centres = profile[generator.choice(len(seen), CLASSES, p=weight / weight.sum())]
@@ -135,20 +149,20 @@ def _classes(stream: np.ndarray, n_ids: int, generator: np.random.Generator) ->
         for k in np.unique(nearest):
             own = nearest == k
             centres[k] = np.average(profile[own], axis=0, weights=weight[own])
-    group = np.full(n_ids, CLASSES - 1)
+    group = np.full(len(counts), CLASSES - 1)
     group[seen] = nearest
     return group
 
 
-def train(texts: list[np.ndarray], end: int, steps: int = 1500, seed: int = 7) -> AttentionModel:
-    """Fit a model to texts given as subword ids smaller than ``end``."""
+def untrained(counts: np.ndarray, keys: np.ndarray, times: np.ndarray, seed: int = 7) -> AttentionModel:
+    """A model with classes and frequencies from the counts of ids and of ``neighbours``, and random weights.
+
+    The last id is the end of a text.
+    """
     generator = np.random.default_rng(seed)
-    n_ids = end + 1
-    stream = np.concatenate([[end], *(x for ids in texts for x in (ids, [end]))]).astype(np.int64)
-    counts = np.bincount(stream, minlength=n_ids)
-    group = _classes(stream, n_ids, generator)
+    group = _classes(counts, keys, times, generator)
     slot = OWN_VECTORS + group
-    slot[np.argsort(-counts, kind="stable")[:OWN_VECTORS]] = np.arange(OWN_VECTORS)
+    slot[np.argsort(-counts, kind="stable")[:OWN_VECTORS]] = np.arange(min(OWN_VECTORS, len(counts)))
     smoothed = counts + 0.1
     in_group = np.log10(smoothed / np.bincount(group, weights=smoothed, minlength=CLASSES)[group])
     normal = lambda *shape: (generator.standard_normal(shape) * 0.1).astype(np.float32)
@@ -161,20 +175,34 @@ def train(texts: list[np.ndarray], end: int, steps: int = 1500, seed: int = 7) -
         "out": normal(WIDTH, CLASSES),
         "bias": np.log(np.bincount(group, weights=smoothed, minlength=CLASSES) / smoothed.sum() + 1e-9).astype(np.float32),
     }
-    inputs, targets, _ = windows(texts or [np.empty(0, dtype=np.int32)], end)
+    return AttentionModel(len(counts) - 1, slot, group, in_group, weights)
+
+
+def train_round(
+    model: AttentionModel, texts: list[np.ndarray], turn: int, least_steps: int, seed: int
+) -> tuple[dict[str, np.ndarray], int]:
+    """The model's weights after one of ``ROUNDS`` rounds over the texts, and the number of windows learned from.
+
+    The rounds share the windows of the texts out among them, so that together
+    they learn from every one. Few windows are used again until ``least_steps``.
+    """
+    inputs, targets, _ = windows(texts, model.end)
+    order = np.random.default_rng(seed).permutation(len(inputs))
+    own = order[turn::ROUNDS] if len(order) >= ROUNDS else order
+    steps = max(least_steps, -(-len(own) // WINDOWS_PER_STEP))
+    weights = {k: v.copy() for k, v in model.weights.items()}
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
-    for step in range(1, steps + 1):
-        pick = generator.integers(0, len(inputs), 64)
+    for step, pick in enumerate(np.resize(own, (steps, WINDOWS_PER_STEP)), 1):
         target = targets[pick]
-        gradients = _gradients(weights, slot[inputs[pick]], np.where(target >= 0, group[target], -1))
-        rate = 0.02 * (1 - step / (steps + 1))
+        gradients = _gradients(weights, model.slot[inputs[pick]], np.where(target >= 0, model.group[target], -1))
+        rate = 0.02 * (1 - (turn + step / (steps + 1)) / ROUNDS)
         for name, gradient in gradients.items():
             mean, square = moment[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
             weights[name] -= (rate * mean / (1 - 0.9**step) / scale).astype(np.float32)
-    return AttentionModel(end, slot, group, in_group, weights)
+    return weights, len(own)
 
 
 def score(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
