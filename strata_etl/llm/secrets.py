@@ -1,7 +1,7 @@
 """Secret scan: textual patterns, and encoded keys and tokens confirmed by their structure.
 
-Long base64 and hex runs are only reported as keys after they decode to a key
-encoding whose nested lengths add up; signed tokens only after their header and
+Base64 and hex text is only reported as a key after it decodes to a key encoding
+whose nested lengths add up, whether it stands on one line or on several; signed tokens only after their header and
 payload decode to JSON with an algorithm.
 """
 
@@ -11,6 +11,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -26,11 +27,17 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
-# A run of encoded characters, with the further lines of a wrapped block.
-_RUN = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*")
+# Where a key may start, anywhere in a text: base64 of a sequence or of the
+# OpenSSH mark, and their hex digits with the integer that a sequence begins with.
+_START = re.compile(r"M[A-I]|b3BlbnNzaC1rZXktdjEA")
+_HEX_START = re.compile(r"30(?:[0-7].|81.{2}|82.{4}|83.{6}|84.{8})02|6f70656e7373682d6b65792d763100", re.IGNORECASE)
+_ENCODED = re.compile(r"[A-Za-z0-9+/_-]+")
+_HEX_DIGITS = re.compile(r"[0-9a-fA-F]+")
+# What may stand between the lines of one block: line ends, also escaped ones,
+# with indentation, quotes or comment marks; and the escape before a slash.
+_GAP = re.compile(r"""(?:[ \t"',]*(?:(?:\\+r)?\\+n|\\?\r?\n))+[ \t"'>#*]*|\\+(?=/)""")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]+)\.(ey[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
-_URL_SAFE = str.maketrans("-_", "+/", "\r\n")
+_URL_SAFE = str.maketrans("-_", "+/")
 _INTEGER, _OCTETS, _SEQUENCE, _PARAMETERS, _PUBLIC = 0x02, 0x04, 0x30, 0xA0, 0xA1
 _SSH_MAGIC = b"openssh-key-v1\0"
 
@@ -79,39 +86,57 @@ def ssh_key_length(data: bytes) -> int:
     return at if at <= len(data) else 0
 
 
-def _structures(run: str) -> tuple[str, int] | None:
-    """Kind and number of encoded characters of the key that a run encodes."""
-    readings = []
-    if run[0] in "Mb":  # base64 of a long sequence starts with M, of the OpenSSH mark with b
-        text = run.translate(_URL_SAFE)
-        readings.append((binascii.a2b_base64(text[: len(text) // 4 * 4] + _tail(text)), 4 / 3))
-    elif run[:2].lower() in ("30", "6f") and (found := _ANY_HEX.match(run)):
-        readings.append((bytes.fromhex(found[0]), 2))
-    for data, width in readings:
-        for kind, length in (("key", key_length(data)), ("sshkey", ssh_key_length(data))):
-            if length:
-                return kind, -int(-length * width // 1)
-    return None
-
-
-def _tail(text: str) -> str:
-    """The last incomplete group of four, padded; a single left-over character encodes nothing."""
-    rest = text[len(text) // 4 * 4 :]
-    return rest + "=" * (4 - len(rest)) if len(rest) > 1 else ""
-
-
-def _end(run: str, characters: int) -> int:
-    """Index in the run after so many encoded characters, line ends not counted."""
-    if "\n" not in run:
-        return characters
-    at = 0
-    for line in run.splitlines(keepends=True):
-        own = len(line.rstrip("\r\n"))
-        if characters <= own:
-            return at + characters
-        characters -= own
-        at += len(line)
-    return at
+def _claimed_length(head: bytes) -> int:
+    """Length that a DER sequence of an integer and more claims in its first bytes, else 0."""
+    if len(head) < 8 or head[0] != _SEQUENCE:
+        return 0
+    width = head[1] & 0x7F if head[1] & 0x80 else 0
+    start = 2 + width
+    if width > 4 or head[1] == 0x80 or head[start] != _INTEGER:
+        return 0
+    return start + (int.from_bytes(head[2:start], "big") if width else head[1])
+
+
+def _block(text: str, at: int, characters: int, encoded: re.Pattern) -> tuple[str, int]:
+    """Up to so many encoded characters from ``at`` on, without gaps between lines, and the index after them."""
+    parts, end = [], at
+    while characters and (line := encoded.match(text, at, at + characters)):
+        parts.append(line[0])
+        characters -= len(line[0])
+        end = line.end()
+        gap = _GAP.match(text, end)
+        at = gap.end() if gap else end
+    return "".join(parts), end
+
+
+def _from_base64(text: str) -> bytes:
+    # A single character after the last group of four encodes nothing.
+    text = text[: len(text) - (len(text) % 4 == 1)].translate(_URL_SAFE)
+    return binascii.a2b_base64(text + "=" * (-len(text) % 4))
+
+
+def _from_hex(text: str) -> bytes:
+    return bytes.fromhex(text[: len(text) // 2 * 2])
+
+
+def _keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Spans of private keys in base64 or hex, wherever they start."""
+    for starts, encoded, decode, up, down in (
+        (_START, _ENCODED, _from_base64, 4, 3),
+        (_HEX_START, _HEX_DIGITS, _from_hex, 2, 1),
+    ):
+        at = 0
+        while start := starts.search(text, at):
+            at = start.start() + 1
+            kind, measure, length = "key", key_length, _claimed_length(decode(_block(text, start.start(), 16, encoded)[0]))
+            if start[0][0] in "b6":
+                kind, measure, length = "sshkey", ssh_key_length, len(text)
+            if not length or (kind == "key" and length > len(text)):
+                continue
+            found = measure(decode(_block(text, start.start(), -(-length * up // down), encoded)[0]))
+            if found:
+                at = _block(text, start.start(), -(-found * up // down), encoded)[1]
+                yield kind, start.start(), at
 
 
 def _is_signed(header: str, payload: str) -> bool:
@@ -126,12 +151,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans ``(kind, start, end)`` of a text, by start and then by kind as in ``KINDS``."""
     spans = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
-    for m in _RUN.finditer(text):
-        start = m.start()
-        # Runs of hex digits lie within runs of encoded characters, never across a line end.
-        spans += [("hex", start + h.start(), start + h.end()) for h in _HEX.finditer(m[0])]
-        if found := _structures(m[0]):
-            spans.append((found[0], start, start + _end(m[0], found[1])))
+    spans += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
+    spans += _keys(text)
     if "ey" in text:
         spans += [("signed", m.start(), m.end()) for m in _SIGNED.finditer(text) if _is_signed(m[1], m[2])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
