@@ -6,12 +6,26 @@ columns (counts, digests) from their results.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata_etl.llm import decontaminate, langid, lm_score, neardup, pieces, repeats, secrets, topk, warc
+from strata_etl.llm import (
+    chat,
+    clusters,
+    decontaminate,
+    langid,
+    lm_score,
+    neardup,
+    pieces,
+    repeats,
+    runs,
+    secrets,
+    topk,
+    warc,
+)
 from strata_etl.llm.chunks import prepare_session
 from strata_etl.session import shared_folder
 
@@ -97,3 +111,46 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def check_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and list what can be read back from the result, one row each."""
+    return chat.digest_conversations(chat.format_conversations(turns))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector with 64 components among 16, after three rounds, with how tight clusters are."""
+    order = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    found = clusters.cluster_vectors(_table(spark, folder, "embeddings"), width=64, scale=64, k=16, rounds=3, first=order)
+    digests = [hashlib.sha256(",".join(map(str, place)).encode()).hexdigest() for place in found.centroids]
+    # The centroids are few, and so are the sums of their clusters.
+    sums = {row["cluster"]: row["s"] for row in found.vectors.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.vectors.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster([sums.get(n, 0) for n in range(len(digests))], "long").alias("cluster_inertia"),
+        F.lit(sum(sums.values())).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def summarize_repetition(documents: DataFrame) -> DataFrame:
+    """Stretches of repeating words in every document: their number, the longest, and digests of all and of the rest."""
+    found = documents.select("doc_id", runs.repetition(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest, then the first, then that with the smallest period.
+    key = lambda run: F.struct(-run["length"], run["start"], run["period"], run["length"])
+    longest = F.array_min(F.transform("runs", key))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
