@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL_2 = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The end is that of the text (``\z``); ``$`` would also match before a last line end.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL_2 = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _guarded(text: Column, pattern: str, target: T.DataType) -> Column:

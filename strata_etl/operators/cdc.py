@@ -369,6 +369,20 @@ def scd_consistency(scd1: DataFrame, scd2_open: DataFrame) -> DataFrame:
     return joined.select(CUSTOMER_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that turn one full snapshot into the next, for sources that deliver no changes.
+
+    Both hold one row per key. A key that is new or has another image gives an
+    insert, which also updates; a key that is gone gives a delete with its old
+    image. All changes carry the processing time as their sequence.
+    """
+    image = lambda side, name: side.select(CUSTOMER_KEY, F.struct(*CUSTOMER_COLUMNS).alias(name))
+    both = image(old, "old").join(image(new, "new"), CUSTOMER_KEY, "full_outer")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        F.coalesce("new", "old").alias("row"), F.when(F.col("new").isNull(), DELETE).otherwise("I").alias(ACTION)
+    ).select("row.*", ACTION, F.current_timestamp().alias(SEQUENCE))
+
+
 # ---------------------------------------------------------------- dimension sizes per load
 
 

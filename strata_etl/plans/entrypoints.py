@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from strata_etl.functions.rules import CUSTOMER_RULES, ORDER_RULES
 from strata_etl.functions.schemas import (
+    CUSTOMER_COLUMNS,
     CUSTOMER_KEY,
     END_AT,
     FEED_COLUMNS,
     INGESTED_AT,
     SOURCE_FILE,
 )
-from strata_etl.operators import aggregate, cdc, monitor, quality, validate
+from strata_etl.operators import aggregate, arrivals, cdc, monitor, quality, validate
 from strata_etl.plans.layers import LayerInputs, Layers
 from strata_etl.session import apply_job_settings, job_folder
 from strata_etl.sources import landing, seed
@@ -146,6 +147,18 @@ def customer_rule_counts(spark, folder):
     return quality.rule_counts(_feed(spark, folder), CUSTOMER_RULES, "customer_bronze_vw")
 
 
+def changes_from_snapshots(spark, folder, cutoff: dt.datetime = INCREMENTAL_CUTOFF):
+    """Changes between two full customer snapshots: type 1 as it stood at a cutoff, and now."""
+    inputs = _inputs(spark, folder)
+    old, new = (cdc.customer_scd1(i.customer_feed).select(*CUSTOMER_COLUMNS) for i in (inputs.arrived_by(cutoff), inputs))
+    return cdc.changes_between(old, new)
+
+
+def dimension_change_volume(spark, folder):
+    """Changes per customer and day, with the share of the busiest customers."""
+    return arrivals.change_volume(_feed(spark, folder))
+
+
 # ------------------------------------------------------------------ landing files
 
 
@@ -247,6 +260,17 @@ def gold_by_status_and_segment(spark, folder):
     return _layers(spark, folder).gold_by_status_and_segment
 
 
+def segment_restatement(spark, folder):
+    """Sales per segment under which orders were first reported and segment of today."""
+    layers = _layers(spark, folder)
+    return arrivals.segment_restatement(layers.valid_orders, layers.inputs.customer_feed)
+
+
+def repeated_orders_by_load(spark, folder):
+    """Orders that had already arrived, and their sales, per load."""
+    return arrivals.repeats_by_load(_layers(spark, folder).valid_orders)
+
+
 def layer_reconciliation(spark, folder):
     """Silver rows per status against summed per-status gold order counts."""
     layers = _layers(spark, folder)

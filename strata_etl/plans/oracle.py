@@ -470,6 +470,61 @@ SELECT o_orderstatus, c_mktsegment, count(o_orderkey) AS orders_count,
 FROM silver WHERE o_orderstatus IN ('F', 'O', 'NA') GROUP BY o_orderstatus, c_mktsegment
 """
 
+SEGMENT_RESTATEMENT_SQL = f"""
+WITH {layers_cte()},
+orders AS (SELECT row_number() OVER () AS id, * FROM valid),
+known AS (
+  SELECT o.id, c.c_mktsegment,
+         row_number() OVER (PARTITION BY o.id ORDER BY c._src_insert_dt DESC, {IMAGE_DESC}) AS rn
+  FROM orders o JOIN customer_feed c
+    ON c.c_custkey = o.o_custkey AND c._src_insert_dt IS NOT NULL AND c._ingested_at <= o._ingested_at
+),
+today AS (
+  SELECT c_custkey, c_mktsegment, row_number() OVER (PARTITION BY c_custkey ORDER BY _src_insert_dt DESC, {IMAGE_DESC}) AS rn
+  FROM customer_feed WHERE _src_insert_dt IS NOT NULL
+)
+SELECT k.c_mktsegment AS reported_segment, t.c_mktsegment AS current_segment,
+       count(o_orderkey) AS orders_count, CAST(sum(o_totalprice) AS DECIMAL(28,2)) AS sales_sum
+FROM orders o LEFT JOIN known k ON k.id = o.id AND k.rn = 1 LEFT JOIN today t ON t.c_custkey = o.o_custkey AND t.rn = 1
+GROUP BY ALL
+"""
+
+REPEATED_ORDERS_BY_LOAD_SQL = f"""
+WITH {layers_cte()},
+numbered AS (
+  SELECT *, o_orderkey IS NOT NULL AND row_number() OVER (
+    PARTITION BY {ORDER_COLS} ORDER BY _ingested_at, _source_file NULLS FIRST) > 1 AS is_repeat
+  FROM valid
+)
+SELECT _ingested_at, _source_file, count(o_orderkey) AS orders_count, count(*) FILTER (is_repeat) AS repeated_count,
+       CAST(sum(o_totalprice) AS DECIMAL(28,2)) AS sales_sum,
+       CAST(coalesce(sum(o_totalprice) FILTER (is_repeat), 0) AS DECIMAL(28,2)) AS repeated_sales
+FROM numbered GROUP BY ALL
+"""
+
+DIMENSION_CHANGE_VOLUME_SQL = """
+WITH counted AS (
+  SELECT CAST(timezone('UTC', _ingested_at) AS DATE) AS load_date, c_custkey, count(*) AS changes
+  FROM customer_feed WHERE c_custkey IS NOT NULL AND _src_insert_dt IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(changes) OVER (PARTITION BY load_date) AS BIGINT) AS day_changes,
+       changes / sum(changes) OVER (PARTITION BY load_date) AS share,
+       sum(changes) OVER (PARTITION BY load_date ORDER BY changes DESC)
+         / sum(changes) OVER (PARTITION BY load_date) AS busiest_share
+FROM counted
+"""
+
+CHANGES_FROM_SNAPSHOTS_SQL = f"""
+WITH new AS (SELECT c_custkey, {IMAGE} FROM ({CUSTOMER_SCD1_SQL})),
+old AS (
+  SELECT c_custkey, {IMAGE}
+  FROM ({CUSTOMER_SCD1_SQL.replace("FROM customer_feed", "FROM (SELECT * FROM customer_feed WHERE _ingested_at <= TIMESTAMPTZ '2024-03-08 00:00:00+00')")})
+)
+SELECT *, 'I' AS _src_action FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT *, 'D' FROM old WHERE c_custkey NOT IN (SELECT c_custkey FROM new)
+"""
+
 # ---------------------------------------------------------------- event log
 
 RULE_OUTCOMES_CTE = """
@@ -584,6 +639,9 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_rule_breakdown": QUARANTINE_RULE_BREAKDOWN_SQL,
     "orphan_orders": ORPHAN_ORDERS_SQL,
     "gold_by_status_and_segment": GOLD_BY_STATUS_AND_SEGMENT_SQL,
+    "segment_restatement": SEGMENT_RESTATEMENT_SQL,
+    "repeated_orders_by_load": REPEATED_ORDERS_BY_LOAD_SQL,
+    "dimension_change_volume": DIMENSION_CHANGE_VOLUME_SQL,
     "layer_reconciliation": LAYER_RECONCILIATION_SQL,
     "order_key_trace": ORDER_KEY_TRACE_SQL,
     "layer_row_counts": LAYER_ROW_COUNTS_SQL,
@@ -599,6 +657,7 @@ ORACLE_SQL: dict[str, str] = {
 
 # Jobs with a processing-time column, stated without it.
 ORACLE_SQL_WITHOUT_CLOCK: dict[str, str] = {
+    "changes_from_snapshots": CHANGES_FROM_SNAPSHOTS_SQL,
     "orders_silver": ORDERS_SILVER_NO_CLOCK_SQL,
     "gold_by_segment": GOLD_BY_SEGMENT_NO_CLOCK_SQL,
     "gold_per_status": GOLD_PER_STATUS_NO_CLOCK_SQL,

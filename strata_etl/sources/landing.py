@@ -6,7 +6,8 @@ for a folder read with the ``wholetext`` text option (see
 :func:`landing_files_from_folder`), and the shape of a landing table that has
 already captured the files. Everything below is built from Spark expressions:
 lines are split and fields matched to header names inside the JVM, one file
-row at a time, so no file passes through the Spark driver.
+row at a time, so no file passes through the Spark driver. Files of a folder that
+are too long for one task are read in splits (:func:`read_order_files`).
 
 Reading rules:
 
@@ -34,8 +35,9 @@ EXPECTED_HEADER = list(ORDER_COLUMNS)
 
 # One field followed by its separating comma: text in which commas only stand
 # between double quotes, or any text without commas (after a quote that is never
-# closed). Applied to the line with a comma appended.
-_FIELD_PATTERN = '([^,"]*(?:"[^"]*"[^,"]*)*|[^,]*),'
+# closed). Applied to the line with a comma appended. The quantifiers never give
+# back what they took, so a field with any number of quotes needs no deep stack.
+_FIELD_PATTERN = '([^,"]*+(?:"[^"]*+"[^,"]*+)*+|[^,]*+),'
 
 
 def is_csv_name(path: Column) -> Column:
@@ -62,7 +64,7 @@ def csv_files(landing: DataFrame) -> DataFrame:
 
 
 def _strip_cr(text: Column) -> Column:
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, "\r\\z", "")
 
 
 def header_names(body: Column) -> Column:
@@ -90,6 +92,11 @@ def _text_of(header: Column, fields: Column, name: str) -> Column:
     return F.when(text != "", text)
 
 
+def _texts(header: Column, fields: Column) -> list[Column]:
+    """``t_<column>`` for each order column."""
+    return [_text_of(header, fields, c).alias(f"t_{c}") for c in ORDER_COLUMNS]
+
+
 def data_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank data line of the given CSV files.
 
@@ -124,7 +131,7 @@ def data_lines(files: DataFrame) -> DataFrame:
         "raw_line",
         F.size(header).alias("n_header"),
         F.size(fields).alias("n_fields"),
-        *[_text_of(header, fields, c).alias(f"t_{c}") for c in ORDER_COLUMNS],
+        *_texts(header, fields),
     )
 
 
@@ -146,7 +153,10 @@ def parse_order_files(landing: DataFrame, schema: T.StructType = ORDER_SCHEMA) -
     ``_ingested_at`` (the file's arrival time) and ``_source_file``. No quality
     rule is applied here. A file uploaded twice under two names is read twice.
     """
-    lines = data_lines(csv_files(landing))
+    return _typed_rows(data_lines(csv_files(landing)), schema)
+
+
+def _typed_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return lines.select(
         *typed_order_columns(schema),
         F.col("arrived_at").alias(INGESTED_AT),
@@ -216,40 +226,102 @@ def file_report(landing: DataFrame) -> DataFrame:
     )
 
 
-def landing_files_from_folder(
-    spark: SparkSession,
-    folder: str,
-    stream: bool = False,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+def landing_files_from_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Rows ``(file_path, arrived_at, body)`` for the files under ``folder``.
 
     Each file becomes one row through the text source's ``wholetext`` option.
     ``file_path`` is relative to ``folder`` and ``arrived_at`` is the file's
     modification time. ``glob`` (for example ``*.csv``) keeps other files from
-    being read at all. With ``stream=True`` the result is a stream that
-    picks up each new file once.
+    being read at all.
     """
-    reader = (spark.readStream if stream else spark.read).option("wholetext", True).option(
-        "recursiveFileLookup", True
-    )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if stream:
-        reader = reader.option("maxFileAge", ANY_FILE_AGE)
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.format("text").load(folder)
-    root = folder.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, "^.*?" + _regex_escape(root), "")
-    return df.select(
-        rel.alias("file_path"),
+    return _file_rows(spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob), folder)
+
+
+def _file_rows(read: DataFrame, folder: str) -> DataFrame:
+    return read.select(
+        _relative_to(folder, F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("body"),
     )
 
 
+def _relative_to(folder: str, path: Column) -> Column:
+    return F.regexp_replace(path, "^.*?" + _regex_escape(folder.rstrip("/") + "/"), "")
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+
+
+# ---------------------------------------------------------------- files of any size
+
+
+def stream_csv_names(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the CSV files under ``folder``, each once: ``path`` and ``length``, no content."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).options(
+        recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge=ANY_FILE_AGE
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select("path", "length")
+
+
+def read_order_files(names: DataFrame, folder: str, schema: T.StructType = ORDER_SCHEMA) -> DataFrame:
+    """Typed order rows, as :func:`parse_order_files` gives them, of some files under ``folder``.
+
+    ``names`` has ``path`` and ``length`` of each; their number is bounded by the
+    stream that lists them. Files longer than Spark's greatest split
+    (``spark.sql.files.maxPartitionBytes``) are read line by line in as many tasks
+    as they have splits, the others as a whole.
+    """
+    spark = names.sparkSession
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    listed = names.collect()
+    small = [_literal_path(row["path"]) for row in listed if row["length"] <= split]
+    large = [_literal_path(row["path"]) for row in listed if row["length"] > split]
+    parts = []
+    if small:
+        files = _file_rows(spark.read.text(small, wholetext=True), folder)
+        parts.append(data_lines(csv_files(files)))
+    if large:
+        parts.append(_lines_of_large_files(spark, large, folder))
+    if not parts:
+        files = spark.createDataFrame([], "file_path string, arrived_at timestamp, body string")
+        parts.append(data_lines(files))
+    rows = [_typed_rows(lines, schema) for lines in parts]
+    return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+
+
+def _literal_path(path: str) -> str:
+    """The path with characters escaped that would make it a pattern."""
+    return "".join("\\" + ch if ch in "\\*?[]{}" else ch for ch in path)
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path``, ``arrived_at`` and ``line`` of files longer than a split, with a mark on each file's first line.
+
+    The first split of such a file has the greatest length and so opens a task of
+    its own; the file's first line is the first row of that task.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        _strip_cr(F.col("value")).alias("line"),
+        ((F.col("_metadata.file_block_start") == 0) & (row_in_task == 0)).alias("is_header"),
+    )
+
+
+def _lines_of_large_files(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
+    # Only the first rows of a file's first task are read for its header.
+    headers = [_numbered_lines(spark, [path]).where("is_header").select("path", "line").first() for path in paths]
+    names = spark.createDataFrame(headers, "path string, header_line string").select(
+        "path", header_names(F.col("header_line")).alias("header")
+    )
+    lines = _numbered_lines(spark, paths).where(~F.col("is_header") & (F.col("line") != ""))
+    # One row for each of the listed files.
+    split = lines.join(F.broadcast(names), "path").select(
+        _relative_to(folder, F.col("path")).alias("file_path"), "arrived_at", "header", split_fields(F.col("line")).alias("fields")
+    )
+    return split.select("file_path", "arrived_at", *_texts(F.col("header"), F.col("fields")))

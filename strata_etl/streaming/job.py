@@ -56,7 +56,7 @@ from strata_etl.functions.schemas import (
 from strata_etl.operators import aggregate, cdc, quality
 from strata_etl.plans.layers import LANDING_SCHEMA, ORDER_FEED_SCHEMA, to_union_shape
 from strata_etl.session import apply_job_settings
-from strata_etl.sources.landing import landing_files_from_folder, parse_order_files
+from strata_etl.sources.landing import parse_order_files, read_order_files, stream_csv_names
 from strata_etl.sources.tables import InputPaths, list_children, path_exists, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
@@ -236,12 +236,9 @@ class LayeredJob:
         return RunResult(update_id, self.generation, self._batches)
 
     def _landing_stream(self) -> DataFrame:
-        """Landing files as a stream: rows of a landing table, or CSV files of a folder."""
+        """Landing files as a stream: rows of a landing table, or names of the CSV files of a folder."""
         if self.landing_folder:
-            reader_folder = self.inputs.order_landing
-            return landing_files_from_folder(
-                self.spark, reader_folder, stream=True, glob="*.csv", max_files_per_trigger=self.max_files_per_trigger
-            )
+            return stream_csv_names(self.spark, self.inputs.order_landing, self.max_files_per_trigger)
         return stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger)
 
     def _drain_all(self, flows) -> None:
@@ -307,7 +304,11 @@ class LayeredJob:
         self._downstream(to_union_shape(stored), TABLE_FLOW, batch_id, outcomes)
 
     def _files_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = parse_order_files(batch, self._frozen_order_schema())
+        schema = self._frozen_order_schema()
+        if self.landing_folder:
+            rows = read_order_files(batch, self.inputs.order_landing, schema)
+        else:
+            rows = parse_order_files(batch, schema)
         self.table("orders_files_bronze").write(rows, FILES_FLOW, batch_id)
         stored = self.table("orders_files_bronze").read_batch(FILES_FLOW, batch_id)
         self._downstream(stored, FILES_FLOW, batch_id, [])

@@ -137,3 +137,15 @@ def test_field_split_equals_python_csv(spark):
         assert got == expected
 
     check()
+
+
+def test_a_field_of_many_quotes_is_read(spark):
+    quotes = '""' * 100_000
+    rows = landing.parse_order_files(_files(spark, [("a.csv", f'o_orderkey,o_comment\n1,"{quotes}"\n2,x\n')]))
+    assert {r["o_orderkey"]: r["o_comment"] for r in rows.collect()} == {1: '"' * 100_000, 2: "x"}
+
+
+def test_only_one_carriage_return_ends_a_line(spark):
+    body = "o_comment,o_orderkey\r\na\r,1\r\r\nb\r\u2028,2\nc,3\r\n"
+    rows = landing.parse_order_files(_files(spark, [("a.csv", body)])).select("o_comment", "o_orderkey").collect()
+    assert {tuple(r) for r in rows} == {("a\r", None), ("b\r\u2028", 2), ("c", 3)}

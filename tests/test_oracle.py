@@ -37,6 +37,7 @@ def test_matches_reference_sql_apart_from_clock(spark, name, folder_name):
     folder = _folder(folder_name)
     df = getattr(entrypoints, name)(spark, folder)
     expected, cols = duck_rows(_con(folder), ORACLE_SQL_WITHOUT_CLOCK[name])
-    assert [c for c in df.columns if c != "_insert_date"] == cols
-    assert "_insert_date" in df.columns
-    assert rows_of(df, drop=("_insert_date",)) == expected
+    clock = "_src_insert_dt" if name == "changes_from_snapshots" else "_insert_date"
+    assert [c for c in df.columns if c != clock] == cols
+    assert clock in df.columns
+    assert rows_of(df, drop=(clock,)) == expected
