@@ -17,6 +17,11 @@ def _measures() -> list[Column]:
     ]
 
 
+def order_totals(orders: DataFrame, *keys: str) -> DataFrame:
+    """Order counts (non-NULL keys) and sales per ``keys``."""
+    return orders.groupBy(*keys).agg(*_measures())
+
+
 def sum_totals(totals: DataFrame, *keys: str) -> DataFrame:
     """Partial order counts and sales added up per ``keys``."""
     return totals.groupBy(*keys).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,40 +15,30 @@ from strata_etl.functions.schemas import (
     SCD2_COLUMNS,
 )
 
-# Dimensions with at most this many current versions (a few tens of MB) are
-# broadcast to the join; larger ones take a shuffle join, where adaptive
-# execution splits a customer with an outsized share of the orders across tasks.
-BROADCAST_DIMENSION_ROWS = 250_000
-
 
 def enrich_orders(
     valid: DataFrame,
     current: DataFrame,
     clock: Callable[[], Column] = F.current_timestamp,
-    broadcast_dimension: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Left outer join of valid orders to current dimension versions.
 
     One output row per order row; orders with a NULL or unknown customer keep
-    NULL customer columns. ``broadcast_dimension`` should only be set after
-    the caller has checked the dimension's size (see :func:`dimension_fits_broadcast`).
+    NULL customer columns. ``keep`` names further columns of the orders. Spark
+    broadcasts a small dimension by its size at run time; with a larger one it
+    splits a customer with an outsized share of the orders across tasks.
     """
     dim = current.select(*SCD2_COLUMNS)
-    if broadcast_dimension:
-        dim = F.broadcast(dim)
     joined = valid.join(dim, valid["o_custkey"] == dim[CUSTOMER_KEY], "left_outer")
     return joined.select(
         *[valid[c] for c in FLAGGED_COLUMNS],
         *[dim[c] for c in SCD2_COLUMNS],
         clock().alias(INSERT_DATE),
+        *[valid[c] for c in keep],
     )
 
 
-def dimension_fits_broadcast(current: DataFrame, limit: int = BROADCAST_DIMENSION_ROWS) -> bool:
-    """Size check for broadcasting the dimension: counts at most ``limit + 1`` rows."""
-    return current.select(CUSTOMER_KEY).limit(limit + 1).count() <= limit
-
-
 def orphan_orders(valid: DataFrame, current: DataFrame) -> DataFrame:
     """Valid orders whose customer has no current version (or no customer key)."""
     keys = current.select(F.col(CUSTOMER_KEY).alias("_k"))

@@ -1,265 +1,177 @@
-"""Incremental customer dimensions stored as versioned, hash-bucketed state.
-
-Parquet has no MERGE, so each run writes a new *version* that holds only the
-key buckets the run touched, plus a small manifest that maps every bucket of
-every table to the version holding its current files:
+"""Incremental customer dimensions as ordinary tables partitioned by key bucket.
 
 ::
 
-    <root>/pairs/v=<n>/bucket=<b>/         merged (key, sequence) pair state
-    <root>/scd1/v=<n>/bucket=<b>/          type 1 winners, tombstones included
-    <root>/scd2/v=<n>/bucket=<b>/          type 2 history, no delete predicate
-    <root>/current/v=<n>/bucket=<b>/       open type 2 versions
-    <root>/marks/v=<n>/                    truncate mark (one row)
-    <root>/manifest/v=<n>/                 (table, bucket, version) rows: the commit
-
-A run with version ``n`` reads the newest committed state *below* ``n``, merges
-the batch's pairs into the touched buckets and writes version ``n``; the
-manifest is written last, so a crash leaves the previous version in force and
-a retried batch simply rewrites version ``n``. Bucket numbers come from a hash
-of the key, so every change of a key lands in the same bucket, and the
-manifest has at most ``tables x buckets`` rows however large the dimension is.
+    <root>/parts=<n>/changes/bucket=<b>/_flow=changes/_batch_id=<v>/   collapsed changes of each batch
+    <root>/parts=<n>/scd1/bucket=<b>/                                  type 1 winners, tombstones included
+    <root>/parts=<n>/scd2/bucket=<b>/                                  type 2 history, no delete predicate
+    <root>/truncates/_flow=changes/_batch_id=<v>/                      greatest truncate of each batch
+
+``changes`` is only ever added to, one partition per micro-batch, and is what
+everything else follows from. A batch derives the dimensions again for the
+buckets it touched, and dynamic partition overwrite replaces just these. A batch
+that stopped and runs again writes the same partitions again.
+
+The number of buckets grows with the dimension: once they hold too much, the
+changes are dealt anew into ``parts=<4 n>``, which counts from when it is complete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata_etl.functions.schemas import CUSTOMER_KEY, SEQUENCE
+from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA, CUSTOMER_KEY, END_AT, SEQUENCE
 from strata_etl.operators import cdc
 from strata_etl.sources.tables import list_children, path_exists
-from strata_etl.streaming.store import latest_committed
-
-# Tables stored per version. The delete-aware type 2 history is derived from
-# the pairs when read, since no later layer consumes it.
-DERIVED = ("scd1", "scd2", "current")
-TABLES = ("pairs",) + DERIVED
-MANIFEST_SCHEMA = "table string, bucket int, version bigint"
-
+from strata_etl.streaming.store import BATCH, FLOW, BatchTable, glob_folders, partition_value, write_text
 
-# Target pairs per bucket when the bucket count is chosen from the first load.
-PAIRS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
+# Changes per bucket at which more buckets are made, and how many times more.
+CHANGES_PER_BUCKET = 4_000_000
+GROWTH = 4
+CHANGES = "changes"
 
 
 class DimensionState:
-    """Dimension state under ``root``.
+    """Dimension tables under ``root``; ``buckets`` is the number of key buckets to start with."""
 
-    ``buckets`` fixes the number of key buckets; when it is not given, it is
-    chosen once from the size of the first load (about ``PAIRS_PER_BUCKET``
-    pairs per bucket) and stored with the state, since the hash layout must
-    never change afterwards.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, per_bucket: int = CHANGES_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._requested = buckets
+        self.first_buckets = buckets or 1
+        self.per_bucket = per_bucket
         self._buckets: int | None = None
 
+    # ------------------------------------------------------------ layout
+
     @property
     def buckets(self) -> int:
+        """Number of key buckets of the newest complete set of tables."""
         if self._buckets is None:
-            stored = self._stored_bucket_count()
-            self._buckets = stored or int(self._requested or 1)
+            names = [n for n in list_children(self.spark, self.root) if n.startswith("parts=")]
+            ready = [int(n[6:]) for n in names if path_exists(self.spark, f"{self.root}/{n}/_READY")]
+            self._buckets = max(ready, default=self.first_buckets)
         return self._buckets
 
-    def _stored_bucket_count(self) -> int | None:
-        layout = f"{self.root}/layout"
-        if not path_exists(self.spark, f"{layout}/_SUCCESS"):
-            return None
-        return int(self.spark.read.parquet(layout).first()["buckets"])
-
-    def _fix_bucket_count(self, changes: DataFrame) -> None:
-        if self._stored_bucket_count() is not None:
-            return
-        n = self._requested
-        if n is None:
-            rows = changes.count()
-            n = min(MAX_BUCKETS, max(1, -(-rows // PAIRS_PER_BUCKET)))
-        self.spark.createDataFrame([(int(n),)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/layout"
-        )
-        self._buckets = int(n)
+    def bucket_of(self, key: Column, buckets: int | None = None) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(buckets or self.buckets)).cast("int")
 
-    # ------------------------------------------------------------ layout
-
-    def bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def _dir(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
-
-    def latest(self, below: int | None = None) -> int | None:
-        return latest_committed(self.spark, f"{self.root}/manifest", below=below)
+    def _path(self, table: str, buckets: int | None = None) -> str:
+        return f"{self.root}/parts={buckets or self.buckets}/{table}"
 
-    def _manifest(self, version: int | None) -> list[tuple[str, int, int]]:
-        if version is None:
-            return []
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._dir("manifest", version)).collect()
-        return [(r["table"], r["bucket"], r["version"]) for r in rows]
+    def _changes(self, buckets: int | None = None) -> BatchTable:
+        return BatchTable(self.spark, self._path(CHANGES, buckets), _with_bucket(self._schema("pairs")), ["bucket"])
 
-    def truncate_mark(self, version: int | None = None) -> dt.datetime | None:
-        version = self.latest() if version is None else version
-        if version is None:
-            return None
-        row = self.spark.read.parquet(self._dir("marks", version)).first()
-        return None if row is None else row["t"]
-
-    # ------------------------------------------------------------ reading
+    @property
+    def _truncates(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/truncates", T.StructType([T.StructField("t", T.TimestampType())]))
 
     _schemas: dict[str, T.StructType] = {}
 
     def _schema(self, table: str) -> T.StructType:
         """Schema of a stored table, derived once from the plans that produce it."""
-        if table not in DimensionState._schemas:
-            DimensionState._schemas[table] = self._derive_schema(table)
+        if not DimensionState._schemas:
+            pairs = cdc.change_pairs(self.spark.createDataFrame([], CUSTOMER_FEED_SCHEMA))
+            DimensionState._schemas = {
+                "pairs": pairs.schema,
+                "scd1": cdc.scd1_state_from_pairs(pairs).schema,
+                "scd2": cdc.scd2_from_pairs(pairs).schema,
+            }
         return DimensionState._schemas[table]
 
-    def _derive_schema(self, table: str) -> T.StructType:
-        empty_feed = self.spark.createDataFrame([], _feed_schema())
-        pairs = cdc.change_pairs(empty_feed)
-        return {
-            "pairs": pairs,
-            "scd1": cdc.scd1_state_from_pairs(pairs),
-            "scd2": cdc.scd2_from_pairs(pairs),
-            "scd2_deletes": cdc.scd2_from_pairs(pairs, deletes=True),
-            "current": cdc.current_from_pairs(pairs),
-        }[table].schema
-
-    def read(self, table: str, version: int | None = None, buckets: set[int] | None = None) -> DataFrame:
-        """A table of the given (default: newest committed) version, optionally some buckets only."""
+    # ------------------------------------------------------------ reading
+
+    def latest(self) -> int:
+        """The newest batch that brought a change, -1 if none did."""
+        batches = glob_folders(self.spark, f"{self._path(CHANGES)}/bucket=*/{FLOW}=*/{BATCH}=*")
+        return max((int(partition_value(b, BATCH)) for b in batches), default=-1)
+
+    def buckets_changed_after(self, batch: int) -> list[int]:
+        """Buckets in which batches newer than ``batch`` changed a key."""
+        folders = glob_folders(self.spark, f"{self._path(CHANGES)}/bucket=*/{FLOW}=*/{BATCH}=*")
+        return sorted({int(partition_value(f, "bucket")) for f in folders if int(partition_value(f, BATCH)) > batch})
+
+    def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """``scd1``, ``scd2``, ``current`` (its open versions) or ``scd2_deletes``, optionally some buckets only."""
         if table == "scd2_deletes":
-            return cdc.scd2_from_pairs(self.read("pairs", version, buckets), deletes=True)
-        version = self.latest() if version is None else version
-        paths = [
-            f"{self._dir(t, v)}/bucket={b}"
-            for t, b, v in self._manifest(version)
-            if t == table and (buckets is None or b in buckets)
-        ]
+            return cdc.scd2_from_pairs(self._merged_changes(buckets), deletes=True)
+        if table == "current":
+            return self.read("scd2", buckets).where(F.col(END_AT).isNull())
         schema = self._schema(table)
-        if not paths:
+        path = self._path(table)
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        stored = self.spark.read.schema(_with_bucket(schema)).parquet(path)
+        return _only(stored, buckets).select(*schema.fieldNames())
 
-    def customer_scd1(self, version: int | None = None) -> DataFrame:
+    def _merged_changes(self, buckets: list[int] | None = None) -> DataFrame:
+        return cdc.merge_pairs(_only(self._changes().read(), buckets).drop("bucket"))
+
+    def truncate_mark(self) -> dt.datetime | None:
+        return self._truncates.read().agg(F.max("t")).first()[0]
+
+    def customer_scd1(self) -> DataFrame:
         """The visible type 1 table: tombstones and truncated keys hidden."""
-        version = self.latest() if version is None else version
-        state = self.read("scd1", version)
-        mark = self.truncate_mark(version)
-        keep = ~F.col("_is_delete")
-        if mark is not None:
-            keep = keep & (F.col(SEQUENCE) > F.lit(mark).cast("timestamp"))
-        return state.where(keep).select(*cdc.SCD1_COLUMNS)
+        return cdc.visible_scd1(self.read("scd1"), self._truncates.read().agg(F.max("t")))
 
     # ------------------------------------------------------------ writing
 
-    def apply(self, changes: DataFrame, version: int) -> dict:
-        """Merge a batch of feed rows into the state as ``version``; returns counts."""
-        self._fix_bucket_count(changes)
-        base = self.latest(below=version)
-        manifest = self._manifest(base)
-        # With no stored state there is nothing to merge: the batch's pairs are the new state.
-        incoming_dir = self._dir("incoming" if manifest else "pairs", version)
-        marks = Observation(f"truncate_mark_{uuid.uuid4().hex}")
-        observed = changes.observe(
-            marks, F.max(F.when(cdc.is_truncate() & F.col(SEQUENCE).isNotNull(), F.col(SEQUENCE))).alias("t")
-        )
-        pairs = cdc.change_pairs(observed).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-        _together_by_bucket(pairs).write.mode("overwrite").partitionBy("bucket").parquet(incoming_dir)
-        touched = sorted(int(n.split("=", 1)[1]) for n in list_children(self.spark, incoming_dir) if n.startswith("bucket="))
-
-        pair_schema = self._schema("pairs")
-        old_paths = [
-            f"{self._dir('pairs', v)}/bucket={b}" for t, b, v in manifest if t == "pairs" and b in touched
-        ]
-        names = pair_schema.fieldNames()
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Take in a batch of feed rows and derive the dimensions of the keys' buckets again."""
+        pairs = cdc.change_pairs(changes).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
+        self._changes().write(_together_by_bucket(pairs), CHANGES, batch)
+        truncates = changes.where(cdc.is_truncate()).agg(F.max(SEQUENCE).alias("t")).where("t is not null")
+        self._truncates.write(truncates, CHANGES, batch)
+        touched = [int(partition_value(f, "bucket")) for f in self._changes().batch_folders(CHANGES, batch)]
         if touched:
-            if manifest:
-                parts = [self.spark.read.schema(pair_schema).parquet(incoming_dir).select(*names)]
-                if old_paths:
-                    parts.append(self.spark.read.schema(pair_schema).parquet(*old_paths).select(*names))
-                merged = cdc.merge_pairs(*parts).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-                _together_by_bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(
-                    self._dir("pairs", version)
-                )
-            with_bucket = T.StructType(list(pair_schema.fields) + [T.StructField("bucket", T.IntegerType())])
-            stored = self.spark.read.schema(with_bucket).parquet(
-                self._dir("pairs", version)
-            )
-            derived = {
-                "scd1": cdc.scd1_state_from_pairs(stored),
-                "scd2": cdc.scd2_from_pairs(stored),
-                "current": cdc.current_from_pairs(stored),
-            }
-            for table, df in derived.items():
-                with_bucket = df.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-                _together_by_bucket(with_bucket).write.mode("overwrite").partitionBy("bucket").parquet(
-                    self._dir(table, version)
-                )
-
-        old_mark = self.truncate_mark(base) if base is not None else None
-        batch_mark = marks.get.get("t")
-        known = [m for m in (old_mark, batch_mark) if m is not None]
-        self.spark.createDataFrame([(max(known) if known else None,)], "t timestamp").write.mode(
-            "overwrite"
-        ).parquet(self._dir("marks", version))
-
-        entries = [(t, b, v) for t, b, v in manifest if b not in touched]
-        for table in TABLES:
-            present = {
-                int(n.split("=", 1)[1])
-                for n in list_children(self.spark, self._dir(table, version))
-                if n.startswith("bucket=")
-            } if touched else set()
-            entries.extend((table, b, version) for b in sorted(present))
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._dir("manifest", version)
-        )
-        return {"touched_buckets": len(touched), "version": version}
-
-    def buckets_changed_after(self, version: int | None, table: str = "current") -> set[int]:
-        """Buckets of ``table`` whose files were written by a version newer than ``version``."""
-        latest = self.latest()
-        if latest is None:
-            return set()
-        return {
-            b for t, b, v in self._manifest(latest) if t == table and (version is None or v > version)
-        }
-
-    def dropped_buckets_after(self, version: int | None, table: str = "current") -> set[int]:
-        """Buckets that held rows at ``version`` but hold none now."""
-        if version is None:
-            return set()
-        before = {b for t, b, _ in self._manifest(version) if t == table}
-        now = {b for t, b, _ in self._manifest(self.latest()) if t == table}
-        return before - now
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/manifest")
+            held = self._changes().read().count()
+            if held > self.buckets * self.per_bucket:
+                self._grow(held)
+            else:
+                self._derive(touched)
+        write_text(self.spark, self._path("_READY"), "")
 
+    def _derive(self, buckets: list[int] | None) -> None:
+        merged = self._merged_changes(buckets)
+        for table, rows in (("scd1", cdc.scd1_state_from_pairs(merged)), ("scd2", cdc.scd2_from_pairs(merged))):
+            placed = rows.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
+            _together_by_bucket(placed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "bucket"
+            ).parquet(self._path(table))
 
-def _together_by_bucket(df: DataFrame) -> DataFrame:
-    """Route each bucket's rows to one task, or to several when the bucket is large."""
-    return df.hint("rebalance", "bucket")
+    def _grow(self, held: int) -> None:
+        """Deal all changes into more buckets and derive every dimension there."""
+        wanted = self.buckets
+        while held > wanted * self.per_bucket:
+            wanted *= GROWTH
+        stored = self._changes().read(keep_partitions=True)
+        dealt = stored.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY), wanted))
+        self._changes(wanted).write_partitions(_together_by_bucket(dealt))
+        self._buckets = wanted
+        self._derive(None)
+
+
+def _only(stored: DataFrame, buckets: list[int] | None) -> DataFrame:
+    return stored if buckets is None else stored.where(F.col("bucket").isin(buckets))
 
 
-def _feed_schema() -> T.StructType:
-    from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
 
-    return CUSTOMER_FEED_SCHEMA
+
+def _together_by_bucket(df: DataFrame) -> DataFrame:
+    """Route each bucket's rows to one task, or to several when the bucket is large."""
+    return df.hint("rebalance", "bucket")
 
 
 def dimension_sizes_by_run(spark: SparkSession, changes: DataFrame, root: str, batch: str = "batch") -> DataFrame:
     """Apply numbered change batches one after another as separate runs; size the dimensions after each.
 
     The list of batch numbers is collected (one value per batch); each batch
-    is merged into the stored state as its own version, then the stored
+    is merged into the stored state as its own run, then the stored
     tables are counted. Columns: the batch number, its change rows, and the
     row counts of type 1, type 2, open type 2, delete-aware type 2 and its
     open rows.
@@ -267,23 +179,14 @@ def dimension_sizes_by_run(spark: SparkSession, changes: DataFrame, root: str, b
     state = DimensionState(spark, root)
     numbers = [r[0] for r in changes.select(batch).distinct().orderBy(batch).collect()]
     rows = []
-    for version, number in enumerate(numbers):
+    for run, number in enumerate(numbers):
         part = changes.where(F.col(batch) == F.lit(number)).drop(batch)
         n_changes = part.count()
-        state.apply(part, version)
-        scd2 = state.read("scd2", version)
-        deletes = state.read("scd2_deletes", version)
-        rows.append(
-            (
-                number,
-                n_changes,
-                state.customer_scd1(version).count(),
-                scd2.count(),
-                state.read("current", version).count(),
-                deletes.count(),
-                deletes.where(F.col("__END_AT").isNull()).count(),
-            )
-        )
+        state.apply(part, run)
+        is_open = F.count_if(F.col(END_AT).isNull())
+        scd2 = state.read("scd2").agg(F.count("*"), is_open).first()
+        deletes = state.read("scd2_deletes").agg(F.count("*"), is_open).first()
+        rows.append((number, n_changes, state.customer_scd1().count(), *scd2, *deletes))
     schema = (
         f"{batch} int, changes bigint, scd1_rows bigint, scd2_rows bigint, scd2_open bigint, "
         "scd2_delete_rows bigint, scd2_delete_open bigint"

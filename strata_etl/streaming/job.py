@@ -60,7 +60,7 @@ from strata_etl.sources.landing import parse_order_files, read_order_files, stre
 from strata_etl.sources.tables import InputPaths, list_children, path_exists, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
-from strata_etl.streaming.silver import SilverStore, gold_from_partials
+from strata_etl.streaming.silver import OrderSource, SilverTable
 from strata_etl.streaming.store import BatchTable, describe_table, read_text, write_text
 
 CUSTOMER_FLOW = "customers"
@@ -113,7 +113,6 @@ class LayeredJob:
         buckets: int | None = None,
         max_files_per_trigger: int | None = 1000,
         landing_folder: bool = False,
-        silver_max_deltas: int = 8,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -125,7 +124,6 @@ class LayeredJob:
         self.buckets = buckets
         self.max_files_per_trigger = max_files_per_trigger
         self.landing_folder = landing_folder
-        self.silver_max_deltas = silver_max_deltas
         self.events = EventLog(spark, f"{self.root}/event_log", self.pipeline_id, pipeline_name)
         self.generation = self._current_generation()
 
@@ -160,8 +158,7 @@ class LayeredJob:
 
     def _derive_silver_schema(self) -> T.StructType:
         fields = {f.name: f for f in _FLAGGED_SCHEMA.fields}
-        empty_state = DimensionState(self.spark, f"{self._gen_root}/state/customers", self.buckets)
-        for f in empty_state._schema("current").fields:
+        for f in self.dimensions.read("current").schema.fields:
             fields.setdefault(f.name, f)
         cols = FLAGGED_COLUMNS + SCD2_COLUMNS
         return T.StructType([fields[c] for c in cols] + [T.StructField(INSERT_DATE, T.TimestampType())])
@@ -176,10 +173,8 @@ class LayeredJob:
         return self._dimensions[1]
 
     @property
-    def silver(self) -> SilverStore:
-        return SilverStore(
-            self.spark, f"{self._gen_root}/tables/orders_silver", self._silver_schema(), self.silver_max_deltas
-        )
+    def silver(self) -> SilverTable:
+        return SilverTable(self.spark, f"{self._gen_root}/tables/orders_silver", self._silver_schema(), self.dimensions)
 
     def _checkpoint(self, flow: str) -> str:
         return f"{self._gen_root}/checkpoints/{flow}"
@@ -230,10 +225,14 @@ class LayeredJob:
                 (FILES_FLOW, self._landing_stream(), self._files_batch),
             ]
         )
-        self.silver.refresh(self.table("orders_flagged"), self.dimensions)
+        self._refresh_results()
+        return RunResult(update_id, self.generation, self._batches)
+
+    def _refresh_results(self) -> None:
+        """Bring silver up to date, and gold if silver or the status list changed."""
+        self.silver.refresh(OrderSource(self.table("orders_flagged"), {QUARANTINE_FLAG: "false"}))
         if read_text(self.spark, self._gold_mark) != self._gold_source():
             self._refresh_gold()
-        return RunResult(update_id, self.generation, self._batches)
 
     def _landing_stream(self) -> DataFrame:
         """Landing files as a stream: rows of a landing table, or names of the CSV files of a folder."""
@@ -337,11 +336,11 @@ class LayeredJob:
 
     def _gold_source(self) -> str:
         """What gold is built from: the silver version and the status list."""
-        return json.dumps({"silver": self.silver.latest(), "statuses": self.statuses})
+        return json.dumps({"silver": self.silver.state(), "statuses": self.statuses})
 
     def _refresh_gold(self) -> None:
         now = F.current_timestamp()
-        by_segment, by_status = gold_from_partials(self.silver.partials())
+        by_segment, by_status = self.silver.gold()
         by_segment.withColumn(INSERT_DATE, now).coalesce(1).write.mode("overwrite").parquet(
             self.gold_path("gold_by_segment")
         )
@@ -375,6 +374,8 @@ class LayeredJob:
             return self.read_gold(name)
         if name == "orders_silver":
             return self.silver.read()
+        if name == "reenriched_orders":
+            return self.silver.reenriched.read()
         return self.table(name).read()
 
     def register_views(self, prefix: str = "") -> list[str]:

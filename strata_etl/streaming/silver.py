@@ -1,174 +1,161 @@
 """Silver kept equal to valid orders joined to the *current* dimension.
 
-Silver rows are stored by customer-key bucket, with the same hash as the
-dimension state, so the rows of bucket ``b`` depend only on bucket ``b`` of
-the dimension. A refresh
-
-* appends the enriched rows of newly arrived valid orders as a delta file set
-  of their bucket, and
-* rewrites a bucket in full when the dimension changed inside it since the
-  last refresh (its orders are re-joined to the new versions), and
-* merges a bucket's deltas into one file set once it has collected
-  ``max_deltas`` file sets, keeping its base file set as it is.
-
-Every written file set gets a small partial aggregate per (status, segment);
-gold is the sum of the partials of the live file sets, so a refresh never
-rescans silver. A manifest per version lists the live ``(bucket, version)``
-file sets, the micro-batches already incorporated and the dimension version
-silver was built against; it is written last and is the commit point.
+Silver is an ordinary table partitioned by customer bucket, flow and
+micro-batch::
+
+    <root>/parts=<n>/rows/bucket=<b>/_flow=<f>/_batch_id=<v>/      enriched orders
+    <root>/parts=<n>/totals/...                                    their counts and sales per status and segment
+
+A refresh enriches the orders of new micro-batches and, where the dimension has
+changed, looks up which stored orders carry outdated customer values. Only the
+partitions that hold such orders are written again. The outdated orders are kept
+with their old and new values in ``reenriched_orders``, one partition per refresh.
+Gold is the sum of the totals, so no refresh rescans silver.
+
+Every write replaces whole partitions. ``_progress.json`` is written last; a refresh
+that stopped while it replaced partitions is repeated from the valid orders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata_etl.functions.schemas import FLAGGED_COLUMNS, SALES_TYPE
+from strata_etl.functions.schemas import CUSTOMER_COLUMNS, FLAGGED_COLUMNS, INGESTED_AT, SOURCE_FILE, START_AT
 from strata_etl.operators import aggregate, enrich
-from strata_etl.sources.tables import list_children
 from strata_etl.streaming.cdc_state import DimensionState
-from strata_etl.streaming.store import BATCH, FLOW, BatchTable, latest_committed
+from strata_etl.streaming.store import BATCH, FLOW, BatchTable, glob_folders, partition_value, read_text, write_text
 
-MANIFEST_SCHEMA = "kind string, bucket int, version bigint, flow string, batch bigint"
+PARTITION = ["bucket", FLOW, BATCH]
+TOTALS_SCHEMA = "o_orderstatus string, c_mktsegment string, orders_count bigint, sales_sum decimal(28,2), bucket int"
+# What an order takes from its customer's current version.
+ENRICHMENT = [*CUSTOMER_COLUMNS, START_AT]
+REENRICHED_SCHEMA = (
+    "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(18,2), _ingested_at timestamp, "
+    "_source_file string, old_mktsegment string, new_mktsegment string, old_start_at timestamp, new_start_at timestamp, "
+    "bucket int, order_flow string, order_batch bigint"
+)
 
 
-class SilverStore:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, max_deltas: int = 8):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.max_deltas = max_deltas
+@dataclass
+class OrderSource:
+    """A table whose micro-batches bring orders to silver, and the partition values of those that count."""
 
-    def _dir(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v={version}"
+    table: BatchTable
+    values: dict[str, str]
 
-    def latest(self) -> int | None:
-        return latest_committed(self.spark, f"{self.root}/manifest")
+    def batches(self) -> list[tuple[str, int]]:
+        """Flow and number of every stored micro-batch with such orders."""
+        folders = glob_folders(self.table.spark, f"{self.table.folder_of(**self.values)}/{FLOW}=*/{BATCH}=*")
+        return [(partition_value(f, FLOW), int(partition_value(f, BATCH))) for f in folders]
 
-    def _manifest(self, version: int | None) -> list:
-        if version is None:
-            return []
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._dir("manifest", version)).collect()
+    def read(self, batches: list[tuple[str, int]]) -> DataFrame:
+        folders = [f for flow, batch in batches for f in self.table.batch_folders(flow, batch, **self.values)]
+        return self.table.read_folders(folders).select(*FLAGGED_COLUMNS, FLOW, BATCH)
 
-    def _paths(self, kind: str, entries) -> list[str]:
-        return [f"{self._dir(kind, r['version'])}/bucket={r['bucket']}" for r in entries if r["kind"] == "files"]
 
-    def read(self) -> DataFrame:
-        paths = self._paths("data", self._manifest(self.latest()))
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def partials(self) -> DataFrame:
-        entries = self._manifest(self.latest())
-        schema = "o_orderstatus string, c_mktsegment string, orders_count bigint, sales_sum decimal(28,2)"
-        paths = self._paths("partials", entries)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def refresh(
-        self,
-        flagged: BatchTable,
-        dims: DimensionState,
-        clock: Callable[[], Column] = F.current_timestamp,
-    ) -> int:
-        """Bring silver up to date; returns the number of file sets written."""
-        base = self.latest()
-        entries = self._manifest(base)
-        live = [(r["bucket"], r["version"]) for r in entries if r["kind"] == "files"]
-        done = {(r["flow"], r["batch"]) for r in entries if r["kind"] == "batch"}
-        dim_seen = next((r["version"] for r in entries if r["kind"] == "dimension"), None)
-        dim_now = dims.latest()
-
-        stored = _stored_batches(self.spark, flagged.path)
-        pending = sorted(stored - done)
-        changed = dims.buckets_changed_after(dim_seen) | dims.dropped_buckets_after(dim_seen)
-        counts: dict[int, int] = {}
-        base_of: dict[int, int] = {}
-        for b, v in live:
-            counts[b] = counts.get(b, 0) + 1
-            base_of[b] = min(v, base_of.get(b, v))
-        # A bucket whose customers changed is re-joined in full; a bucket with
-        # too many deltas has only its deltas merged, its base file set is kept.
-        rewrite = changed & set(counts)
-        compact = {b for b, n in counts.items() if n >= self.max_deltas} - rewrite
-        replaced = [(b, v) for b, v in live if b in rewrite or (b in compact and v != base_of[b])]
-        if not pending and not replaced and dim_seen == dim_now:
-            return 0
-
-        version = (base + 1) if base is not None else 0
-        bucket = dims.bucket_of(F.col("o_custkey"))
-        new_valid = self._pending_valid(flagged, pending).withColumn("bucket", bucket)
-        parts = [new_valid]
-        old_paths = [f"{self._dir('data', v)}/bucket={b}" for b, v in replaced]
-        if old_paths:
-            old = self.spark.read.schema(self.schema).parquet(*old_paths).select(*FLAGGED_COLUMNS)
-            parts.append(old.withColumn("bucket", bucket))
-        orders = parts[0]
-        for p in parts[1:]:
-            orders = orders.unionByName(p)
-
-        current = dims.read("current")
-        small = enrich.dimension_fits_broadcast(current)
-        silver = enrich.enrich_orders(orders, current, clock=clock, broadcast_dimension=small)
-        silver = silver.withColumn("bucket", bucket)
-        data_dir = self._dir("data", version)
-        # A bucket goes to one task, or to several when it is large.
-        silver.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(data_dir)
-
-        written = self.spark.read.schema(_with_bucket(self.schema)).parquet(data_dir)
-        partial = written.groupBy("bucket", "o_orderstatus", "c_mktsegment").agg(
-            F.count("o_orderkey").cast("bigint").alias("orders_count"),
-            F.sum("o_totalprice").cast(SALES_TYPE).alias("sales_sum"),
-        )
-        partial.coalesce(1).write.mode("overwrite").partitionBy("bucket").parquet(self._dir("partials", version))
-
-        new_sets = {int(n.split("=", 1)[1]) for n in list_children(self.spark, data_dir) if n.startswith("bucket=")}
-        kept = [(b, v) for b, v in live if (b, v) not in set(replaced)]
-        rows = [("files", b, v, None, None) for b, v in kept + [(b, version) for b in sorted(new_sets)]]
-        rows += [("batch", None, None, f, bid) for f, bid in sorted(done | set(pending))]
-        rows.append(("dimension", None, dim_now, None, None))
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._dir("manifest", version)
-        )
-        return len(new_sets)
-
-    def _pending_valid(self, flagged: BatchTable, pending: list[tuple[str, int]]) -> DataFrame:
-        """Valid rows of the pending micro-batches, read from their own folders."""
-        folders = [
-            f for flow, batch in pending for f in flagged.batch_folders(flow, batch, _is_quarantined="false")
-        ]
-        return flagged.read_folders(folders).select(*FLAGGED_COLUMNS)
+class SilverTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, dimensions: DimensionState):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.dimensions = dimensions
 
+    @property
+    def _folder(self) -> str:
+        return f"{self.root}/parts={self.dimensions.buckets}"
 
-def gold_from_partials(partials: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Gold by segment and by (status, segment) from partial aggregates."""
-    return (
-        aggregate.sum_totals(partials, "c_mktsegment"),
-        aggregate.sum_totals(partials, "o_orderstatus", "c_mktsegment"),
-    )
+    def _table(self, name: str, schema: T.StructType) -> BatchTable:
+        return BatchTable(self.spark, f"{self._folder}/{name}", schema, ["bucket"])
 
+    @property
+    def _rows(self) -> BatchTable:
+        return self._table("rows", T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())]))
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+    @property
+    def _totals(self) -> BatchTable:
+        return self._table("totals", T.StructType.fromDDL(TOTALS_SCHEMA))
 
+    @property
+    def reenriched(self) -> BatchTable:
+        """Orders whose customer values a refresh brought up to date, one micro-batch per refresh."""
+        return BatchTable(self.spark, f"{self.root}/reenriched_orders", T.StructType.fromDDL(REENRICHED_SCHEMA))
 
-def _stored_batches(spark: SparkSession, flagged_path: str) -> set[tuple[str, int]]:
-    """(flow, batch) pairs with valid rows in the flagged table, from its folder names."""
-    out = set()
-    valid = f"{flagged_path}/_is_quarantined=false"
-    for flow_dir in list_children(spark, valid):
-        if not flow_dir.startswith(f"{FLOW}="):
-            continue
-        flow = flow_dir.split("=", 1)[1]
-        for batch_dir in list_children(spark, f"{valid}/{flow_dir}"):
-            if batch_dir.startswith(f"{BATCH}="):
-                out.add((flow, int(batch_dir.split("=", 1)[1])))
-    return out
+    def state(self) -> str | None:
+        """What silver holds: the last micro-batch of every flow and of the dimension."""
+        return read_text(self.spark, f"{self._folder}/_progress.json")
 
+    def _save(self, done: dict, dimension: int, replacing: bool) -> None:
+        body = json.dumps({"done": done, "dimension": dimension, "replacing": replacing}, sort_keys=True)
+        write_text(self.spark, f"{self._folder}/_progress.json", body)
 
-__all__ = ["SilverStore", "gold_from_partials"]
+    def read(self) -> DataFrame:
+        return self._rows.read().select(*self.schema.fieldNames())
+
+    def gold(self) -> tuple[DataFrame, DataFrame]:
+        """Order counts and sales per segment, and per status and segment."""
+        totals = self._totals.read()
+        return aggregate.sum_totals(totals, "c_mktsegment"), aggregate.sum_totals(totals, "o_orderstatus", "c_mktsegment")
+
+    # ------------------------------------------------------------ refreshing
+
+    def refresh(self, *sources: OrderSource) -> None:
+        """Bring silver up to date with new orders and changed customers."""
+        progress = json.loads(self.state() or "{}")
+        if progress.get("replacing"):
+            progress = {}
+        done, seen = progress.get("done", {}), progress.get("dimension", -1)
+        pending = [(s, [b for b in s.batches() if b[1] > done.get(b[0], -1)]) for s in sources]
+        now = self.dimensions.latest()
+        if progress and now == seen and not any(batches for _, batches in pending):
+            return
+        outdated = self._find_outdated(seen, now) if progress else []
+        if outdated:
+            self._save(done, seen, replacing=True)
+            self._replace(self._rows.read_folders(outdated), self.dimensions.buckets_changed_after(seen))
+            self._sum_up(outdated)
+        for source, batches in pending:
+            if batches:
+                self._replace(source.read(batches))
+                self._sum_up([f for flow, batch in batches for f in self._rows.batch_folders(flow, batch)])
+            for flow, batch in batches:
+                done[flow] = max(batch, done.get(flow, -1))
+        self._save(done, now, replacing=False)
+
+    def _find_outdated(self, seen: int, now: int) -> list[str]:
+        """Record the stored orders whose customer changed since ``seen``; returns the partitions that hold them."""
+        buckets = self.dimensions.buckets_changed_after(seen)
+        if not buckets:
+            return []
+        stored = self._rows.read(keep_partitions=True).where(F.col("bucket").isin(buckets))
+        current = self.dimensions.read("current", buckets).select(F.struct(*ENRICHMENT).alias("new"))
+        both = stored.join(current, stored["o_custkey"] == F.col("new.c_custkey"), "left")
+        values = lambda of: F.struct(*(of(c) for c in ENRICHMENT))
+        changed = ~values(F.col).eqNullSafe(values(lambda c: F.col(f"new.{c}")))
+        outdated = both.where(changed).select(
+            "o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", INGESTED_AT, SOURCE_FILE,
+            F.col("c_mktsegment").alias("old_mktsegment"), F.col("new.c_mktsegment").alias("new_mktsegment"),
+            F.col(START_AT).alias("old_start_at"), F.col(f"new.{START_AT}").alias("new_start_at"),
+            "bucket", F.col(FLOW).alias("order_flow"), F.col(BATCH).alias("order_batch"),
+        )
+        self.reenriched.write(outdated, "silver", now)
+        places = self.reenriched.read_batch("silver", now).select("bucket", "order_flow", "order_batch").distinct()
+        # At most one row per partition of silver.
+        return [f for p in places.collect() for f in self._rows.batch_folders(p["order_flow"], p["order_batch"], bucket=p["bucket"])]
+
+    def _replace(self, orders: DataFrame, buckets: list[int] | None = None) -> None:
+        """Write the partitions of the given orders, joined to the current versions (of some buckets)."""
+        current = self.dimensions.read("current", buckets)
+        enriched = enrich.enrich_orders(orders.select(*FLAGGED_COLUMNS, FLOW, BATCH), current, keep=[FLOW, BATCH])
+        placed = enriched.withColumn("bucket", self.dimensions.bucket_of(F.col("o_custkey")))
+        # A partition goes to one task, or to several when it is large.
+        self._rows.write_partitions(placed.hint("rebalance", *PARTITION))
+
+    def _sum_up(self, folders: list[str]) -> None:
+        """Replace the totals of the given partitions of silver."""
+        rows = self._rows.read_folders(folders)
+        self._totals.write_partitions(aggregate.order_totals(rows, *PARTITION, "o_orderstatus", "c_mktsegment"))

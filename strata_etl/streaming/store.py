@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata_etl.sources.tables import list_children, path_exists
+from strata_etl.sources.tables import path_exists
 
 FLOW = "_flow"
 BATCH = "_batch_id"
@@ -39,11 +39,14 @@ class BatchTable:
         return T.StructType(fields)
 
     def write(self, df: DataFrame, flow: str, batch_id: int) -> None:
-        out = df.select(*self.schema.fieldNames()).withColumns(
-            {FLOW: F.lit(flow), BATCH: F.lit(batch_id).cast("bigint")}
-        )
+        """Write the rows of one micro-batch, replacing what an earlier attempt left."""
+        self.write_partitions(df.withColumns({FLOW: F.lit(flow), BATCH: F.lit(batch_id).cast("bigint")}))
+
+    def write_partitions(self, df: DataFrame) -> None:
+        """Replace every partition that ``df``, which names flow and micro-batch, has rows for."""
         (
-            out.write.mode("overwrite")
+            df.select(*self.stored_schema.fieldNames())
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, FLOW, BATCH)
             .parquet(self.path)
@@ -51,9 +54,11 @@ class BatchTable:
 
     def batch_folders(self, flow: str, batch_id: int, **values) -> list[str]:
         """Existing folders of one batch (one per value combination of the other partition columns)."""
-        prefix = "/".join(f"{c}={values[c]}" if c in values else f"{c}=*" for c in self.partition_by)
-        pattern = "/".join(p for p in (self.path, prefix, f"{FLOW}={flow}", f"{BATCH}={batch_id}") if p)
-        return glob_folders(self.spark, pattern)
+        return glob_folders(self.spark, f"{self.folder_of(**values)}/{FLOW}={flow}/{BATCH}={batch_id}")
+
+    def folder_of(self, **values) -> str:
+        """The folder, or a pattern of those, above the flows of the given partition values."""
+        return "/".join([self.path, *(f"{c}={values.get(c, '*')}" for c in self.partition_by)])
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """Rows of the given batch folders, partition values restored from the folder names."""
@@ -81,6 +86,11 @@ def glob_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else sorted(str(st.getPath().toString()) for st in found if st.isDirectory())
 
 
+def partition_value(folder: str, column: str) -> str:
+    """The value of a partition column in a folder's path."""
+    return next(part for part in reversed(folder.split("/")) if part.startswith(f"{column}=")).split("=", 1)[1]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the cluster's file system (not the local disk of the Spark driver)."""
     jvm = spark.sparkContext._jvm
@@ -94,9 +104,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, None if it does not exist."""
     if not path_exists(spark, path):
         return None
-    return "\n".join(r.value for r in spark.read.option("wholetext", True).text(path).collect())
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    source = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
 
 
 def describe_table(spark: SparkSession, path: str, comment: str, quality: str) -> None:
@@ -109,23 +126,3 @@ def describe_table(spark: SparkSession, path: str, comment: str, quality: str) -
 
     body = json.dumps({"comment": comment, "properties": {"quality": quality}}, sort_keys=True)
     write_text(spark, f"{path.rstrip('/')}/_table.json", body)
-
-
-def latest_committed(spark: SparkSession, folder: str, prefix: str = "v=", below: int | None = None) -> int | None:
-    """Greatest committed version ``v=<n>`` under ``folder`` (optionally below a bound).
-
-    A version counts once Spark has committed its write (its ``_SUCCESS`` marker exists).
-    """
-    versions = []
-    for name in list_children(spark, folder):
-        if not name.startswith(prefix):
-            continue
-        try:
-            n = int(name[len(prefix):])
-        except ValueError:
-            continue
-        if below is not None and n >= below:
-            continue
-        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            versions.append(n)
-    return max(versions) if versions else None

@@ -192,8 +192,8 @@ def test_event_log_feeds_the_quality_reports(spark):
     assert sorted(json.loads(r["details"])["create_update"]["full_refresh"] for r in created) == [False, True]
 
 
-def test_silver_deltas_are_merged_and_stay_correct(spark):
-    """Orders arriving over many runs: deltas are merged, silver equals the batch result."""
+def test_orders_of_many_runs_equal_one(spark):
+    """Orders arriving over many runs: silver equals the batch result."""
     src = os.path.join(data_dir(), "sf0.001")
     full = LayerInputs.read(spark, InputPaths.in_folder(src))
     root = tempfile.mkdtemp(prefix="deltas-")
@@ -202,7 +202,7 @@ def test_silver_deltas_are_merged_and_stay_correct(spark):
         order_landing=os.path.join(src, "order_landing.parquet"),
         customer_feed=os.path.join(src, "customer_feed.parquet"),
     )
-    job = LayeredJob(spark, paths, f"{root}/job", statuses="F,O", buckets=1, silver_max_deltas=2)
+    job = LayeredJob(spark, paths, f"{root}/job", statuses="F,O", buckets=1)
     cuts = ["1900-01-01", "2024-03-02", "2024-03-05", "2024-03-08", "2024-03-11", "2100-01-01"]
     for lo, hi in zip(cuts, cuts[1:]):
         part = full.order_feed.where(
@@ -210,8 +210,6 @@ def test_silver_deltas_are_merged_and_stay_correct(spark):
         )
         part.write.mode("append").parquet(paths.order_feed)
         job.run()
-        entries = [r for r in job.silver._manifest(job.silver.latest()) if r["kind"] == "files"]
-        assert len(entries) <= 2
     batch = Layers(full, statuses="F,O")
     assert rows_of(job.read_layer("orders_silver").drop("_insert_date")) == rows_of(batch.orders_silver.drop("_insert_date"))
     assert rows_of(job.read_gold().drop("_insert_date")) == rows_of(batch.gold_by_segment.drop("_insert_date"))
