@@ -122,6 +122,49 @@ def quality_history(events: DataFrame) -> DataFrame:
     )
 
 
+def update_outcomes(events: DataFrame) -> DataFrame:
+    """Per update: when it was created and last heard of, its final state and the flows that failed."""
+    is_type = lambda name: F.col("event_type") == name
+    state = F.when(is_type("update_progress"), F.get_json_object("details", "$.update_progress.state"))
+    failed = is_type("flow_progress") & (F.get_json_object("details", "$.flow_progress.status") == "FAILED")
+    return (
+        events.where(F.col("origin.update_id").isNotNull())
+        .groupBy("pipeline_id", F.col("origin.update_id").alias("update_id"))
+        .agg(
+            F.min(F.when(is_type("create_update"), F.col("timestamp"))).alias("created_at"),
+            F.max("timestamp").alias("ended_at"),
+            # The newest event with a state; equal times go to the greatest id.
+            F.max(F.when(state.isNotNull(), F.struct("timestamp", "id", state.alias("state"))))["state"].alias("state"),
+            F.array_sort(F.collect_set(F.when(failed, F.col("origin.flow_name")))).alias("failed_flows"),
+        )
+        .where(F.col("created_at").isNotNull())
+    )
+
+
+def flow_run_times(events: DataFrame) -> DataFrame:
+    """Duration and output of every finished flow run, beside the median duration of its flow."""
+    status = F.get_json_object("details", "$.flow_progress.status")
+    rows = F.get_json_object("details", "$.flow_progress.metrics.num_output_rows").try_cast("bigint")
+    run = ["pipeline_id", "update_id", "flow_name"]
+    runs = (
+        events.where(F.col("event_type") == "flow_progress")
+        .select("pipeline_id", "origin.update_id", "origin.flow_name", "timestamp", status.alias("status"), rows.alias("rows"))
+        .dropna(subset=run)
+        .groupBy(*run)
+        .agg(
+            F.min(F.when(F.col("status") == "QUEUED", F.col("timestamp"))).alias("queued_at"),
+            F.max(F.when(F.col("status") == "COMPLETED", F.col("timestamp"))).alias("completed_at"),
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("output_rows"),
+        )
+        .where("queued_at is not null and completed_at is not null")
+        .withColumn("run_seconds", (F.unix_micros("completed_at") - F.unix_micros("queued_at")) / 1e6)
+    )
+    usual = runs.groupBy("pipeline_id", "flow_name").agg(F.median("run_seconds").alias("usual_seconds"))
+    return runs.join(usual, ["pipeline_id", "flow_name"]).select(
+        *run, "queued_at", "completed_at", "run_seconds", "output_rows", "usual_seconds"
+    )
+
+
 def progress_details(
     outcomes: list[dict], output_rows: int | None = None, extra_metrics: dict | None = None
 ) -> str:

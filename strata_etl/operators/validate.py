@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata_etl.functions.schemas import SALES_TYPE
+from strata_etl.operators import aggregate
 
 
 def reconcile_status_counts(silver: DataFrame, per_status_gold: DataFrame) -> DataFrame:
@@ -98,3 +99,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def compare_with_silver(gold: DataFrame, silver: DataFrame, statuses: list[str]) -> DataFrame:
+    """Rows of the gold tables beside what silver says they should hold.
+
+    ``o_orderstatus`` names the table of a status, NULL the overall one. A row that
+    only one side has is kept, with NULL measures on the other.
+    """
+    by_status = aggregate.order_totals(silver, "o_orderstatus", "c_mktsegment")
+    overall = aggregate.sum_totals(by_status, "c_mktsegment").withColumn("o_orderstatus", F.lit(None).cast("string"))
+    due = overall.unionByName(by_status.where(F.col("o_orderstatus").isin(statuses)))
+    key = ["o_orderstatus", "c_mktsegment"]
+    side = lambda df, name: df.select(F.struct(*key).alias(f"{name}_key"), F.struct("orders_count", "sales_sum").alias(name))
+    both = side(gold, "gold").join(side(due, "silver"), F.col("gold_key").eqNullSafe(F.col("silver_key")), "full_outer")
+    return both.select(
+        F.coalesce("gold_key", "silver_key").alias("key"), "gold", "silver"
+    ).select(
+        "key.*",
+        F.col("gold.orders_count").alias("gold_orders"),
+        F.col("silver.orders_count").alias("silver_orders"),
+        F.col("gold.sales_sum").alias("gold_sales"),
+        F.col("silver.sales_sum").alias("silver_sales"),
+        F.col("gold").eqNullSafe(F.col("silver")).alias("matches"),
+    )

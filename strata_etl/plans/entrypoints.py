@@ -38,6 +38,8 @@ AS_OF_INSTANT = dt.datetime(2024, 3, 8, 12, 0, 0, tzinfo=UTC)
 INCREMENTAL_CUTOFF = dt.datetime(2024, 3, 8, 0, 0, 0, tzinfo=UTC)
 STATUS_LIST_CHECK = " F,O ,F,NA"
 APPEND_BATCH_ROWS = 10_000
+# Rules under which orders of any status are valid.
+LOOSE_ORDER_RULES = {name: rule for name, rule in ORDER_RULES.items() if name == "Valid Order Price"}
 
 
 def _inputs(spark: SparkSession, folder: str) -> LayerInputs:
@@ -352,6 +354,16 @@ def quality_history(spark, folder):
     return monitor.quality_history(_events(spark, folder))
 
 
+def update_outcomes(spark, folder):
+    """Final state, time span and failed flows of every pipeline update."""
+    return monitor.update_outcomes(_events(spark, folder))
+
+
+def flow_run_times(spark, folder):
+    """Duration of every finished flow run against its flow's usual time."""
+    return monitor.flow_run_times(_events(spark, folder))
+
+
 # ------------------------------------------------------------------ seeding and snapshots
 
 
@@ -420,6 +432,37 @@ def layered_job(spark: SparkSession, folder: str, statuses: str | None = None):
     return LayeredJob(spark, InputPaths.in_folder(folder), root, statuses=statuses)
 
 
+def _new_job(spark: SparkSession, paths: InputPaths, name: str, statuses: str | None = None):
+    """The incremental job over some inputs with tables of its own."""
+    from strata_etl.streaming.job import LayeredJob
+
+    return LayeredJob(spark, paths, job_folder(spark, f"runs/{name}-{uuid.uuid4().hex[:12]}"), statuses=statuses)
+
+
+def silver_reenrichment_audit(spark, folder, cutoff: dt.datetime = INCREMENTAL_CUTOFF):
+    """Stored orders whose customer's current version changed between a run at a cutoff and one over all input."""
+    inputs = _inputs(spark, folder)
+    root = job_folder(spark, f"runs/arrivals-{uuid.uuid4().hex[:12]}")
+    paths = InputPaths.in_folder(root)
+    job = _new_job(spark, paths, "audit")
+    for arrived in (inputs.arrived_by(cutoff), inputs.arrived_after(cutoff)):
+        for name in ("order_feed", "order_landing", "customer_feed"):
+            getattr(arrived, name).write.mode("append").parquet(getattr(paths, name))
+        job.run()
+    return job.read_layer("reenriched_orders").drop("bucket", "order_flow", "order_batch")
+
+
+def replay_rejected_orders(spark, folder, rules: dict[str, str] = LOOSE_ORDER_RULES):
+    """Sales per segment after rejected orders that pass looser rules were brought back."""
+    from strata_etl.streaming import replay
+
+    apply_job_settings(spark)
+    job = _new_job(spark, InputPaths.in_folder(folder), "replay")
+    job.run()
+    replay.replay_rejected(job, rules)
+    return replay.readmitted_sales(job)
+
+
 def end_to_end_refresh(spark, folder):
     """Run the layered job on whatever input arrived since its last run; return stored gold."""
     job = layered_job(spark, folder)

@@ -71,11 +71,16 @@ class LayerInputs:
 
     def arrived_by(self, cutoff) -> LayerInputs:
         """The inputs as they stood at ``cutoff``: rows and files that had arrived."""
-        c = F.lit(cutoff).cast(T.TimestampType())
+        return self._where(lambda arrival: arrival <= F.lit(cutoff).cast(T.TimestampType()))
+
+    def arrived_after(self, cutoff) -> LayerInputs:
+        return self._where(lambda arrival: arrival > F.lit(cutoff).cast(T.TimestampType()))
+
+    def _where(self, condition: Callable[[Column], Column]) -> LayerInputs:
         return LayerInputs(
-            order_feed=self.order_feed.where(F.col(INGESTED_AT) <= c),
-            order_landing=self.order_landing.where(F.col("arrived_at") <= c),
-            customer_feed=self.customer_feed.where(F.col(INGESTED_AT) <= c),
+            order_feed=self.order_feed.where(condition(F.col(INGESTED_AT))),
+            order_landing=self.order_landing.where(condition(F.col("arrived_at"))),
+            customer_feed=self.customer_feed.where(condition(F.col(INGESTED_AT))),
         )
 
 

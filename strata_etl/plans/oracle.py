@@ -569,6 +569,44 @@ GROUP BY ALL
 
 # ---------------------------------------------------------------- snapshots
 
+UPDATE_OUTCOMES_SQL = """
+WITH e AS (SELECT *, origin.update_id AS update_id FROM run_events WHERE origin.update_id IS NOT NULL),
+states AS (
+  SELECT pipeline_id, update_id, json_extract_string(details, '$.update_progress.state') AS state,
+         row_number() OVER (PARTITION BY pipeline_id, update_id ORDER BY timestamp DESC, id DESC) AS rn
+  FROM e WHERE event_type = 'update_progress' AND json_extract_string(details, '$.update_progress.state') IS NOT NULL
+)
+SELECT c.pipeline_id, c.update_id, min(c.timestamp) AS created_at,
+       (SELECT max(timestamp) FROM e WHERE e.update_id = c.update_id AND e.pipeline_id IS NOT DISTINCT FROM c.pipeline_id) AS ended_at,
+       (SELECT max(state) FROM states s WHERE rn = 1 AND s.update_id = c.update_id AND s.pipeline_id IS NOT DISTINCT FROM c.pipeline_id) AS state,
+       (SELECT coalesce(list(DISTINCT origin.flow_name ORDER BY origin.flow_name), []) FROM e
+        WHERE e.update_id = c.update_id AND e.pipeline_id IS NOT DISTINCT FROM c.pipeline_id AND event_type = 'flow_progress'
+          AND origin.flow_name IS NOT NULL AND json_extract_string(details, '$.flow_progress.status') = 'FAILED') AS failed_flows
+FROM e c WHERE event_type = 'create_update' GROUP BY c.pipeline_id, c.update_id
+"""
+
+FLOW_RUN_TIMES_SQL = """
+WITH e AS (
+  SELECT pipeline_id, origin.update_id AS update_id, origin.flow_name AS flow_name, timestamp,
+         json_extract_string(details, '$.flow_progress.status') AS status,
+         TRY_CAST(json_extract_string(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS n
+  FROM run_events
+  WHERE event_type = 'flow_progress' AND pipeline_id IS NOT NULL AND origin.update_id IS NOT NULL AND origin.flow_name IS NOT NULL
+),
+r AS (
+  SELECT pipeline_id, update_id, flow_name, min(timestamp) FILTER (status = 'QUEUED') AS queued_at,
+         max(timestamp) FILTER (status = 'COMPLETED') AS completed_at, CAST(coalesce(sum(n), 0) AS BIGINT) AS output_rows
+  FROM e GROUP BY ALL
+),
+t AS (
+  SELECT *, date_diff('microsecond', queued_at, completed_at) / 1e6 AS run_seconds
+  FROM r WHERE queued_at IS NOT NULL AND completed_at IS NOT NULL
+)
+SELECT pipeline_id, update_id, flow_name, queued_at, completed_at, run_seconds, output_rows,
+       median(run_seconds) OVER (PARTITION BY pipeline_id, flow_name) AS usual_seconds
+FROM t
+"""
+
 SNAPSHOT_ORDERS_CTE = """
 snap_orders AS (
   SELECT o_orderkey, o_custkey, o_orderstatus, CAST(round(o_totalprice, 2) AS DECIMAL(18,2)) AS o_totalprice,
@@ -649,6 +687,8 @@ ORACLE_SQL: dict[str, str] = {
     "latest_update": LATEST_UPDATE_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "quality_history": QUALITY_HISTORY_SQL,
+    "update_outcomes": UPDATE_OUTCOMES_SQL,
+    "flow_run_times": FLOW_RUN_TIMES_SQL,
     "seed_order_source": SEED_ORDER_SOURCE_SQL,
     "segment_sales_from_snapshot": SEGMENT_SALES_FROM_SNAPSHOT_SQL,
     "top_customers_by_sales": TOP_CUSTOMERS_BY_SALES_SQL,

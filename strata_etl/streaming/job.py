@@ -83,6 +83,7 @@ TABLE_DESCRIPTIONS = {
     "orders_union_bronze": ("Table-fed and file-fed bronze orders, one append flow each", "bronze"),
     "orders_flagged": ("Union orders with the quarantine flag, partitioned by it", "bronze"),
     "quarantined_orders": ("Union orders breaking an order rule, kept for inspection", "bronze"),
+    "readmitted_orders": ("Rejected orders that pass rules loosened later", "bronze"),
     "orders_silver": ("Valid orders joined to their customer's current version", "silver"),
     "gold": ("Order counts and sales per market segment and per status", "gold"),
 }
@@ -145,6 +146,7 @@ class LayeredJob:
             "orders_union_bronze": (_UNION_SCHEMA, ()),
             "orders_flagged": (_FLAGGED_SCHEMA, (QUARANTINE_FLAG,)),
             "quarantined_orders": (_FLAGGED_SCHEMA, ()),
+            "readmitted_orders": (_FLAGGED_SCHEMA, ()),
         }
         schema, parts = schemas[name]
         folder = "_private/orders_flagged" if name == "orders_flagged" else name
@@ -225,12 +227,15 @@ class LayeredJob:
                 (FILES_FLOW, self._landing_stream(), self._files_batch),
             ]
         )
-        self._refresh_results()
+        self.refresh_results()
         return RunResult(update_id, self.generation, self._batches)
 
-    def _refresh_results(self) -> None:
+    def refresh_results(self) -> None:
         """Bring silver up to date, and gold if silver or the status list changed."""
-        self.silver.refresh(OrderSource(self.table("orders_flagged"), {QUARANTINE_FLAG: "false"}))
+        self.silver.refresh(
+            OrderSource(self.table("orders_flagged"), {QUARANTINE_FLAG: "false"}),
+            OrderSource(self.table("readmitted_orders"), {}),
+        )
         if read_text(self.spark, self._gold_mark) != self._gold_source():
             self._refresh_gold()
 
@@ -393,6 +398,13 @@ class LayeredJob:
             names.append(prefix + table)
         return names
 
+    def check_gold(self) -> DataFrame:
+        """The stored gold tables against counts and sums taken afresh from stored silver."""
+        from strata_etl.operators import validate
+
+        gold = self.read_gold().withColumn("o_orderstatus", F.lit(None).cast("string"))
+        return validate.compare_with_silver(gold.unionByName(self.read_gold_per_status()), self.silver.read(), self.statuses)
+
     def quality_report(self) -> DataFrame:
         """Rule totals of this job's latest update, read from its event log."""
         from strata_etl.operators import monitor

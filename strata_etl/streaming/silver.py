@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from strata_etl.functions.schemas import CUSTOMER_COLUMNS, FLAGGED_COLUMNS, INGESTED_AT, SOURCE_FILE, START_AT
 from strata_etl.operators import aggregate, enrich
 from strata_etl.streaming.cdc_state import DimensionState
-from strata_etl.streaming.store import BATCH, FLOW, BatchTable, glob_folders, partition_value, read_text, write_text
+from strata_etl.streaming.store import BATCH, FLOW, BatchTable, read_text, write_text
 
 PARTITION = ["bucket", FLOW, BATCH]
 TOTALS_SCHEMA = "o_orderstatus string, c_mktsegment string, orders_count bigint, sales_sum decimal(28,2), bucket int"
@@ -50,8 +50,7 @@ class OrderSource:
 
     def batches(self) -> list[tuple[str, int]]:
         """Flow and number of every stored micro-batch with such orders."""
-        folders = glob_folders(self.table.spark, f"{self.table.folder_of(**self.values)}/{FLOW}=*/{BATCH}=*")
-        return [(partition_value(f, FLOW), int(partition_value(f, BATCH))) for f in folders]
+        return self.table.batches(**self.values)
 
     def read(self, batches: list[tuple[str, int]]) -> DataFrame:
         folders = [f for flow, batch in batches for f in self.table.batch_folders(flow, batch, **self.values)]
@@ -96,9 +95,13 @@ class SilverTable:
     def read(self) -> DataFrame:
         return self._rows.read().select(*self.schema.fieldNames())
 
+    def totals(self) -> DataFrame:
+        """Order counts and sales per partition of silver, status and segment."""
+        return self._totals.read(keep_partitions=True)
+
     def gold(self) -> tuple[DataFrame, DataFrame]:
         """Order counts and sales per segment, and per status and segment."""
-        totals = self._totals.read()
+        totals = self.totals()
         return aggregate.sum_totals(totals, "c_mktsegment"), aggregate.sum_totals(totals, "o_orderstatus", "c_mktsegment")
 
     # ------------------------------------------------------------ refreshing

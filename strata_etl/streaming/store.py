@@ -56,6 +56,11 @@ class BatchTable:
         """Existing folders of one batch (one per value combination of the other partition columns)."""
         return glob_folders(self.spark, f"{self.folder_of(**values)}/{FLOW}={flow}/{BATCH}={batch_id}")
 
+    def batches(self, **values) -> list[tuple[str, int]]:
+        """Flow and number of every stored micro-batch, optionally under some partition values only."""
+        folders = glob_folders(self.spark, f"{self.folder_of(**values)}/{FLOW}=*/{BATCH}=*")
+        return sorted({(partition_value(f, FLOW), int(partition_value(f, BATCH))) for f in folders})
+
     def folder_of(self, **values) -> str:
         """The folder, or a pattern of those, above the flows of the given partition values."""
         return "/".join([self.path, *(f"{c}={values.get(c, '*')}" for c in self.partition_by)])
