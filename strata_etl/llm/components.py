@@ -24,6 +24,14 @@ def _stars(edges: DataFrame, only_larger: bool) -> DataFrame:
     return moved.toDF("a", "b").where("a <> b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger end has one link, and its smaller end is the larger end of none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    sums = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return sums.where("up + down > 1 and up > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for every node of an edge.
 
@@ -35,12 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(f"`{a}` <> `{b}`").distinct()
     links = links.checkpoint()
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
+    while not _are_stars(links):
         links = _stars(_stars(links, True), False).checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct()

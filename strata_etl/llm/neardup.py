@@ -23,9 +23,7 @@ COORDINATES = 128
 # Four coordinates a band: of pairs at similarity 0.8, one in twenty million shares no band.
 BAND_ROWS = 4
 BANDS = COORDINATES // BAND_ROWS
-# Rounds in which members of a band are compared with a few pivots, before all
-# pairs that are still unconnected are compared.
-PIVOT_ROUNDS = 3
+# Different pivots that are dealt to bands besides the most central member.
 PIVOTS = 4
 SLICE_ROWS = 500
 # Parts of the hash space in which shared shingles are counted, to rule out pairs.
@@ -136,6 +134,45 @@ def _comparable(rest: DataFrame, percent: int) -> DataFrame:
     return able.join(mixed.where("low < high").select("key", "low"), "key").checkpoint()
 
 
+def _met(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of columns node, n_shingles, node_b, n_shingles_b whose sizes allow a link."""
+    sizes = f"node <> node_b and least(n_shingles, n_shingles_b) * 100 >= {percent} * greatest(n_shingles, n_shingles_b)"
+    return pairs.where(sizes).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+
+
+def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Every member of a band with its most central member and with one of a few others."""
+    pivot = F.struct(F.col("node").alias("node_b"), F.col("n_shingles").alias("n_shingles_b"))
+    chosen = members.groupBy("key").agg(
+        F.array(
+            F.min_by(pivot, F.struct(-F.col("central"), "node")),
+            F.min_by(pivot, F.xxhash64("node", F.col("band") % PIVOTS)),
+        ).alias("pivots")
+    )
+    return _met(members.join(chosen, "key").select("node", "n_shingles", F.inline("pivots")), percent)
+
+
+def _remaining_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Members of a band that are in different components and may have enough in common."""
+    placed = members.join(labels, "node").select("key", "node", "component", "n_shingles")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = placed.join(mixed.where("low < high").select("key"), "key").checkpoint()
+    rest = _comparable(rest.join(_shared_counts(rest, sets), "node"), percent)
+    rest = rest.join(classes.select("node", "bands"), "node")
+    columns = ["key", "node", "component", "n_shingles", "parts", "m", "bands"]
+    # One large component is mostly what a band's other members are left to meet; it need not meet itself.
+    others = rest.where("component > low").select(columns)
+    both = rest.select(columns).join(others.toDF("key", *(f"{c}_b" for c in columns[1:])), "key")
+    # Two sets have no more in common than each shares with any others, part by part.
+    enough = lambda common: common * 100 >= percent * (F.col("n_shingles") + F.col("n_shingles_b") - common)
+    by_part = F.aggregate(F.zip_with("parts", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    different = (F.col("component") < F.col("component_b")) & enough(F.least("m", "m_b"))
+    # A pair meets in every band that it shares; the first one reports it.
+    first = F.array_intersect("bands", "bands_b")[0] == F.col("key")
+    once = different & F.when(different, first)
+    return _met(both.where(once & F.when(once, enough(by_part))), percent)
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -146,10 +183,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     no shingle and no link.
 
     Documents with equal sets are merged first and compared once. In a band,
-    members meet a few pivots rather than each other, first the member that shares
-    most bands with others. Only members that stay in different components, and
-    have enough in common with any others, are then compared pair by pair, so no
-    link is lost.
+    members meet two pivots rather than each other: the member that shares most
+    bands with others, and one of a few dealt by hash. Only members that stay in
+    different components, and have enough in common with any others, are then
+    compared pair by pair, so no link is lost.
     """
     known = sketches(documents, words).checkpoint()
     filled = known.where("n_shingles > 0")
@@ -165,55 +202,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = shingle_sets(documents.select("doc_id", "text").join(nodes, "doc_id", "left_semi"), words).checkpoint()
 
-    labels = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).checkpoint()
-    for step in range(PIVOT_ROUNDS + 1):
-        placed = members.join(labels, "node")
-        order = F.xxhash64("node", F.col("band") % PIVOTS, F.lit(step))
-        if not step:
-            order = F.struct(-F.col("central"), "node")
-        mixed = placed.groupBy("key").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min_by(F.struct("node", "component", "n_shingles"), order).alias("pivot"),
-        )
-        mixed = mixed.where("low < high").select("key", "pivot")
-        if step < PIVOT_ROUNDS:
-            met = placed.join(mixed, "key").select(
-                "node", "component", "n_shingles", F.col("pivot.*")
-            )
-        else:
-            rest = placed.join(mixed.select("key"), "key").select("key", "node", "component", "n_shingles")
-            rest = rest.join(_shared_counts(rest, sets), "node")
-            rest = _comparable(rest.select("key", "node", "component", "n_shingles", "parts", "m"), percent)
-            rest = rest.join(classes.select("node", "bands"), "node")
-            columns = ["key", "node", "component", "n_shingles", "parts", "m", "bands"]
-            # One large component is mostly what a band's other members are left to meet; it need not meet itself.
-            others = rest.where("component > low").select(columns)
-            both = rest.select(columns).join(others.toDF("key", *(f"{c}_b" for c in columns[1:])), "key")
-            # Two sets have no more in common than each shares with any others, part by part.
-            enough = lambda common: common * 100 >= percent * (F.col("n_shingles") + F.col("n_shingles_b") - common)
-            by_part = F.aggregate(
-                F.zip_with("parts", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y
-            )
-            different = (F.col("component") < F.col("component_b")) & enough(F.least("m", "m_b"))
-            # A pair meets in every band that it shares; the first one reports it.
-            first = F.array_intersect("bands", "bands_b")[0] == F.col("key")
-            likely = different & F.when(different, enough(by_part))
-            met = both.where(likely & F.when(likely, first))
-            met = met.select("node", "component", "n_shingles", "node_b", "component_b", "n_shingles_b")
-        met = met.toDF("a", "component_a", "n_a", "b", "component_b", "n_b")
-        met = met.where("component_a <> component_b").where(f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)")
-        pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = _verified(pairs, sets, percent).checkpoint()
-        if links.isEmpty():
-            continue
-        ends = links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b").select("from", "to")
-        merged = connected_components(ends).toDF("component", "joined")
-        labels = (
-            labels.join(merged, "component", "left")
-            .select("node", F.coalesce("joined", "component").alias("component"))
-            .checkpoint()
-        )
+    links = _verified(_pivot_pairs(members, percent), sets, percent)
+    joined = connected_components(links).withColumnRenamed("node", "doc_id")
+    labels = nodes.join(joined, "doc_id", "left").select(
+        F.col("doc_id").alias("node"), F.coalesce("component", "doc_id").alias("component")
+    ).checkpoint()
+    links = _verified(_remaining_pairs(members, labels, sets, classes, percent), sets, percent)
+    ends = links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b").select("from", "to")
+    merged = connected_components(ends).toDF("component", "joined")
+    labels = labels.join(merged, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
 
     named = classes.select("print_a", "print_b", "n_shingles", "node").join(labels, "node", "left")
     named = named.select("print_a", "print_b", "n_shingles", F.coalesce("component", "node").alias("found"))

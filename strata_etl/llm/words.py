@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Bytes that are hashed together.
-PIECE_BYTES = 1 << 22
+# Bytes that are hashed together; each takes some 40 bytes of memory meanwhile.
+PIECE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
