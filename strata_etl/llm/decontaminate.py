@@ -8,14 +8,22 @@ compared word by word.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Offsets of the words that a seed looks at.
-SEEDS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 9))
 # Aligned words that are compared, and how many in a hundred must be equal.
 OVERLAP = 13
 PERCENT = 80
+# Offsets of the words that a seed looks at, by the fewest words of an item they
+# are for. However the allowed substitutions lie, one seed fits between them somewhere.
+SEEDS = {
+    13: ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7)),
+    10: ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 2, 3, 4)),
+    8: ((0, 1, 2, 3),),
+    5: ((0, 1, 2), (0, 1, 3)),
+}
 # A seed table of at most this many rows (16 bytes each) is broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -26,21 +34,21 @@ def word_array(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seed_hashes(number: int) -> Column:
+def _seed_hashes(mask: tuple[int, ...]) -> Column:
     """The hashes of one seed at every position of the array ``words``; null if it fits nowhere."""
-    mask = SEEDS[number]
     last = F.size("words") - mask[-1]
 
     def at(position: Column) -> Column:
-        return F.xxhash64(F.lit(number), *(F.try_element_at("words", position + offset) for offset in mask))
+        return F.xxhash64(F.lit(str(mask)), *(F.try_element_at("words", position + offset) for offset in mask))
 
     return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), at))
 
 
-def _seeds(table: DataFrame, key: str) -> DataFrame:
-    """A row for each seed at each position of the column ``words``: ``position`` and ``hash``."""
-    rows = table.select(key, F.explode(F.array(*map(_seed_hashes, range(len(SEEDS))))).alias("hashes"))
-    return rows.select(key, F.posexplode("hashes").alias("position", "hash"))
+def _seeds(table: DataFrame, key: str, fewest: list[int]) -> DataFrame:
+    """A row for each seed of some item lengths at each position of ``words``: ``position`` and ``hash``."""
+    masks = dict.fromkeys(mask for words in fewest for mask in SEEDS[words])
+    rows = table.select(key, F.size("words").alias("length"), F.explode(F.array(*map(_seed_hashes, masks))).alias("hashes"))
+    return rows.select(key, "length", F.posexplode("hashes").alias("position", "hash"))
 
 
 def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -48,31 +56,44 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A part is ``OVERLAP`` aligned words (the whole item, if shorter) of which
     ``PERCENT`` in a hundred are equal. ``n_equal`` and ``n_compared`` count the
-    words of the best alignment of document and item. Items with fewer words
-    than the shortest seed, and null texts, match nothing.
+    words of the best alignment of document and item. Items of fewer than five
+    words say too little to name a source; they and null texts match nothing.
     """
     texts = documents.select("doc_id", "text")
     items = benchmark.select("item_id", word_array(F.col("text")).alias("words"))
-    item_seeds = _seeds(items, "item_id").select("item_id", F.col("position").alias("item_position"), "hash")
+    fewest = F.coalesce(*(F.when(F.size("words") >= n, n) for n in SEEDS))
+    # At most one row for each length that has seeds of its own.
+    lengths = [r[0] for r in items.select(fewest.alias("fewest")).where("fewest is not null").distinct().collect()]
+    seeds = [_seeds(items.where(fewest == n), "item_id", [n]) for n in lengths or SEEDS]
+    item_seeds = functools.reduce(DataFrame.unionByName, seeds).select(
+        "item_id", "length", F.col("position").alias("item_position"), "hash"
+    )
     if item_seeds.count() <= BROADCAST_ROWS:
         item_seeds = F.broadcast(item_seeds)
     hits = (
-        _seeds(texts.select("doc_id", word_array(F.col("text")).alias("words")), "doc_id")
+        _seeds(texts.select("doc_id", word_array(F.col("text")).alias("words")), "doc_id", lengths or list(SEEDS))
+        .drop("length")
         .join(item_seeds, "hash")
-        .select("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
+        .select("doc_id", "item_id", "length", (F.col("position") - F.col("item_position")).alias("shift"))
         .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item_id", "length", "shift")).alias("hits"))
         .checkpoint()
     )
-    # Only documents with a hit are read again.
-    aligned = (
-        hits.join(texts, "doc_id")
-        .select("doc_id", "item_id", "shift", word_array(F.col("text")).alias("own"))
-        .join(items, "item_id")
+    # Only documents with a hit are read again. Their words are split once, and each hit keeps those beside its item.
+    split = hits.join(texts, "doc_id").select("doc_id", "hits", F.explode(F.array(word_array(F.col("text")))).alias("text_words"))
+    beside = lambda hit: F.struct(
+        hit["item_id"].alias("item_id"),
+        hit["shift"].alias("shift"),
+        F.slice("text_words", F.greatest(hit["shift"], F.lit(0)) + 1, hit["length"]).alias("own"),
     )
+    aligned = split.select("doc_id", F.inline(F.transform("hits", beside))).join(items, "item_id")
+    # Words of the item that stand before the document's first.
+    before = F.greatest(-F.col("shift"), F.lit(0))
     equal = F.transform(
         "words",
         lambda w, i: F.when(
-            (i + F.col("shift") >= 0) & (F.try_element_at("own", F.greatest(i + F.col("shift"), F.lit(0)) + 1) == w), 1
+            (i >= before) & (F.try_element_at("own", F.greatest(i - before, F.lit(0)) + 1) == w), 1
         ).otherwise(0),
     )
     width = F.least(F.size("words"), F.lit(OVERLAP))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata_etl.llm import attention
+from strata_etl.llm import attention, subwords
 from strata_etl.llm.chunks import by_bucket, in_chunks
 from strata_etl.llm.words import word_hashes
 
@@ -156,7 +156,7 @@ def score_documents(
     def encode(rows: pd.DataFrame) -> pd.DataFrame:
         rows, training = _unpacked(rows)
         tokens, kind = attention.tokenizer(ranks), np.min_scalar_type(end)
-        ids = b"".join(np.array([*tokens.encode_ordinary(text), end], dtype=kind).tobytes() for text in rows["text"])
+        ids = b"".join(np.array([*subwords.encode(tokens, text), end], dtype=kind).tobytes() for text in rows["text"])
         return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "ids": [ids], "training": [training.tobytes()]})
 
     encoded = chunks.groupBy("chunk").applyInPandas(encode, "chunk long, ids binary, training binary").checkpoint()

@@ -33,6 +33,8 @@ ROW = 80
 PASSAGE = np.dtype(f"S{ROW}")
 SLICE_BYTES = 1 << 19
 _PLACE = np.uint64((1 << 21) - 1)
+# Windows of a part of a long text; each position of a part fits in the bits of a place.
+PART_WINDOWS = int(_PLACE) - WINDOW
 _BASE = 0x9E3779B97F4A7C15
 # An anchor that more chunks hold than this is common. Its windows go each to
 # their own bucket, so that one phrase in many documents does not fill a task.
@@ -91,8 +93,8 @@ def find_runs(texts: list[np.ndarray]) -> Runs:
         if held and (text is None or sum(map(len, held)) + len(text) > SLICE_BYTES):
             data = np.concatenate(held)
             # A longer text is read in parts that overlap by less than a window.
-            for at in range(0, max(1, len(data) - WINDOW + 1), int(_PLACE)):
-                part = data[at : at + int(_PLACE) + WINDOW - 1]
+            for at in range(0, max(1, len(data) - WINDOW + 1), PART_WINDOWS):
+                part = data[at : at + PART_WINDOWS + WINDOW - 1]
                 ends = np.cumsum([len(t) for t in held]) if at == 0 else np.array([len(part)])
                 start, count, anchor = _slice_runs(part, ends)
                 starts.append(start + total + at)

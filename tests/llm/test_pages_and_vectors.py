@@ -54,3 +54,15 @@ def test_top_k_equals_all_products(spark, monkeypatch):
     assert sorted(map(tuple, topk.top_k(vectors, "vec_id % 50 = 0").collect())) == sorted(expected)
     assert topk.top_k(vectors.limit(0), "true").count() == 0
     assert topk.top_k(vectors.where("vec_id = 50"), "true").count() == 0
+
+
+def test_large_components_are_scored_exactly(spark):
+    big = float(1 << 40)
+    rows = [(0, [big, 1.0]), (1, [big, 2.0]), (2, [big, 3.0]), (3, [0.5, 200_000.0]), (4, [0.5, 300_000.0]), (4, [0.5, 300_000.0])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id in (0, 3)", k=3).collect()
+    dot = lambda a, b: min(sum(int(x * 256) * int(y * 256) for x, y in zip(rows[a][1], rows[b][1])), 2**63 - 1)
+    expected = []
+    for query in (0, 3):
+        best = sorted((-dot(query, i), i) for i in range(5) if i != query)[:3]
+        expected += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, found)) == expected

@@ -64,3 +64,15 @@ def test_removal_equals_brute_force(spark, monkeypatch, common_chunks):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_runs_of_a_long_text_do_not_depend_on_its_parts(monkeypatch):
+    text = np.random.default_rng(3).integers(97, 123, 20_000).astype(np.uint8)
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 1_000)
+    whole = repeats.find_runs([text])
+    monkeypatch.setattr(repeats, "PART_WINDOWS", 3_000)
+    parts = repeats.find_runs([text])
+    anchor_of = lambda runs: np.repeat(runs.anchor, runs.windows)
+    assert (anchor_of(whole) == anchor_of(parts)).all() and parts.windows.sum() == len(text) - repeats.WINDOW + 1
+    monkeypatch.undo()
+    assert repeats.PART_WINDOWS + repeats.WINDOW - 1 <= int(repeats._PLACE)
