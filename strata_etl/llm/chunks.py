@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 23
-# Rows that a Python worker holds at once. Whole documents are long, and the
-# usual 10,000 of them fill a worker's memory.
+# Rows and bytes that a Python worker holds at once. Whole documents are long, the
+# usual 10,000 of them fill a worker's memory, and numpy needs many times a text's size.
 BATCH_ROWS = 2_000
+BATCH_BYTES = 1 << 21
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -24,6 +25,7 @@ def prepare_session(spark: SparkSession) -> None:
     as the step that wrote them has ended; later steps read its checkpoint.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
