@@ -273,10 +273,18 @@ def repeated_orders_by_load(spark, folder):
     return arrivals.repeats_by_load(_layers(spark, folder).valid_orders)
 
 
+def _stored_job(spark: SparkSession, folder: str):
+    """The incremental job after taking in whatever arrived since its last run."""
+    job = layered_job(spark, folder)
+    job.run()
+    return job
+
+
 def layer_reconciliation(spark, folder):
-    """Silver rows per status against summed per-status gold order counts."""
-    layers = _layers(spark, folder)
-    return validate.reconcile_status_counts(layers.orders_silver, layers.gold_by_status_and_segment)
+    """Rows of stored silver per status against the order counts from which gold is summed."""
+    job = _stored_job(spark, folder)
+    gold = aggregate.sum_totals(job.silver.totals(), "o_orderstatus", "c_mktsegment")
+    return validate.reconcile_status_counts(job.read_layer("orders_silver"), gold)
 
 
 def most_repeated_order_key(order_feed: DataFrame) -> int | None:
@@ -291,40 +299,26 @@ def most_repeated_order_key(order_feed: DataFrame) -> int | None:
     return None if top is None or top["m"] is None else -top["m"]["neg"]
 
 
+STORED_ORDER_LAYERS = ["orders_bronze", "orders_files_bronze", "orders_union_bronze", "quarantined_orders", "orders_silver"]
+
+
 def order_key_trace(spark, folder, key: int | None = None):
-    """Rows per layer holding one order key."""
-    layers = _layers(spark, folder)
+    """Rows per stored layer holding one order key."""
+    order_feed = _inputs(spark, folder).order_feed
     if key is None:
-        key = most_repeated_order_key(layers.inputs.order_feed)
-    parts = {
-        "order_feed": layers.inputs.order_feed,
-        "orders_bronze": layers.orders_bronze,
-        "orders_files_bronze": layers.orders_files_bronze,
-        "orders_union_bronze": layers.orders_union_bronze,
-        "quarantined_orders": layers.quarantined_orders,
-        "orders_silver": layers.orders_silver,
-    }
+        key = most_repeated_order_key(order_feed)
+    job = _stored_job(spark, folder)
+    parts = {"order_feed": order_feed} | {name: job.read_layer(name) for name in STORED_ORDER_LAYERS}
     return validate.key_trace(parts, "o_orderkey", key)
 
 
 def layer_row_counts(spark, folder):
-    """Row counts of every layer over the whole input."""
-    layers = _layers(spark, folder)
-    feed = layers.inputs.customer_feed
-    parts = {
-        "order_feed": layers.inputs.order_feed,
-        "orders_bronze": layers.orders_bronze,
-        "orders_files_bronze": layers.orders_files_bronze,
-        "orders_union_bronze": layers.orders_union_bronze,
-        "orders_flagged": layers.orders_flagged,
-        "quarantined_orders": layers.quarantined_orders,
-        "orders_silver": layers.orders_silver,
-        "gold_by_segment": layers.gold_by_segment,
-        "customer_feed": feed,
-        "customer_scd1": layers.customer_scd1,
-        "customer_scd2": layers.customer_scd2,
-        "customer_scd2_open": layers.customer_scd2.where(F.col(END_AT).isNull()),
-    }
+    """Row counts of the inputs and every stored layer after a run over the whole input."""
+    inputs, job = _inputs(spark, folder), _stored_job(spark, folder)
+    orders = [*STORED_ORDER_LAYERS[:3], "orders_flagged", *STORED_ORDER_LAYERS[3:], "gold_by_segment"]
+    parts = {"order_feed": inputs.order_feed} | {name: job.read_layer(name) for name in orders}
+    parts |= {"customer_feed": inputs.customer_feed} | {n: job.read_layer(n) for n in ("customer_scd1", "customer_scd2")}
+    parts["customer_scd2_open"] = job.read_layer("scd2_current_versions")
     return validate.row_counts(parts)
 
 
