@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, folder)``: ``folder`` holds the inputs as
 ``<name>.parquet`` (see :class:`strata_etl.sources.tables.InputPaths`). The
-functions build lazy plans over the whole input; stored-table jobs write
-under the session's shared folder (``spark.checkpoint.dir``).
+stored layers are kept under the session's shared folder (``spark.checkpoint.dir``):
+a job that returns one first takes in the input that arrived since the last call.
+The other functions build lazy plans over the whole input.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from strata_etl.operators import aggregate, arrivals, cdc, monitor, quality, val
 from strata_etl.plans.layers import LayerInputs, Layers
 from strata_etl.session import apply_job_settings, job_folder
 from strata_etl.sources import landing, seed
-from strata_etl.sources.tables import InputPaths, read_table
+from strata_etl.sources.tables import InputPaths, file_version, read_table
 
 UTC = dt.timezone.utc
 
@@ -60,9 +61,15 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, InputPaths.in_folder(folder).run_events)
 
 
-def folder_key(folder: str) -> str:
-    """A stable short name for an input folder, to keep stored layers apart."""
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+def folder_key(spark: SparkSession, folder: str) -> str:
+    """A short name for an input folder, to keep stored layers apart.
+
+    A table that is a single file cannot be appended to; when such a file is
+    replaced, the folder counts as another one.
+    """
+    paths = InputPaths.in_folder(folder)
+    versions = [file_version(spark, p) for p in (paths.order_feed, paths.order_landing, paths.customer_feed)]
+    return hashlib.sha1(f"{folder.rstrip('/')} {versions}".encode()).hexdigest()[:12]
 
 
 # ------------------------------------------------------------------ customers
@@ -70,7 +77,7 @@ def folder_key(folder: str) -> str:
 
 def customer_scd1(spark, folder):
     """Type 1 customer dimension with deletes and truncates."""
-    return cdc.customer_scd1(_feed(spark, folder))
+    return layered_job(spark, folder).refresh_layer("customer_scd1")
 
 
 def customer_scd1_upserts_only(spark, folder):
@@ -80,7 +87,7 @@ def customer_scd1_upserts_only(spark, folder):
 
 def customer_scd2(spark, folder):
     """Type 2 customer history, no delete predicate."""
-    return cdc.customer_scd2(_feed(spark, folder))
+    return layered_job(spark, folder).refresh_layer("customer_scd2")
 
 
 def customer_scd2_with_deletes(spark, folder):
@@ -166,7 +173,7 @@ def dimension_change_volume(spark, folder):
 
 def orders_files_bronze(spark, folder):
     """Typed order rows of the landing CSV files."""
-    return _layers(spark, folder).orders_files_bronze
+    return layered_job(spark, folder).refresh_layer("orders_files_bronze")
 
 
 def landing_header_drift(spark, folder):
@@ -189,12 +196,12 @@ def landing_file_report(spark, folder):
 
 def orders_bronze(spark, folder):
     """Order feed rows passing both order rules."""
-    return _layers(spark, folder).orders_bronze
+    return layered_job(spark, folder).refresh_layer("orders_bronze")
 
 
 def dropped_orders_with_reasons(spark, folder):
     """Order feed rows the bronze drop rejects, with the failed rules."""
-    return _layers(spark, folder).dropped_orders
+    return layered_job(spark, folder).refresh_layer("orders_bronze_dropped")
 
 
 def order_rule_counts(spark, folder):
@@ -204,12 +211,12 @@ def order_rule_counts(spark, folder):
 
 def orders_union_bronze(spark, folder):
     """Table-fed and file-fed bronze orders in one table."""
-    return _layers(spark, folder).orders_union_bronze
+    return layered_job(spark, folder).refresh_layer("orders_union_bronze")
 
 
 def orders_flagged(spark, folder):
     """Union orders with the quarantine flag."""
-    return _layers(spark, folder).orders_flagged
+    return layered_job(spark, folder).refresh_layer("orders_flagged")
 
 
 def valid_orders(spark, folder):
@@ -219,7 +226,7 @@ def valid_orders(spark, folder):
 
 def quarantined_orders(spark, folder):
     """Union orders breaking an order rule."""
-    return _layers(spark, folder).quarantined_orders
+    return layered_job(spark, folder).refresh_layer("quarantined_orders")
 
 
 def quarantine_rule_breakdown(spark, folder):
@@ -239,7 +246,7 @@ def quarantine_by_arrival_day(spark, folder):
 
 def orders_silver(spark, folder):
     """Valid orders enriched with the current customer version."""
-    return _layers(spark, folder).orders_silver
+    return layered_job(spark, folder).refresh_layer("orders_silver")
 
 
 def orphan_orders(spark, folder):
@@ -249,12 +256,14 @@ def orphan_orders(spark, folder):
 
 def gold_by_segment(spark, folder):
     """Order count and sales per market segment."""
-    return _layers(spark, folder).gold_by_segment
+    return layered_job(spark, folder).refresh_layer("gold_by_segment")
 
 
 def gold_per_status(spark, folder, statuses: str = STATUS_LIST_CHECK):
     """Per-status gold rows for a comma-separated status list."""
-    return _layers(spark, folder, statuses=statuses).gold_per_status
+    job = layered_job(spark, folder, statuses)
+    job.run()
+    return job.read_gold_per_status()
 
 
 def gold_by_status_and_segment(spark, folder):
@@ -379,7 +388,7 @@ def seed_order_source(spark, folder):
     """The raw order source created once from the orders snapshot."""
     apply_job_settings(spark)
     paths = InputPaths.in_folder(folder)
-    target = job_folder(spark, f"sources/{folder_key(folder)}/order_source")
+    target = job_folder(spark, f"sources/{folder_key(spark, folder)}/order_source")
     return seed.seed_order_source(spark, read_table(spark, paths.orders), target)
 
 
@@ -387,7 +396,7 @@ def seed_customer_feed(spark, folder):
     """The initial customer change feed seeded once from the snapshot."""
     apply_job_settings(spark)
     paths = InputPaths.in_folder(folder)
-    target = job_folder(spark, f"sources/{folder_key(folder)}/customer_feed")
+    target = job_folder(spark, f"sources/{folder_key(spark, folder)}/customer_feed")
     return seed.seed_customer_feed(spark, read_table(spark, paths.customer), target)
 
 
@@ -422,7 +431,7 @@ def layered_job(spark: SparkSession, folder: str, statuses: str | None = None):
     from strata_etl.streaming.job import LayeredJob
 
     apply_job_settings(spark)
-    root = job_folder(spark, f"layers/{folder_key(folder)}")
+    root = job_folder(spark, f"layers/{folder_key(spark, folder)}")
     return LayeredJob(spark, InputPaths.in_folder(folder), root, statuses=statuses)
 
 

@@ -85,6 +85,15 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Length and modification time of a single-file table, None for a folder or a missing path."""
+    if not _is_single_file(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return status.getLen(), status.getModificationTime()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -67,6 +67,18 @@ CUSTOMER_FLOW = "customers"
 TABLE_FLOW = "orders_bronze"
 FILES_FLOW = "orders_files"
 
+# The flows that bring a stored layer up to date; the layers not named follow from all of them.
+LAYER_FLOWS = {
+    "orders_bronze": [TABLE_FLOW],
+    "orders_bronze_dropped": [TABLE_FLOW],
+    "orders_files_bronze": [FILES_FLOW],
+    "orders_union_bronze": [TABLE_FLOW, FILES_FLOW],
+    "orders_flagged": [TABLE_FLOW, FILES_FLOW],
+    "quarantined_orders": [TABLE_FLOW, FILES_FLOW],
+    "customer_scd1": [CUSTOMER_FLOW],
+    "customer_scd2": [CUSTOMER_FLOW],
+}
+
 _UNION_SCHEMA = T.StructType(
     list(ORDER_FEED_SCHEMA.fields) + [T.StructField("_source_file", T.StringType())]
 )
@@ -207,8 +219,12 @@ class LayeredJob:
 
     # ------------------------------------------------------------ running
 
-    def run(self, full_refresh: bool = False, cause: str = "API_CALL") -> RunResult:
-        """Process all input that arrived since the last run, then refresh gold."""
+    def run(self, full_refresh: bool = False, cause: str = "API_CALL", flows: list[str] | None = None) -> RunResult:
+        """Process all input that arrived since the last run, then refresh silver and gold.
+
+        With ``flows`` only the inputs of these flows are processed, and silver and
+        gold are left for the next whole run.
+        """
         apply_job_settings(self.spark)
         if full_refresh:
             self.generation = self._current_generation() + 1
@@ -220,14 +236,14 @@ class LayeredJob:
         self._lock = threading.Lock()
         # The flows are independent until silver, which is refreshed after all
         # of them, so they run side by side and their jobs share the cluster.
-        self._drain_all(
-            [
-                (CUSTOMER_FLOW, stream_table(self.spark, self.inputs.customer_feed, _customer_schema(), self.max_files_per_trigger), self._customer_batch),
-                (TABLE_FLOW, stream_table(self.spark, self.inputs.order_feed, ORDER_FEED_SCHEMA, self.max_files_per_trigger), self._table_batch),
-                (FILES_FLOW, self._landing_stream(), self._files_batch),
-            ]
-        )
-        self.refresh_results()
+        streams = {
+            CUSTOMER_FLOW: (lambda: self._table_stream(self.inputs.customer_feed, _customer_schema()), self._customer_batch),
+            TABLE_FLOW: (lambda: self._table_stream(self.inputs.order_feed, ORDER_FEED_SCHEMA), self._table_batch),
+            FILES_FLOW: (self._landing_stream, self._files_batch),
+        }
+        self._drain_all([(flow, read(), take) for flow, (read, take) in streams.items() if flows is None or flow in flows])
+        if flows is None:
+            self.refresh_results()
         return RunResult(update_id, self.generation, self._batches)
 
     def refresh_results(self) -> None:
@@ -239,11 +255,19 @@ class LayeredJob:
         if read_text(self.spark, self._gold_mark) != self._gold_source():
             self._refresh_gold()
 
+    def refresh_layer(self, name: str) -> DataFrame:
+        """Process the new input that a stored layer depends on, and return the layer."""
+        self.run(flows=LAYER_FLOWS.get(name))
+        return self.read_layer(name)
+
+    def _table_stream(self, path: str, schema: T.StructType) -> DataFrame:
+        return stream_table(self.spark, path, schema, self.max_files_per_trigger)
+
     def _landing_stream(self) -> DataFrame:
         """Landing files as a stream: rows of a landing table, or names of the CSV files of a folder."""
         if self.landing_folder:
             return stream_csv_names(self.spark, self.inputs.order_landing, self.max_files_per_trigger)
-        return stream_table(self.spark, self.inputs.order_landing, LANDING_SCHEMA, self.max_files_per_trigger)
+        return self._table_stream(self.inputs.order_landing, LANDING_SCHEMA)
 
     def _drain_all(self, flows) -> None:
         """Start every flow, wait for all of them, then re-raise the first failure."""
