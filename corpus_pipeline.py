@@ -18,9 +18,14 @@ from strata_etl.session import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without a letter go."""
+    """Documents whose language can be told; null texts and texts without a letter go.
+
+    Without any labelled document no language is learned, and all documents stay.
+    """
     prepare_session(spark)
     model = langid.fit(docs)
+    if not model.languages:
+        return docs
     found = langid.predict(spark, model, docs["text"])
     return docs.where(found["lang"] != langid.UNDETERMINED)
 
@@ -47,7 +52,7 @@ def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the piece ids of their texts instead of the texts."""
+    """All documents with ``ids``, the piece ids of their texts, instead of the texts; an older ``ids`` is replaced."""
     prepare_session(spark)
     return docs.withColumn("ids", pieces.encode(F.col("text"))).drop("text")
 
