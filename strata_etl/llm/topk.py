@@ -72,6 +72,7 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
 
 def search_range(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """The best ``k`` rows for each query, never the query's own id: (query index, id, score), unordered."""
+    queries = queries.astype(float)
     order = np.argsort(ids, kind="stable")
     blocks = -(-len(ids) // BLOCK_ROWS)
     forward = np.zeros((blocks * BLOCK_ROWS, rows.shape[1]))
