@@ -37,9 +37,10 @@ def word_array(text: Column) -> Column:
 def _seed_hashes(mask: tuple[int, ...]) -> Column:
     """The hashes of one seed at every position of the array ``words``; null if it fits nowhere."""
     last = F.size("words") - mask[-1]
+    bits = sum(1 << offset for offset in mask)
 
     def at(position: Column) -> Column:
-        return F.xxhash64(F.lit(str(mask)), *(F.try_element_at("words", position + offset) for offset in mask))
+        return F.xxhash64(F.lit(bits), *(F.try_element_at("words", position + offset) for offset in mask))
 
     return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), at))
 
@@ -76,9 +77,10 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(item_seeds, "hash")
         .select("doc_id", "item_id", "length", (F.col("position") - F.col("item_position")).alias("shift"))
         .distinct()
+        .checkpoint()
+        # Shuffled once more, they show their size, and Spark can spare the texts a shuffle for the join.
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("item_id", "length", "shift")).alias("hits"))
-        .checkpoint()
     )
     # Only documents with a hit are read again. Their words are split once, and each hit keeps those beside its item.
     split = hits.join(texts, "doc_id").select("doc_id", "hits", F.explode(F.array(word_array(F.col("text")))).alias("text_words"))
