@@ -37,6 +37,8 @@ UTC = dt.timezone.utc
 TRACE_CUSTOMER_KEY = 7
 AS_OF_INSTANT = dt.datetime(2024, 3, 8, 12, 0, 0, tzinfo=UTC)
 INCREMENTAL_CUTOFF = dt.datetime(2024, 3, 8, 0, 0, 0, tzinfo=UTC)
+BAD_INPUT_FROM = dt.datetime(2024, 3, 10, tzinfo=UTC)
+BAD_INPUT_UNTIL = dt.datetime(2024, 3, 12, tzinfo=UTC)
 STATUS_LIST_CHECK = " F,O ,F,NA"
 APPEND_BATCH_ROWS = 10_000
 # Rules under which orders of any status are valid.
@@ -249,6 +251,16 @@ def orders_silver(spark, folder):
     return layered_job(spark, folder).refresh_layer("orders_silver")
 
 
+def latest_orders(spark, folder):
+    """The latest valid state of each order, corrected and repeated orders once."""
+    return layered_job(spark, folder).refresh_layer("latest_orders")
+
+
+def latest_sales_by_segment(spark, folder):
+    """Order count and sales per market segment over the latest state of each order."""
+    return layered_job(spark, folder).refresh_layer("latest_sales")
+
+
 def orphan_orders(spark, folder):
     """Valid orders without a current customer version."""
     return _layers(spark, folder).orphan_orders
@@ -466,6 +478,20 @@ def replay_rejected_orders(spark, folder, rules: dict[str, str] = LOOSE_ORDER_RU
     return replay.readmitted_sales(job)
 
 
+def withdraw_bad_input(spark, folder, start: dt.datetime = BAD_INPUT_FROM, end: dt.datetime = BAD_INPUT_UNTIL):
+    """Sales per segment before and after the input of a stretch of time was taken out of all layers."""
+    from strata_etl.streaming import withdraw
+
+    apply_job_settings(spark)
+    job = _new_job(spark, InputPaths.in_folder(folder), "withdrawal")
+    job.run()
+    # Gold is written anew, so its few rows are kept aside: one per segment.
+    gold = job.read_gold()
+    before = spark.createDataFrame(gold.collect(), gold.schema)
+    withdraw.withdraw_input(job, start, end)
+    return validate.compare_gold(before, job.read_gold()).drop("orders_delta", "sales_delta")
+
+
 def end_to_end_refresh(spark, folder):
     """Run the layered job on whatever input arrived since its last run; return stored gold."""
     job = layered_job(spark, folder)

@@ -489,6 +489,19 @@ FROM orders o LEFT JOIN known k ON k.id = o.id AND k.rn = 1 LEFT JOIN today t ON
 GROUP BY ALL
 """
 
+LATEST_CTE = f"""{layers_cte()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY o_orderkey ORDER BY _ingested_at DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in ORDER_COLS.split(", ")[1:])}, _source_file DESC NULLS LAST) AS rn
+  FROM silver WHERE o_orderkey IS NOT NULL
+),
+latest AS (SELECT {ORDER_COLS}, _ingested_at, _source_file, c_mktsegment FROM ranked WHERE rn = 1)"""
+LATEST_ORDERS_SQL = f"WITH {LATEST_CTE} SELECT * FROM latest"
+LATEST_SALES_BY_SEGMENT_SQL = f"""
+WITH {LATEST_CTE}
+SELECT c_mktsegment, count(*) AS orders_count, CAST(sum(o_totalprice) AS DECIMAL(28,2)) AS sales_sum FROM latest GROUP BY ALL
+"""
+
 REPEATED_ORDERS_BY_LOAD_SQL = f"""
 WITH {layers_cte()},
 numbered AS (
@@ -678,6 +691,8 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_orders": ORPHAN_ORDERS_SQL,
     "gold_by_status_and_segment": GOLD_BY_STATUS_AND_SEGMENT_SQL,
     "segment_restatement": SEGMENT_RESTATEMENT_SQL,
+    "latest_orders": LATEST_ORDERS_SQL,
+    "latest_sales_by_segment": LATEST_SALES_BY_SEGMENT_SQL,
     "repeated_orders_by_load": REPEATED_ORDERS_BY_LOAD_SQL,
     "dimension_change_volume": DIMENSION_CHANGE_VOLUME_SQL,
     "layer_reconciliation": LAYER_RECONCILIATION_SQL,

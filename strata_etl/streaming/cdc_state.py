@@ -19,6 +19,7 @@ changes are dealt anew into ``parts=<4 n>``, which counts from when it is comple
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA, CUSTOMER_KEY, END_AT, SEQUENCE
 from strata_etl.operators import cdc
 from strata_etl.sources.tables import list_children, path_exists
-from strata_etl.streaming.store import BATCH, FLOW, BatchTable, glob_folders, partition_value, write_text
+from strata_etl.streaming.store import BATCH, FLOW, BatchTable, glob_folders, partition_value, replace_partitions, write_text
 
 # Changes per bucket at which more buckets are made, and how many times more.
 CHANGES_PER_BUCKET = 4_000_000
@@ -134,13 +135,38 @@ class DimensionState:
                 self._derive(touched)
         write_text(self.spark, self._path("_READY"), "")
 
-    def _derive(self, buckets: list[int] | None) -> None:
+    def remove(self, removed: DataFrame, remaining: DataFrame) -> list[int]:
+        """Undo feed rows: derive what they contributed to from the ``remaining`` feed; returns the buckets changed.
+
+        Stored changes are collapsed per key and sequence, so those of the removed
+        rows are replaced by what the remaining rows give for the same key and sequence.
+        """
+        batch = self.latest()
+        pair = [F.col(CUSTOMER_KEY), F.col(SEQUENCE).alias("seq")]
+        gone = removed.where(F.col(CUSTOMER_KEY).isNotNull() & F.col(SEQUENCE).isNotNull()).select(*pair).distinct()
+        marked = gone.withColumn("removed", F.lit(True))
+        buckets = [r[0] for r in gone.select(self.bucket_of(F.col(CUSTOMER_KEY))).distinct().collect()]
+        if buckets:
+            self._changes().remove(
+                lambda rows: rows.join(marked, [CUSTOMER_KEY, "seq"], "left").withColumn("removed", F.coalesce("removed", F.lit(False)))
+            )
+            same = remaining.join(gone.withColumnRenamed("seq", SEQUENCE), [CUSTOMER_KEY, SEQUENCE], "left_semi")
+            again = cdc.change_pairs(same).withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
+            # Beside what batches brought, under the newest batch's number.
+            self._changes().write(_together_by_bucket(again), f"after-removal-{uuid.uuid4().hex}", batch)
+            self._derive(buckets, may_empty=True)
+        if not removed.where(cdc.is_truncate()).isEmpty():
+            mark = remaining.where(cdc.is_truncate()).agg(F.max(SEQUENCE).alias("t")).where("t is not null")
+            self._truncates.remove(lambda rows: rows.withColumn("removed", F.lit(True)))
+            self._truncates.write(mark, "after-removal", batch)
+        return buckets
+
+    def _derive(self, buckets: list[int] | None, may_empty: bool = False) -> None:
         merged = self._merged_changes(buckets)
         for table, rows in (("scd1", cdc.scd1_state_from_pairs(merged)), ("scd2", cdc.scd2_from_pairs(merged))):
             placed = rows.withColumn("bucket", self.bucket_of(F.col(CUSTOMER_KEY)))
-            _together_by_bucket(placed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "bucket"
-            ).parquet(self._path(table))
+            emptied = set(buckets) - {r[0] for r in placed.select("bucket").distinct().collect()} if may_empty else ()
+            replace_partitions(_together_by_bucket(placed), self._path(table), ["bucket"], [(b,) for b in emptied])
 
     def _grow(self, held: int) -> None:
         """Deal all changes into more buckets and derive every dimension there."""

@@ -34,7 +34,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,7 @@ from strata_etl.functions.rules import (
 )
 from strata_etl.functions.schemas import (
     FLAGGED_COLUMNS,
+    INGESTED_AT,
     ORDER_SCHEMA,
     INSERT_DATE,
     QUARANTINE_FLAG,
@@ -60,6 +61,7 @@ from strata_etl.sources.landing import parse_order_files, read_order_files, stre
 from strata_etl.sources.tables import InputPaths, list_children, path_exists, stream_table
 from strata_etl.streaming.cdc_state import DimensionState
 from strata_etl.streaming.events import EventLog
+from strata_etl.streaming.latest import LatestOrders
 from strata_etl.streaming.silver import OrderSource, SilverTable
 from strata_etl.streaming.store import BatchTable, describe_table, read_text, write_text
 
@@ -77,6 +79,8 @@ LAYER_FLOWS = {
     "quarantined_orders": [TABLE_FLOW, FILES_FLOW],
     "customer_scd1": [CUSTOMER_FLOW],
     "customer_scd2": [CUSTOMER_FLOW],
+    "latest_orders": [CUSTOMER_FLOW, TABLE_FLOW, FILES_FLOW],
+    "latest_sales": [CUSTOMER_FLOW, TABLE_FLOW, FILES_FLOW],
 }
 
 _UNION_SCHEMA = T.StructType(
@@ -97,6 +101,7 @@ TABLE_DESCRIPTIONS = {
     "quarantined_orders": ("Union orders breaking an order rule, kept for inspection", "bronze"),
     "readmitted_orders": ("Rejected orders that pass rules loosened later", "bronze"),
     "orders_silver": ("Valid orders joined to their customer's current version", "silver"),
+    "latest_orders": ("The latest valid state of each order", "silver"),
     "gold": ("Order counts and sales per market segment and per status", "gold"),
 }
 
@@ -190,6 +195,18 @@ class LayeredJob:
     def silver(self) -> SilverTable:
         return SilverTable(self.spark, f"{self._gen_root}/tables/orders_silver", self._silver_schema(), self.dimensions)
 
+    @property
+    def latest_orders(self) -> LatestOrders:
+        """The latest state of each order, brought up to date when it is asked for."""
+        return LatestOrders(self.spark, f"{self._gen_root}/tables/latest_orders", self.dimensions)
+
+    def valid_orders(self) -> list[OrderSource]:
+        """Where the valid orders are stored."""
+        return [
+            OrderSource(self.table("orders_flagged"), {QUARANTINE_FLAG: "false"}),
+            OrderSource(self.table("readmitted_orders"), {}),
+        ]
+
     def _checkpoint(self, flow: str) -> str:
         return f"{self._gen_root}/checkpoints/{flow}"
 
@@ -212,6 +229,8 @@ class LayeredJob:
                 path = f"{self._gen_root}/tables/gold"
             elif name == "orders_silver":
                 path = self.silver.root
+            elif name == "latest_orders":
+                path = self.latest_orders.root
             else:
                 path = self.table(name).path
             if not path_exists(self.spark, f"{path}/_table.json"):
@@ -246,20 +265,35 @@ class LayeredJob:
             self.refresh_results()
         return RunResult(update_id, self.generation, self._batches)
 
-    def refresh_results(self) -> None:
+    def refresh_results(self, silver_changed: bool = False) -> None:
         """Bring silver up to date, and gold if silver or the status list changed."""
-        self.silver.refresh(
-            OrderSource(self.table("orders_flagged"), {QUARANTINE_FLAG: "false"}),
-            OrderSource(self.table("readmitted_orders"), {}),
-        )
-        if read_text(self.spark, self._gold_mark) != self._gold_source():
+        self.silver.refresh(*self.valid_orders())
+        if silver_changed or read_text(self.spark, self._gold_mark) != self._gold_source():
             self._refresh_gold()
 
     def refresh_layer(self, name: str) -> DataFrame:
         """Process the new input that a stored layer depends on, and return the layer."""
         self.run(flows=LAYER_FLOWS.get(name))
+        if name in ("latest_orders", "latest_sales"):
+            self.latest_orders.refresh(*self.valid_orders())
         return self.read_layer(name)
 
+    # ------------------------------------------------------------ withdrawn input
+
+    @property
+    def withdrawn_path(self) -> str:
+        return f"{self.root}/_withdrawn.json"
+
+    def withdrawn(self) -> list[dict]:
+        """Stretches of time (``arrived``: start and end) whose input was withdrawn, in all generations."""
+        return json.loads(read_text(self.spark, self.withdrawn_path) or "[]")
+
+    def remaining(self, rows: DataFrame) -> DataFrame:
+        """The rows whose input was not withdrawn."""
+        for note in self.withdrawn():
+            rows = rows.where(~arrived_within(*note["arrived"]))
+        return rows
+
     def _table_stream(self, path: str, schema: T.StructType) -> DataFrame:
         return stream_table(self.spark, path, schema, self.max_files_per_trigger)
 
@@ -300,7 +334,7 @@ class LayeredJob:
     def _customer_batch(self, batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"customer_rules_{batch_id}")
         reason = cdc.rejection_reason(truncates=True)
-        counted = batch.observe(
+        counted = self.remaining(batch).observe(
             obs,
             *rule_count_columns(CUSTOMER_RULES),
             F.count_if(reason == "null_key").alias("rejected_null_key"),
@@ -322,7 +356,7 @@ class LayeredJob:
     # ------------------------------------------------------------ orders
 
     def _table_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ORDER_FEED_SCHEMA.fieldNames())
+        rows = self.remaining(batch.select(*ORDER_FEED_SCHEMA.fieldNames()))
         self.table("orders_bronze_dropped").write(quality.dropped_with_reasons(rows, ORDER_RULES), TABLE_FLOW, batch_id)
         obs = Observation(f"bronze_rules_{batch_id}")
         bronze = quality.expect_or_drop(rows, ORDER_RULES, obs)
@@ -337,7 +371,7 @@ class LayeredJob:
             rows = read_order_files(batch, self.inputs.order_landing, schema)
         else:
             rows = parse_order_files(batch, schema)
-        self.table("orders_files_bronze").write(rows, FILES_FLOW, batch_id)
+        self.table("orders_files_bronze").write(self.remaining(rows), FILES_FLOW, batch_id)
         stored = self.table("orders_files_bronze").read_batch(FILES_FLOW, batch_id)
         self._downstream(stored, FILES_FLOW, batch_id, [])
 
@@ -405,6 +439,10 @@ class LayeredJob:
             return self.silver.read()
         if name == "reenriched_orders":
             return self.silver.reenriched.read()
+        if name == "latest_orders":
+            return self.latest_orders.read()
+        if name == "latest_sales":
+            return self.latest_orders.sales_by_segment()
         return self.table(name).read()
 
     def register_views(self, prefix: str = "") -> list[str]:
@@ -464,6 +502,12 @@ class LayeredJob:
         )
 
 
+def arrived_within(start: str, end: str) -> Column:
+    """Whether a row arrived at or after ``start`` and before ``end``."""
+    arrival, time = F.col(INGESTED_AT), lambda text: F.lit(text).cast("timestamp")
+    return F.coalesce((arrival >= time(start)) & (arrival < time(end)), F.lit(False))
+
+
 def _customer_schema() -> T.StructType:
     from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata_etl.functions.rules import passes_all
 from strata_etl.functions.schemas import FLAGGED_COLUMNS, QUARANTINE_FLAG, SALES_TYPE, SOURCE_FILE
 from strata_etl.streaming.job import LayeredJob
-from strata_etl.streaming.store import BATCH, FLOW, BatchTable, read_text, write_text
+from strata_etl.streaming.store import BATCH, FLOW, read_text, write_text
 
 REJECTED = ("orders_bronze_dropped", "quarantined_orders")
 
@@ -46,22 +46,10 @@ def _move(job: LayeredJob, name: str, rules: Mapping[str, str], number: int) ->
         passing.select(*(c for c in FLAGGED_COLUMNS if c != QUARANTINE_FLAG), F.lit(False).alias(QUARANTINE_FLAG), BATCH, FLOW)
         .withColumn(FLOW, F.concat(F.lit(prefix), FLOW))
     )
-    places = [(flow.removeprefix(prefix), batch) for flow, batch in target.batches() if flow.startswith(prefix)]
-    if places:
-        _keep_only(source, places, ~passes_all(rules))
-    return bool(places)
-
-
-def _keep_only(table: BatchTable, places: list[tuple[str, int]], condition) -> None:
-    """Leave only rows with ``condition`` in the given micro-batches of a table."""
-    folders = {place: folder for place in places for folder in table.batch_folders(*place)}
-    rest = table.read_folders(list(folders.values())).where(condition)
-    filled = {(r[FLOW], r[BATCH]) for r in rest.select(FLOW, BATCH).distinct().collect()}
-    table.write_partitions(rest)
-    # A write replaces partitions that get rows; the others are emptied one by one.
-    nothing = table.spark.createDataFrame([], table.schema)
-    for place in folders.keys() - filled:
-        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folders[place])
+    moved = any(flow.startswith(prefix) for flow, _ in target.batches())
+    if moved:
+        source.remove(lambda rows: rows.withColumn("removed", passes_all(rules)))
+    return moved
 
 
 def readmitted_sales(job: LayeredJob) -> DataFrame:

@@ -21,14 +21,14 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata_etl.functions.schemas import CUSTOMER_COLUMNS, FLAGGED_COLUMNS, INGESTED_AT, SOURCE_FILE, START_AT
 from strata_etl.operators import aggregate, enrich
 from strata_etl.streaming.cdc_state import DimensionState
-from strata_etl.streaming.store import BATCH, FLOW, BatchTable, read_text, write_text
+from strata_etl.streaming.store import BATCH, FLOW, BatchTable, read_text, replace_partitions, write_text
 
 PARTITION = ["bucket", FLOW, BATCH]
 TOTALS_SCHEMA = "o_orderstatus string, c_mktsegment string, orders_count bigint, sales_sum decimal(28,2), bucket int"
@@ -116,11 +116,11 @@ class SilverTable:
         now = self.dimensions.latest()
         if progress and now == seen and not any(batches for _, batches in pending):
             return
-        outdated = self._find_outdated(seen, now) if progress else []
+        buckets = self.dimensions.buckets_changed_after(seen) if progress else []
+        outdated = self._find_outdated(buckets, "silver", now)
         if outdated:
             self._save(done, seen, replacing=True)
-            self._replace(self._rows.read_folders(outdated), self.dimensions.buckets_changed_after(seen))
-            self._sum_up(outdated)
+            self._enrich_again(outdated, buckets)
         for source, batches in pending:
             if batches:
                 self._replace(source.read(batches))
@@ -129,9 +129,32 @@ class SilverTable:
                 done[flow] = max(batch, done.get(flow, -1))
         self._save(done, now, replacing=False)
 
-    def _find_outdated(self, seen: int, now: int) -> list[str]:
-        """Record the stored orders whose customer changed since ``seen``; returns the partitions that hold them."""
-        buckets = self.dimensions.buckets_changed_after(seen)
+    def remove(self, removed: Column, buckets: list[int]) -> None:
+        """Take out the ``removed`` orders, and enrich others again whose customer in ``buckets`` changed."""
+        progress = json.loads(self.state() or "{}")
+        if not progress:
+            return
+        self._save(progress["done"], progress["dimension"], replacing=True)
+        mark = lambda rows: rows.withColumn("removed", removed)
+        self.reenriched.remove(mark)
+        places = self._rows.remove(mark)
+        if places:
+            totals = aggregate.order_totals(self._rows.read_places(places), *PARTITION, "o_orderstatus", "c_mktsegment")
+            filled = {tuple(r) for r in totals.select(*PARTITION).distinct().collect()}
+            replace_partitions(totals, self._totals.path, PARTITION, set(places) - filled)
+        now = self.dimensions.latest()
+        outdated = self._find_outdated(buckets, "removal", now)
+        if outdated:
+            self._enrich_again(outdated, buckets)
+        # After a removal that stopped, the next refresh starts from all valid orders.
+        self._save(progress["done"], now, progress["replacing"])
+
+    def _enrich_again(self, partitions: list[str], buckets: list[int]) -> None:
+        self._replace(self._rows.read_folders(partitions), buckets)
+        self._sum_up(partitions)
+
+    def _find_outdated(self, buckets: list[int], flow: str, batch: int) -> list[str]:
+        """Record the stored orders whose customer in ``buckets`` changed; returns the partitions that hold them."""
         if not buckets:
             return []
         stored = self._rows.read(keep_partitions=True).where(F.col("bucket").isin(buckets))
@@ -145,8 +168,8 @@ class SilverTable:
             F.col(START_AT).alias("old_start_at"), F.col(f"new.{START_AT}").alias("new_start_at"),
             "bucket", F.col(FLOW).alias("order_flow"), F.col(BATCH).alias("order_batch"),
         )
-        self.reenriched.write(outdated, "silver", now)
-        places = self.reenriched.read_batch("silver", now).select("bucket", "order_flow", "order_batch").distinct()
+        self.reenriched.write(outdated, flow, batch)
+        places = self.reenriched.read_batch(flow, batch).select("bucket", "order_flow", "order_batch").distinct()
         # At most one row per partition of silver.
         return [f for p in places.collect() for f in self._rows.batch_folders(p["order_flow"], p["order_batch"], bucket=p["bucket"])]
 

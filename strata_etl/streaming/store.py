@@ -10,7 +10,7 @@ partition values keep their types (a boolean flag stays boolean).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +44,27 @@ class BatchTable:
 
     def write_partitions(self, df: DataFrame) -> None:
         """Replace every partition that ``df``, which names flow and micro-batch, has rows for."""
-        (
-            df.select(*self.stored_schema.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by, FLOW, BATCH)
-            .parquet(self.path)
-        )
+        replace_partitions(df.select(*self.stored_schema.fieldNames()), self.path, [*self.partition_by, FLOW, BATCH])
+
+    def remove(self, mark: Callable[[DataFrame], DataFrame]) -> list[tuple]:
+        """Take rows out of the table; ``mark`` adds a column ``removed`` that is true for them.
+
+        Only partitions that hold such rows are written again. Returns their values.
+        """
+        by = [*self.partition_by, FLOW, BATCH]
+        marked = mark(self.read(keep_partitions=True))
+        places = marked.groupBy(*by).agg(F.max("removed").alias("any_removed"), F.min("removed").alias("all_removed"))
+        places = places.where("any_removed").collect()
+        if places:
+            rest = mark(self.read_places(places)).where("not removed").drop("removed")
+            emptied = [tuple(p[c] for c in by) for p in places if p["all_removed"]]
+            replace_partitions(rest.select(*self.stored_schema.fieldNames()), self.path, by, emptied)
+        return [tuple(p[c] for c in by) for p in places]
+
+    def read_places(self, places: Sequence[tuple]) -> DataFrame:
+        """Rows of the partitions with the given values, in the order of the partition columns."""
+        by = [*self.partition_by, FLOW, BATCH]
+        return self.read_folders([partition_folder(self.path, by, place) for place in places])
 
     def batch_folders(self, flow: str, batch_id: int, **values) -> list[str]:
         """Existing folders of one batch (one per value combination of the other partition columns)."""
@@ -83,6 +97,19 @@ class BatchTable:
         return df if keep_partitions else df.select(*self.schema.fieldNames())
 
 
+def partition_folder(path: str, by: Sequence[str], values: Sequence) -> str:
+    texts = (str(v).lower() if isinstance(v, bool) else v for v in values)
+    return "/".join([path, *(f"{c}={t}" for c, t in zip(by, texts))])
+
+
+def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], emptied: Iterable[tuple] = ()) -> None:
+    """Write ``rows`` in place of all partitions that they fall into; the ``emptied`` ones, without rows, lose theirs."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(*by).schema)
+    for place in emptied:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition_folder(path, by, place))
+
+
 def glob_folders(spark: SparkSession, pattern: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
