@@ -313,16 +313,16 @@ FROM lines
 # ---------------------------------------------------------------- orders layers
 
 
-def layers_cte(cutoff: str | None = None) -> str:
-    """CTEs of every order layer, over the inputs that had arrived by ``cutoff``."""
-    if cutoff is None:
+def layers_cte(arrived: str | None = None) -> str:
+    """CTEs of every order layer, over the inputs whose arrival ``{at}`` fits a condition."""
+    if arrived is None:
         feed, landing, cust = "order_feed", "order_landing", "customer_feed"
         pre = ""
     else:
         pre = f"""
-feed_c AS (SELECT * FROM order_feed WHERE _ingested_at <= TIMESTAMPTZ '{cutoff}'),
-landing_c AS (SELECT * FROM order_landing WHERE arrived_at <= TIMESTAMPTZ '{cutoff}'),
-cust_c AS (SELECT * FROM customer_feed WHERE _ingested_at <= TIMESTAMPTZ '{cutoff}'),"""
+feed_c AS (SELECT * FROM order_feed WHERE {arrived.format(at='_ingested_at')}),
+landing_c AS (SELECT * FROM order_landing WHERE {arrived.format(at='arrived_at')}),
+cust_c AS (SELECT * FROM customer_feed WHERE {arrived.format(at='_ingested_at')}),"""
         feed, landing, cust = "feed_c", "landing_c", "cust_c"
     landing_cte = LANDING_CTE.replace("FROM order_landing", f"FROM {landing}")
     scd2_cte = SCD2_CTE.replace("FROM customer_feed", f"FROM {cust}")
@@ -434,8 +434,8 @@ UNION ALL SELECT 'customer_scd2_open', (SELECT count(*) FROM scd2 WHERE __END_AT
 """
 
 
-def _gold_snapshot_sql(cutoff: str | None, name: str) -> str:
-    body = layers_cte(cutoff)
+def _gold_snapshot_sql(arrived: str | None, name: str) -> str:
+    body = layers_cte(arrived)
     renamed = body
     for cte in [
         "feed_c", "landing_c", "cust_c", "csv_files", "exploded", "data_lines", "split_lines",
@@ -449,7 +449,7 @@ def _gold_snapshot_sql(cutoff: str | None, name: str) -> str:
 
 
 INCREMENTAL_LOAD_CHECK_SQL = f"""
-WITH {_gold_snapshot_sql('2024-03-08 00:00:00+00', 'b')},
+WITH {_gold_snapshot_sql("{at} <= TIMESTAMPTZ '2024-03-08 00:00:00+00'", 'b')},
 {_gold_snapshot_sql(None, 'a')}
 SELECT coalesce(a.c_mktsegment, b.c_mktsegment) AS c_mktsegment,
        CAST(coalesce(b.orders_count, 0) AS BIGINT) AS orders_before,
@@ -461,6 +461,17 @@ SELECT coalesce(a.c_mktsegment, b.c_mktsegment) AS c_mktsegment,
 FROM b_gold b FULL OUTER JOIN a_gold a ON a.c_mktsegment IS NOT DISTINCT FROM b.c_mktsegment
 """
 
+WITHDRAW_BAD_INPUT_SQL = f"""
+WITH {_gold_snapshot_sql(None, 'b')},
+{_gold_snapshot_sql("({at} < TIMESTAMPTZ '2024-03-10 00:00:00+00' OR {at} >= TIMESTAMPTZ '2024-03-12 00:00:00+00')", 'a')}
+SELECT coalesce(a.c_mktsegment, b.c_mktsegment) AS c_mktsegment,
+       CAST(coalesce(b.orders_count, 0) AS BIGINT) AS orders_before,
+       CAST(coalesce(a.orders_count, 0) AS BIGINT) AS orders_after,
+       CAST(coalesce(b.sales_sum, 0) AS DECIMAL(28,2)) AS sales_before,
+       CAST(coalesce(a.sales_sum, 0) AS DECIMAL(28,2)) AS sales_after
+FROM b_gold b FULL OUTER JOIN a_gold a ON a.c_mktsegment IS NOT DISTINCT FROM b.c_mktsegment
+"""
+
 ORDERS_SILVER_NO_CLOCK_SQL = f"WITH {layers_cte()} SELECT * FROM silver"
 GOLD_BY_SEGMENT_NO_CLOCK_SQL = f"WITH {layers_cte()} SELECT * FROM gold"
 GOLD_PER_STATUS_NO_CLOCK_SQL = f"""
@@ -692,6 +703,7 @@ ORACLE_SQL: dict[str, str] = {
     "gold_by_status_and_segment": GOLD_BY_STATUS_AND_SEGMENT_SQL,
     "segment_restatement": SEGMENT_RESTATEMENT_SQL,
     "latest_orders": LATEST_ORDERS_SQL,
+    "withdraw_bad_input": WITHDRAW_BAD_INPUT_SQL,
     "latest_sales_by_segment": LATEST_SALES_BY_SEGMENT_SQL,
     "repeated_orders_by_load": REPEATED_ORDERS_BY_LOAD_SQL,
     "dimension_change_volume": DIMENSION_CHANGE_VOLUME_SQL,
