@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from strata_etl.functions.schemas import CUSTOMER_KEY
 from strata_etl.plans.layers import LayerInputs
 from strata_etl.streaming.job import LayeredJob, arrived_within
 from strata_etl.streaming.store import write_text
@@ -50,6 +53,7 @@ def _take_out(job: LayeredJob, start: str, end: str) -> None:
         job.table(name).remove(lambda rows: rows.withColumn("removed", within))
     feed = LayerInputs.read(job.spark, job.inputs).customer_feed
     buckets = job.dimensions.remove(feed.where(within), job.remaining(feed))
-    job.silver.remove(within, buckets)
+    customers = feed.where(within).select(CUSTOMER_KEY).where(F.col(CUSTOMER_KEY).isNotNull()).distinct()
+    job.silver.remove(within, buckets, customers)
     job.latest_orders.remove(within, buckets, *job.valid_orders())
     job.refresh_results(silver_changed=True)

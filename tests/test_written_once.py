@@ -8,8 +8,10 @@ from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA
 from strata_etl.operators import cdc
 from strata_etl.plans.layers import LANDING_SCHEMA, ORDER_FEED_SCHEMA
 from strata_etl.sources.tables import InputPaths
+from strata_etl.streaming import silver
 from strata_etl.streaming.job import LayeredJob
 from strata_etl.streaming.store import BatchTable, gathered
+from strata_etl.streaming.withdraw import withdraw_input
 from tests.conftest import rows_of
 
 DAY = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -43,6 +45,10 @@ def inputs(spark, scratch):
     return paths
 
 
+def _segments(job):
+    return sorted((r["o_orderkey"], r["c_mktsegment"]) for r in job.read_layer("orders_silver").collect())
+
+
 def test_a_load_of_few_partitions_is_not_shuffled_for_its_files(spark, scratch, inputs, monkeypatch):
     plans, write = [], BatchTable.write_partitions
 
@@ -57,6 +63,25 @@ def test_a_load_of_few_partitions_is_not_shuffled_for_its_files(spark, scratch,
     assert "Rebalance" in many._jdf.queryExecution().analyzed().toString()
 
 
+@pytest.mark.parametrize("few", [silver.FEW_CUSTOMERS, -1])
+def test_only_orders_of_changed_customers_are_enriched_again(spark, scratch, inputs, monkeypatch, few):
+    monkeypatch.setattr(silver, "FEW_CUSTOMERS", few)
+    job = LayeredJob(spark, inputs, f"{scratch}/job")
+    job.run()
+    first = {r["o_orderkey"]: r["_insert_date"] for r in job.read_layer("orders_silver").collect()}
+    assert _segments(job) == [(1, "A"), (1, "A"), (2, "B"), (3, None), (4, None)]
+    _append(spark, inputs.customer_feed, CUSTOMER_FEED_SCHEMA, [_change(1, "C", 5), _change(3, "D", 5)])
+    job.run()
+    assert _segments(job) == [(1, "C"), (1, "C"), (2, "B"), (3, None), (4, "D")]
+    assert job.read_layer("reenriched_orders").count() == 3
+    assert job.check_gold().where("not matches").count() == 0
+    if few > 0:
+        again = {r["o_orderkey"] for r in job.read_layer("orders_silver").collect() if r["_insert_date"] != first[r["o_orderkey"]]}
+        assert again == {1, 4}
+    withdraw_input(job, DAY + dt.timedelta(days=4), DAY + dt.timedelta(days=6))
+    assert _segments(job) == [(1, "A"), (1, "A"), (2, "B"), (3, None), (4, None)]
+
+
 def test_dimensions_do_not_depend_on_how_changes_are_dealt(spark, scratch, inputs, monkeypatch):
     _append(spark, inputs.customer_feed, CUSTOMER_FEED_SCHEMA, [_change(1, "C", 5), _change(1, "C", 5), _change(None, "D", 5)])
     found = []
