@@ -91,3 +91,11 @@ def test_dimensions_do_not_depend_on_how_changes_are_dealt(spark, scratch, input
         job.run(flows=["customers"])
         found.append([rows_of(job.read_layer(n)) for n in ("customer_scd1", "customer_scd2", "customer_scd2_with_deletes")])
     assert found[0] == found[1] and len(found[0][1]) == 3
+
+
+def test_changes_are_moved_and_stored_with_one_image(spark):
+    truncate = _change(3, "C", 0) | {"_src_action": "T"}
+    feed = spark.createDataFrame([tuple(_change(1, "A", 0).values()), tuple(truncate.values())], CUSTOMER_FEED_SCHEMA)
+    pairs = {r["c_custkey"]: r.asDict() for r in cdc.change_pairs(feed).collect()}
+    images = {key: [name for name, value in row.items() if isinstance(value, tuple)] for key, row in pairs.items()}
+    assert images == {1: ["changed"], 3: ["truncated"]}
