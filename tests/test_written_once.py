@@ -8,7 +8,7 @@ from strata_etl.functions.schemas import CUSTOMER_FEED_SCHEMA
 from strata_etl.operators import cdc
 from strata_etl.plans.layers import LANDING_SCHEMA, ORDER_FEED_SCHEMA
 from strata_etl.sources.tables import InputPaths
-from strata_etl.streaming import silver
+from strata_etl.streaming import latest, silver
 from strata_etl.streaming.job import LayeredJob
 from strata_etl.streaming.store import BatchTable, gathered
 from strata_etl.streaming.withdraw import withdraw_input
@@ -99,3 +99,16 @@ def test_changes_are_moved_and_stored_with_one_image(spark):
     pairs = {r["c_custkey"]: r.asDict() for r in cdc.change_pairs(feed).collect()}
     images = {key: [name for name, value in row.items() if isinstance(value, tuple)] for key, row in pairs.items()}
     assert images == {1: ["changed"], 3: ["truncated"]}
+
+
+def test_latest_orders_of_few_key_ranges_are_not_shuffled_for_their_files(spark, scratch, inputs, monkeypatch):
+    plans, replace = [], latest.replace_partitions
+
+    def noted(rows, *places):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        replace(rows, *places)
+
+    monkeypatch.setattr(latest, "replace_partitions", noted)
+    job = LayeredJob(spark, inputs, f"{scratch}/job")
+    assert job.refresh_layer("latest_orders").count() == 4
+    assert plans and not any("Rebalance" in plan for plan in plans)
