@@ -13,7 +13,6 @@ import functools
 import math
 import os
 import re
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -203,7 +202,8 @@ class Automaton:
                     own.append([])
                 state = children[state][code]
             own[state].append(piece)
-        steps = np.zeros((len(children), width), dtype=np.int32)
+        # The largest array of a worker, so its numbers are as short as the number of states allows.
+        steps = np.zeros((len(children), width), dtype=np.min_scalar_type(len(children)))
         queue, fail = [0], {0: 0}
         for state in queue:
             if state:
@@ -230,7 +230,7 @@ class Automaton:
         reading = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
         for step, left in enumerate(reading):
             at = starts[:left] + step
-            state = self.steps[state[:left] * (self.LETTERS + 1) + codes[at]]
+            state = self.steps[state[:left] * (self.LETTERS + 1) + codes[at]].astype(np.int32)
             states[at] = state
         count = self.count[states]
         last = np.repeat(np.arange(len(codes)), count)
@@ -302,11 +302,12 @@ class Solver:
         at = 0
         while at < len(texts):
             group, size = [], 0
+            # Every segment is held once, however often the texts repeat it.
+            present: dict[str, str] = {}
             while at < len(texts) and size < GROUP_CHARS:
-                group.append(self.vocabulary.segments(texts[at] or ""))
+                group.append([present.setdefault(s, s) for s in self.vocabulary.segments(texts[at] or "")])
                 size += len(texts[at] or "")
                 at += 1
-            present = set(chain.from_iterable(group))
             if len(self.known) > REMEMBERED:
                 self.known = {s: self.known[s] for s in present if s in self.known}
             self._learn([s for s in present if s not in self.known])

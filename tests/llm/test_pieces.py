@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -81,3 +82,18 @@ def test_decoding_in_spark_equals_the_texts(spark, model):
     rows += [(100, None, None), (101, pieces.decode_ids(vocabulary, [vocabulary.byte_ids[0xFF]]), [vocabulary.byte_ids[0xFF]])]
     found = spark.createDataFrame(rows, "i int, text string, ids array<int>").withColumn("back", pieces.decode(F.col("ids")))
     assert [r["back"] for r in found.orderBy("i").collect()] == [text for _, text, _ in rows]
+
+
+def test_repeated_segments_are_held_once(model):
+    vocabulary = pieces.load(model)
+    texts = ["some words that every text repeats " * 30] * 1000
+    solver = pieces.Solver(vocabulary, True)
+    tracemalloc.start()
+    try:
+        first = next(solver.solve(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert b"".join(first) == np.array(ids_of(vocabulary, texts[0]), dtype=np.int32).tobytes()
+    # A reference for each of the 180,000 words, not a string.
+    assert peak < 4_000_000
